@@ -78,14 +78,14 @@ def energy_cube_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Integer of a whole-number code text ('4', '004', '4.0'), else null.
-_WHOLE = (
+WHOLE_NUMBER_SQL = (
     "CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') "
     "THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) AS INTEGER) END"
 )
 
 GOLD_COUNTRY_CODES_SQL = f"""
 SELECT DISTINCT m49code, countryorarea, isoalpha3code FROM (
-  SELECT {_WHOLE.format(c="m49_code")} AS m49code,
+  SELECT {WHOLE_NUMBER_SQL.format(c="m49_code")} AS m49code,
          country_or_area AS countryorarea, iso_alpha3_code AS isoalpha3code
   FROM area_list)
 WHERE m49code IS NOT NULL AND countryorarea IS NOT NULL AND isoalpha3code IS NOT NULL
