@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import compare_with_sql
+from oracle import compare_with_sql
 
 from wattlake.queries import feed
 

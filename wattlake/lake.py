@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_join(data_dir, f"{name}.parquet"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -74,10 +82,7 @@ class Lake:
         return self.spark.read.parquet(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return path_exists(self.spark, self.path(layer, table))
 
     def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Empty the table and reload it with `df`; returns the stored rows."""
