@@ -10,11 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.contracts import ISO_CODE_LIMIT, OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS, TEXT_LIMIT
+from wattlake.contracts import (
+    ISO_CODE_LIMIT,
+    OBSERVATION_COLUMNS,
+    OBSERVATION_TEXT_COLUMNS,
+    SILVER_OBSERVATION_SCHEMA,
+    TEXT_LIMIT,
+)
 from wattlake.lake import Lake
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
 from wattlake.operators.quality import check_max_length, check_primary_key, null_safe_anti_join
+from wattlake.sources import landing
 
 SILVER = "silver"
 QUARANTINE = "quarantine"
@@ -101,3 +108,52 @@ def append_observations(
         to_write = null_safe_anti_join(new, lake.read(SILVER, table), OBSERVATION_COLUMNS)
     lake.append(to_write, SILVER, table)
     return new
+
+
+# Declared payload keys of the code-list feeds, read as text.
+COMMODITY_PAYLOAD = "code string, commodity string"
+TRANSACTION_PAYLOAD = "code string, transaction string"
+ISO_PAYLOAD = "`Country or Area` string, `M49 code` string, `ISO-alpha3 code` string"
+
+
+def _usable_lines(lines: DataFrame, manifest: DataFrame, feed: str) -> DataFrame:
+    feed_lines = landing.unwrap_envelopes(landing.feed_files(lines, feed))
+    return feed_ops.lines_of_kept_files(feed_lines, manifest, feed)
+
+
+def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity") -> dict[str, DataFrame]:
+    """Landing folder to silver: feed status, typed code lists and new observations.
+
+    Reads every landed file (hidden names included), records each file's
+    status, skips empty or malformed files whole, types the code lists and
+    appends observations not yet in the silver observation table.  A rerun
+    over the same landing appends nothing.
+    """
+    lines = landing.landed_lines(spark, landing_dir).persist()
+    manifest = landing.landing_manifest(spark, landing_dir)
+    electricity = landing.unwrap_envelopes(landing.feed_files(lines, "electricity"))
+    status = lake.replace(feed_ops.validate_feeds(manifest, electricity), REPORTS, "feed_status")
+
+    commodities = landing.payload_rows(_usable_lines(lines, manifest, "commodity"), COMMODITY_PAYLOAD)
+    flows = landing.payload_rows(_usable_lines(lines, manifest, "transaction"), TRANSACTION_PAYLOAD)
+    areas = landing.payload_rows(_usable_lines(lines, manifest, "iso"), ISO_PAYLOAD).select(
+        F.col("Country or Area").alias("country_or_area"),
+        F.col("M49 code").alias("m49_code"),
+        F.col("ISO-alpha3 code").alias("iso_alpha3_code"),
+    )
+    code_lists = silver_code_lists(commodities, flows, lake)
+    countries = silver_countries(areas, lake)
+
+    if lake.exists(SILVER, table):
+        history = lake.read(SILVER, table)
+    else:
+        history = spark.createDataFrame([], SILVER_OBSERVATION_SCHEMA)
+    appended = append_observations(electricity, manifest, history, lake, table=table)
+    lines.unpersist()
+    return {
+        "feed_status": status,
+        "code_lists": code_lists,
+        "countrycodes": countries,
+        "appended": appended,
+        "electricity": lake.read(SILVER, table),
+    }
