@@ -90,6 +90,19 @@ def test_sql_star_join_equals_dataframe_join(build):
     assert sorted(star.label_observations(*args).collect()) == sorted(star.star_join_sql(*args).collect())
 
 
-def test_code_lists_broadcast_in_plan(build):
-    plan = build.wide_frame()._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_code_lists_broadcast_by_size_estimate(spark, sf_dir):
+    from wattlake.queries import gold
+
+    assert _plan(gold.gold_build(spark, sf_dir).wide_frame()).count("BroadcastHashJoin") == 3
+
+
+def test_code_lists_without_statistics_are_counted_then_broadcast(build):
+    fact = star.gold_fact(build.observations)
+    wide = star.label_observations(
+        fact, build.country_frame(), build.commodity_frame(), build.flow_frame(), check_sizes=True
+    )
+    assert _plan(wide).count("BroadcastHashJoin") == 3

@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over all task slots before CPU-heavy work (such as JSON parsing).
+
+    A few-megabyte Parquet file arrives as one or two partitions; below
+    `min_partitions` (default: the cluster's default parallelism) the rows
+    are repartitioned round-robin.  Inputs that already have enough
+    partitions, as any large input does, are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -1,9 +1,12 @@
 """Code lists, the labelling star join and the gold wide table.
 
 Code lists are dimension tables: a few hundred rows that do not grow with the
-observations.  They are broadcast only after their row count is checked
-against a bound; above it the join falls back to a shuffle join, which
-adaptive execution splits when one code is hot.
+observations.  Spark's planner broadcasts a join side only when its estimated
+size is below `spark.sql.autoBroadcastJoinThreshold` (estimated from the
+Parquet file sizes, and checked again at run time by adaptive execution);
+above it the join falls back to a sort-merge join, which adaptive execution
+splits when one code is hot.  Sources without size statistics (JDBC tables)
+get an explicit row-count check instead (`check_sizes=True`).
 """
 
 from __future__ import annotations
@@ -61,21 +64,50 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return dim
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+def bounded_broadcasts(dims: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """`bounded_broadcast` for several dimensions with a single counting job."""
+    probes = [d.limit(max_rows + 1).select(F.lit(i).alias("_dim")) for i, d in enumerate(dims)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_dim"]: r["count"] for r in union.groupBy("_dim").count().collect()}
+    return [F.broadcast(d) if counts.get(i, 0) <= max_rows else d for i, d in enumerate(dims)]
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, checked: bool = False) -> DataFrame:
     """Left outer equi-join adding the dimension's other columns to every fact row.
 
     Unmatched or null keys keep the fact row with null labels; a key present on
-    several dimension rows yields one row per dimension row.
+    several dimension rows yields one row per dimension row.  With `checked`,
+    `dim` has already been through the size check.
     """
     renamed = dim.withColumnRenamed(dim_key, "_dim_key")
-    return fact.join(bounded_broadcast(renamed), fact[fact_key] == F.col("_dim_key"), "left").drop("_dim_key")
-
-
-def label_observations(fact: DataFrame, countries: DataFrame, commodities: DataFrame, flows: DataFrame) -> DataFrame:
-    """The gold wide table: each fact row labelled with country, commodity and flow names."""
-    joined = lookup_join(fact, countries, "ref_area", "m49code")
-    joined = lookup_join(joined, commodities.withColumnRenamed("commodity", "commodity_name"), "commodity", "code")
-    joined = lookup_join(joined, flows.withColumnRenamed("transaction", "transaction_name"), "transaction", "code")
+    side = renamed if checked else bounded_broadcast(renamed)
+    return fact.join(side, fact[fact_key] == F.col("_dim_key"), "left").drop("_dim_key")
+
+
+def label_observations(
+    fact: DataFrame,
+    countries: DataFrame,
+    commodities: DataFrame,
+    flows: DataFrame,
+    check_sizes: bool = False,
+) -> DataFrame:
+    """The gold wide table: each fact row labelled with country, commodity and flow names.
+
+    With `check_sizes`, the code lists are counted (one job) and marked for
+    broadcast when within the bound; otherwise the planner's size estimate
+    decides.
+    """
+    if check_sizes:
+        countries, commodities, flows = bounded_broadcasts([countries, commodities, flows])
+    joined = lookup_join(fact, countries, "ref_area", "m49code", checked=True)
+    joined = lookup_join(
+        joined, commodities.withColumnRenamed("commodity", "commodity_name"), "commodity", "code", checked=True
+    )
+    joined = lookup_join(
+        joined, flows.withColumnRenamed("transaction", "transaction_name"), "transaction", "code", checked=True
+    )
     return project_wide(joined)
 
 

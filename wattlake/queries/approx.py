@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.lake import read_table
+from wattlake.lake import read_table, spread
 from wattlake.operators import series, sketches
 
 
@@ -21,7 +21,7 @@ def approx_value_percentiles_per_year(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas holding at least 1% of landed feed records, with their record counts."""
-    return sketches.heavy_areas(read_table(spark, data_dir, "energy_feed"), 0.01)
+    return sketches.heavy_areas(spread(read_table(spark, data_dir, "energy_feed")), 0.01)
 
 
 def stratified_sample_by_commodity(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

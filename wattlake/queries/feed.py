@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS
-from wattlake.lake import Lake, read_table
+from wattlake.lake import Lake, read_table, spread
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
 from wattlake.plans import bronze, silver
@@ -22,7 +22,7 @@ QUARANTINE = "quarantine"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "energy_feed")
+    return spread(read_table(spark, data_dir, "energy_feed"))
 
 
 def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
