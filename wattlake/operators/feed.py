@@ -142,24 +142,27 @@ def quarantine_lines(feed: DataFrame) -> DataFrame:
 
 
 def file_lineage(feed: DataFrame) -> DataFrame:
-    """Per landed file: rows, distinct records, copies, late records and emission range."""
+    """Per landed file: rows, distinct records, copies, late records and emission range.
+
+    Two plain aggregations (per record, then per file) instead of two
+    distinct counts, which would duplicate every row before the shuffle.
+    """
     late = F.col("emitted_at") < F.col("file_modified_at") - F.expr(f"INTERVAL {LATE_AFTER}")
-    return feed.groupBy("feed_file").agg(
-        F.max("file_modified_at").alias("file_modified_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("ab_id").alias("records"),
-        F.countDistinct(F.when(late, F.col("ab_id"))).alias("late_records"),
-        F.min("emitted_at").alias("first_emitted"),
-        F.max("emitted_at").alias("last_emitted"),
-    ).select(
-        "feed_file",
-        "file_modified_at",
-        "rows",
-        F.col("records").cast("long").alias("records"),
-        (F.col("rows") - F.col("records")).cast("long").alias("copies"),
-        F.col("late_records").cast("long").alias("late_records"),
-        "first_emitted",
-        "last_emitted",
+    per_record = feed.groupBy("feed_file", "ab_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(late.cast("int")).alias("_late"),
+        F.min("emitted_at").alias("_first"),
+        F.max("emitted_at").alias("_last"),
+        F.max("file_modified_at").alias("_modified"),
+    )
+    return per_record.groupBy("feed_file").agg(
+        F.max("_modified").alias("file_modified_at"),
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("records"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("copies"),
+        F.sum("_late").cast("long").alias("late_records"),
+        F.min("_first").alias("first_emitted"),
+        F.max("_last").alias("last_emitted"),
     )
 
 

@@ -17,16 +17,24 @@ PRODUCTION = "01"
 FIRST_YEAR, LAST_YEAR = 1990, 2022
 
 
-def current_observations(history: DataFrame) -> DataFrame:
-    """Stored observations with a full series key, year and value; per series-year the largest id."""
+def current_observations(history: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Stored observations with a full series key, year and value; per series-year the largest id.
+
+    Returns the series key, time_period, id, value and the `carry` columns of
+    the winning row; carrying only what a caller needs keeps the scan pruned.
+    Rows are hash-partitioned by series before the aggregation, so the
+    per-series windows that follow need no second shuffle.
+    """
     kept = history
     for c in [*SERIES_KEY, "time_period", "value"]:
         kept = kept.filter(F.col(c).isNotNull())
-    latest = F.max(F.struct("id", "value", "freq", "unit_measure", "unit_mult", "obs_status", "conversion_factor"))
-    return kept.groupBy(*SERIES_KEY, "time_period").agg(latest.alias("_c")).select(
-        *SERIES_KEY,
-        "time_period",
-        *[F.col(f"_c.{c}").alias(c) for c in ["id", "value", "freq", "unit_measure", "unit_mult", "obs_status", "conversion_factor"]],
+    fields = ["id", "value", *carry]
+    latest = F.max(F.struct(*fields))
+    return (
+        kept.repartition(*SERIES_KEY)
+        .groupBy(*SERIES_KEY, "time_period")
+        .agg(latest.alias("_c"))
+        .select(*SERIES_KEY, "time_period", *[F.col(f"_c.{c}").alias(c) for c in fields])
     )
 
 
