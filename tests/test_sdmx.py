@@ -96,3 +96,28 @@ def test_fetch_reads_file_urls_and_reports_failures(spark, scratch_dir):
     out = {r.request_name: r for r in sdmx_source.fetch_extracts(requests, timeout=2).collect()}
     assert out["ok"].status == 200 and out["ok"].body == "<x/>"
     assert out["missing"].body is None and out["missing"].error
+
+
+def test_series_key_and_period_filters(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from wattlake.lake import read_table
+
+    history = read_table(spark, sf_dir, "obs_history").withColumn(
+        "ref_area", F.format_string("%03d", F.col("ref_area"))
+    )
+    pick = history.filter("commodity IS NOT NULL AND transaction IS NOT NULL AND time_period = 2000").first()
+    sliced = sdmx_ops.filter_period(
+        sdmx_ops.filter_series_key(history, "A", [], [pick.commodity], [pick.transaction]), 1990, 2022
+    )
+    rows = sliced.collect()
+    assert rows
+    assert all(r.commodity == pick.commodity and r.transaction == pick.transaction for r in rows)
+    assert all(1990 <= r.time_period <= 2022 and r.freq == "A" for r in rows)
+    expected = history.filter(
+        (F.col("freq") == "A") & (F.col("commodity") == pick.commodity) & (F.col("transaction") == pick.transaction)
+        & F.col("time_period").between(1990, 2022)
+    ).count()
+    assert len(rows) == expected
+    plan = sdmx_ops.filter_period(read_table(spark, sf_dir, "obs_history"), 1990, 2022)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(time_period,1990)" in plan

@@ -166,3 +166,29 @@ def slice_observations(history: DataFrame, requests: DataFrame) -> DataFrame:
         & F.coalesce(F.col("time_period").between(F.col("start_period"), F.col("end_period")), F.lit(False))
     )
     return matched.filter(keep).select("request_name", "id")
+
+
+def filter_series_key(
+    df: DataFrame,
+    freq: str | None = None,
+    areas: list[str] | None = None,
+    commodities: list[str] | None = None,
+    transactions: list[str] | None = None,
+) -> DataFrame:
+    """Keep rows whose key matches: OR within a dimension, AND across dimensions.
+
+    An empty or missing list means all values; comparisons are exact text,
+    so pass area codes as they are written in `df`.
+    """
+    cond = F.lit(True)
+    if freq is not None:
+        cond = cond & (F.col("freq") == freq)
+    for column, values in (("ref_area", areas), ("commodity", commodities), ("transaction", transactions)):
+        if values:
+            cond = cond & F.col(column).isin(list(values))
+    return df.filter(cond)
+
+
+def filter_period(df: DataFrame, start: int, end: int, column: str = "time_period") -> DataFrame:
+    """Keep rows whose year lies in [start, end]; a literal range the Parquet scan can push down."""
+    return df.filter(F.col(column).between(start, end))
