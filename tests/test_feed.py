@@ -28,3 +28,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, job, sql):
     compare_with_sql(job(spark, sf_dir), sql, sf_dir)
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark, sf_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        validated = feed.validate_feeds(spark, sf_dir).toPandas()
+        lag = feed.feed_lag_report(spark, sf_dir).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from oracle import assert_same_rows, duckdb_result
+
+    assert_same_rows(validated, duckdb_result(feed.VALIDATE_FEEDS_SQL, sf_dir))
+    assert_same_rows(lag, duckdb_result(feed.FEED_LAG_REPORT_SQL, sf_dir))

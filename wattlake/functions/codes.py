@@ -68,3 +68,9 @@ def nan_safe_null_count(df, cols: list[str]) -> Column:
     for t in terms[1:]:
         total = total + t
     return total
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(micros_per_day)).cast("int"))

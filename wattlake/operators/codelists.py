@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.codes import DECIMAL_NUMBER, DIGITS_ONLY
-from wattlake.operators.star import bounded_broadcast
 
 
 def missing_codes(
@@ -38,7 +37,7 @@ def missing_codes(
             .groupBy("code")
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
-        absent = used.join(bounded_broadcast(listed.distinct()), F.col("code") == F.col("_c"), "left_anti")
+        absent = used.join(listed.distinct(), F.col("code") == F.col("_c"), "left_anti")
         parts.append(absent.select(F.lit(name).alias("code_list"), "code", "row_count"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

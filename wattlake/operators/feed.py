@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.contracts import CODE_LIST_FEEDS, OBSERVATION_COLUMNS
-from wattlake.functions.codes import whole_number_int
-from wattlake.operators.star import bounded_broadcast
+from wattlake.functions.codes import utc_date, whole_number_int
 from wattlake.functions.payload import (
     is_json_object,
     parse_payload,
@@ -106,7 +105,7 @@ def validate_feeds(manifest: DataFrame, feed: DataFrame) -> DataFrame:
     """
     counts = bad_lines_per_file(feed)
     files = manifest.select(
-        F.to_date("modified_at").alias("landing_day"), "feed", "file_name", "size_bytes"
+        utc_date("modified_at").alias("landing_day"), "feed", "file_name", "size_bytes"
     ).join(counts.withColumnRenamed("feed_file", "file_name"), "file_name", "left")
     is_elec = F.col("feed") == "electricity"
     lines = F.when(is_elec, F.coalesce(F.col("lines"), F.lit(0))).cast("long")
@@ -120,7 +119,7 @@ def validate_feeds(manifest: DataFrame, feed: DataFrame) -> DataFrame:
     per_file = files.select("landing_day", "feed", "file_name", lines.alias("lines"), bad.alias("bad_lines"), status.alias("status"))
 
     code_lists = manifest.filter(F.col("feed").isin(*CODE_LIST_FEEDS)).select(
-        F.to_date("modified_at").alias("landing_day"), "feed"
+        utc_date("modified_at").alias("landing_day"), "feed"
     )
     days = code_lists.select("landing_day").distinct()
     expected = days.withColumn("feed", F.explode(F.array(*[F.lit(f) for f in CODE_LIST_FEEDS])))
@@ -177,7 +176,7 @@ def feed_lag(feed: DataFrame) -> DataFrame:
     lag = (F.unix_micros("file_modified_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
     return (
         records.withColumn("lag", lag)
-        .groupBy(F.to_date("file_modified_at").alias("landing_day"))
+        .groupBy(utc_date("file_modified_at").alias("landing_day"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.avg("lag").alias("mean_lag_seconds"),
@@ -195,7 +194,7 @@ def area_spellings(feed: DataFrame, countries: DataFrame) -> DataFrame:
     spellings = texts.groupBy(F.col("t_ref_area").alias("raw_text")).agg(F.count(F.lit(1)).alias("record_count"))
     known = countries.select(F.col("m49code").alias("_known")).distinct()
     typed = spellings.withColumn("m49code", whole_number_int("raw_text"))
-    return typed.join(bounded_broadcast(known), F.col("m49code") == F.col("_known"), "left").select(
+    return typed.join(known, F.col("m49code") == F.col("_known"), "left").select(
         "raw_text",
         "m49code",
         F.col("_known").isNotNull().alias("listed"),

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.star import bounded_broadcast
 
 KEY_IDS = ["FREQ", "REF_AREA", "COMMODITY", "TRANSACTION"]
 SERIES_ATTRIBUTE_IDS = ["UNIT_MEASURE"]
@@ -58,13 +57,13 @@ def flatten_for_requests(series: DataFrame, requests: DataFrame) -> DataFrame:
     """One text row per (request, matching series, observation in the request's years).
 
     The request table is small and joined on FREQ, so each series meets only
-    the requests of its frequency.
+    the requests of its frequency; the planner broadcasts it by its size.
     """
     fields = series_fields(series)
     req = requests.select(
         "request_name", F.col("freq").alias("_req_freq"), "areas", "commodities", "transactions", "start_period", "end_period"
     )
-    matched = fields.join(bounded_broadcast(req), F.col("freq") == F.col("_req_freq")).filter(matches_request())
+    matched = fields.join(req, F.col("freq") == F.col("_req_freq")).filter(matches_request())
     obs = matched.select(
         "request_name",
         "source_file",
@@ -158,7 +157,7 @@ def slice_observations(history: DataFrame, requests: DataFrame) -> DataFrame:
     req = requests.select(
         "request_name", F.col("freq").alias("_req_freq"), "areas", "commodities", "transactions", "start_period", "end_period"
     )
-    matched = obs.join(bounded_broadcast(req), F.col("freq") == F.col("_req_freq"))
+    matched = obs.join(req, F.col("freq") == F.col("_req_freq"))
     keep = (
         in_list_or_all(F.col("areas"), F.col("_area"))
         & in_list_or_all(F.col("commodities"), F.col("commodity"))
