@@ -49,33 +49,52 @@ def type_feed(feed: DataFrame) -> DataFrame:
     reason = rejection_reason(F.col("ok"), text, typed)
     return texts.select(
         *feed.columns,
+        "ok",
         reason.alias("reason"),
         *[typed[k].alias(k) for k in OBSERVATION_COLUMNS],
     ).withColumn("accepted", F.col("reason").isNull())
 
 
-def bad_lines_per_file(feed: DataFrame) -> DataFrame:
-    """(feed_file, lines, bad_lines) for every file with lines; copies counted."""
-    ok = is_json_object("data", parse_payload("data"))
-    return feed.groupBy("feed_file").agg(
+def file_checks(checked: DataFrame) -> DataFrame:
+    """(feed_file, lines, bad_lines) from lines that carry an `ok` flag; copies counted."""
+    return checked.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(ok, 0).otherwise(1)).cast("long").alias("bad_lines"),
+        F.sum(F.when(F.col("ok"), 0).otherwise(1)).cast("long").alias("bad_lines"),
     )
 
 
-def kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
-    """Files of `feed_name` staging may use: non-empty and every line one JSON object."""
+def bad_lines_per_file(feed: DataFrame) -> DataFrame:
+    """(feed_file, lines, bad_lines) for every file with lines; copies counted."""
+    return file_checks(feed.select("feed_file", is_json_object("data", parse_payload("data")).alias("ok")))
+
+
+def usable_files(checks: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Files of `feed_name` staging may use: listed non-empty and without a bad line."""
     listed = manifest.filter((F.col("feed") == feed_name) & (F.col("size_bytes") > 0)).select(
         F.col("file_name").alias("feed_file")
     )
-    clean = bad_lines_per_file(feed).filter(F.col("bad_lines") == 0).select("feed_file")
+    clean = checks.filter(F.col("bad_lines") == 0).select("feed_file")
     return listed.join(clean, "feed_file", "left_semi")
 
 
-def skipped_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+def kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Files of `feed_name` staging may use: non-empty and every line one JSON object."""
+    return usable_files(bad_lines_per_file(feed), manifest, feed_name)
+
+
+def keep_usable(checked: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Lines (carrying `ok`) of the files staging may use, judged from the lines themselves.
+
+    Meant for a stored or cached frame: the per-file verdict and the lines
+    both read it, so the payloads are parsed once.
+    """
+    return checked.join(usable_files(file_checks(checked), manifest, feed_name), "feed_file", "left_semi")
+
+
+def skipped_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity", checks: DataFrame | None = None) -> DataFrame:
     """Files of `feed_name` skipped whole, with the reason ('empty' or 'malformed')."""
     return (
-        validate_feeds(manifest, feed)
+        validate_feeds(manifest, feed, checks)
         .filter((F.col("feed") == feed_name) & F.col("status").isin("empty", "malformed"))
         .select("file_name", "status", "lines", "bad_lines")
     )
@@ -87,7 +106,11 @@ def lines_of_kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "
 
 def unwrap_bronze(feed: DataFrame) -> DataFrame:
     """Bronze text rows: the ten payload keys as text (literals as written) plus lineage."""
-    texts = payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS))
+    return bronze_rows(payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)))
+
+
+def bronze_rows(texts: DataFrame) -> DataFrame:
+    """Bronze columns from `payload_texts` output."""
     return texts.select(
         *[F.col(f"t_{k}").alias(k) for k in OBSERVATION_COLUMNS],
         F.col("feed_file").alias("source_file"),
@@ -96,14 +119,15 @@ def unwrap_bronze(feed: DataFrame) -> DataFrame:
     )
 
 
-def validate_feeds(manifest: DataFrame, feed: DataFrame) -> DataFrame:
+def validate_feeds(manifest: DataFrame, feed: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Status of every landed file, plus a 'missing' row per day a code-list feed lacks.
 
     A landing day is the UTC date of the file's modification time.  Days on
     which some code-list feed landed but another did not get one row per
-    absent feed, with no file name.
+    absent feed, with no file name.  `checks` are precomputed per-file line
+    counts (`file_checks`); without them the feed is parsed here.
     """
-    counts = bad_lines_per_file(feed)
+    counts = checks if checks is not None else bad_lines_per_file(feed)
     files = manifest.select(
         utc_date("modified_at").alias("landing_day"), "feed", "file_name", "size_bytes"
     ).join(counts.withColumnRenamed("feed_file", "file_name"), "file_name", "left")

@@ -11,7 +11,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from wattlake.lake import Lake
+from wattlake.contracts import OBSERVATION_COLUMNS
+from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
 
 log = logging.getLogger(__name__)
@@ -26,11 +27,18 @@ def land_electricity(
     if_absent: bool = False,
     table: str = "electricity",
 ) -> DataFrame:
-    """Write the bronze electricity table from the kept files; returns the bronze rows."""
-    skipped = lake.replace(feed_ops.skipped_files(feed, manifest), BRONZE, f"{table}_skipped_files")
+    """Write the bronze electricity table from the kept files; returns the bronze rows.
+
+    The payloads are parsed once: the parsed text is stored in the shared
+    checkpoint folder, and both the per-file verdict and the bronze rows are
+    read from there.
+    """
+    texts = materialize(feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)), "bronze-texts")
+    checks = feed_ops.file_checks(texts)
+    skipped = lake.replace(feed_ops.skipped_files(feed, manifest, checks=checks), BRONZE, f"{table}_skipped_files")
     for row in skipped.select("file_name", "status").toLocalIterator():
         log.warning("skipped landed file %s: %s", row.file_name, row.status)
-    bronze = feed_ops.unwrap_bronze(feed_ops.lines_of_kept_files(feed, manifest))
+    bronze = feed_ops.bronze_rows(feed_ops.keep_usable(texts, manifest))
     if if_absent:
         if lake.publish_if_absent(bronze, BRONZE, table):
             return lake.read(BRONZE, table)

@@ -17,7 +17,7 @@ from wattlake.contracts import (
     SILVER_OBSERVATION_SCHEMA,
     TEXT_LIMIT,
 )
-from wattlake.lake import Lake
+from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
 from wattlake.operators.quality import check_max_length, check_primary_key, null_safe_anti_join
@@ -93,16 +93,18 @@ def append_observations(
     largest id.  Rows already present in the target table are not written
     again, so a rerun appends nothing.  Rejected payloads go to quarantine.
     """
-    typed = feed_ops.type_feed(feed_ops.lines_of_kept_files(feed, manifest))
+    typed = feed_ops.keep_usable(materialize(feed_ops.type_feed(feed), "typed-feed"), manifest)
     lake.replace(
         typed.filter(~F.col("accepted")).select("ab_id", "feed_file", "line_no", "reason", "data"),
         QUARANTINE,
         "electricity_rejects",
     )
     new = revisions.number_after(revisions.new_observations(typed.filter("accepted"), history), history)
-    _require_empty(check_primary_key(new.select("id"), ["id"]), "observation ids are not unique")
     limits = {c: TEXT_LIMIT for c in OBSERVATION_TEXT_COLUMNS}
-    _require_empty(check_max_length(new, limits, "electricity"), "observation text exceeds its limit")
+    violations = check_primary_key(new.select("id"), ["id"]).select(F.lit("id").alias("check")).unionByName(
+        check_max_length(new, limits, "electricity").select(F.lit("length").alias("check"))
+    )
+    _require_empty(violations, "observation ids are not unique or text exceeds its limit")
     to_write = new
     if lake.exists(SILVER, table):
         to_write = null_safe_anti_join(new, lake.read(SILVER, table), OBSERVATION_COLUMNS)
