@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the test tables and compare results with Spark's."""
+"""Run SQL statements in DuckDB over the test tables and compare results with Spark's."""
 
 from __future__ import annotations
 
@@ -80,5 +80,5 @@ def spark_result(df) -> pd.DataFrame:
 
 
 def compare_with_sql(df, sql: str, data_dir: str, **tol):
-    """Run the Spark result and the reference SQL; assert the same multiset of rows."""
+    """Run the Spark result and the SQL statement; assert the same multiset of rows."""
     assert_same_rows(spark_result(df), duckdb_result(sql, data_dir), **tol)

@@ -1,4 +1,4 @@
-"""Feed, bronze and silver jobs against their reference SQL on the sf0.01 tables."""
+"""Feed, bronze and silver jobs against the same results stated in SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

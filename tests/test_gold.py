@@ -1,4 +1,4 @@
-"""Gold layer: each job against its reference SQL on the sf0.01 tables."""
+"""Gold layer: each job against the same result stated in SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

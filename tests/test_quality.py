@@ -1,4 +1,4 @@
-"""Quality checks and reports against their reference SQL; the CSV export by round trip."""
+"""Quality checks and reports against the same results stated in SQL; the CSV export by round trip."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Extract jobs against their reference SQL; the XML reader on generated messages."""
+"""Extract jobs against the same results stated in SQL; the XML reader on generated messages."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Series analytics against their reference SQL on the sf0.01 tables."""
+"""Series analytics against the same results stated in SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

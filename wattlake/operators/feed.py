@@ -2,7 +2,7 @@
 
 A landed line carries its envelope (`ab_id`, `emitted_at`, file name and
 modification time, line number) and the payload as JSON text.  Per-file
-checks aggregate one small row per file, so joining their verdict back to the
+checks aggregate one small row per file, so joining their decision back to the
 lines is a join against a table that grows with the number of files, not with
 the lines.
 """
@@ -85,7 +85,7 @@ def kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electrici
 def keep_usable(checked: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
     """Lines (carrying `ok`) of the files staging may use, judged from the lines themselves.
 
-    Meant for a stored or cached frame: the per-file verdict and the lines
+    Meant for a stored or cached frame: the per-file decision and the lines
     both read it, so the payloads are parsed once.
     """
     return checked.join(usable_files(file_checks(checked), manifest, feed_name), "feed_file", "left_semi")

@@ -30,7 +30,7 @@ def land_electricity(
     """Write the bronze electricity table from the kept files; returns the bronze rows.
 
     The payloads are parsed once: the parsed text is stored in the shared
-    checkpoint folder, and both the per-file verdict and the bronze rows are
+    checkpoint folder, and both the per-file decision and the bronze rows are
     read from there.
     """
     texts = materialize(feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)), "bronze-texts")

@@ -112,7 +112,7 @@ def silver_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over views named after the input tables.
+# The same results stated in SQL over views named after the input tables.
 
 _DECIMAL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _WHOLE_NOTRIM = (

@@ -154,7 +154,7 @@ def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over views named after the input tables.
+# The same results stated in SQL over views named after the input tables.
 
 
 def _pk_sql(table: str, source: str, key: str) -> str:

@@ -117,7 +117,7 @@ def renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over views named after the input tables.
+# The same results stated in SQL over views named after the input tables.
 
 _SERIES = 'ref_area, commodity, "transaction"'
 
