@@ -21,6 +21,12 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming deduplication keeps one entry per record id; RocksDB keeps that
+    # state on local disk instead of the executor heap.  It applies to new
+    # checkpoints; a restarted query keeps the provider it was started with.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
