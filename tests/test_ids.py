@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators.ids import with_dense_index, with_position
+from wattlake.operators.ids import sort_columns, with_dense_index, with_position
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -34,3 +34,16 @@ def test_positions_are_ints_from_one(spark):
     out = with_position(df, ["key"])
     assert dict(out.dtypes)["position"] == "int"
     assert sorted(r.position for r in out.collect()) == list(range(1, 11))
+
+
+def test_tied_rows_spread_over_partitions(spark):
+    # A third of the rows tie on the sort key; the record id spreads them.
+    rows = [("same", f"r{i:04d}") for i in range(300)] + [(f"k{i:03d}", f"s{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(rows, "key string, record string")
+    spread = df.repartitionByRange(6, *sort_columns(["key"], ["record"]))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 300
+    out = with_dense_index(df, ["key"], name="id", start=1, num_partitions=6, tie_breakers=["record"])
+    assert sorted(r.id for r in out.collect()) == list(range(1, 901))
+    same = sorted(r.id for r in out.collect() if r.key == "same")
+    assert same == list(range(600 + 1, 901))

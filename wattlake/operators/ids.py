@@ -24,22 +24,31 @@ def _sort_expr(c: Column | str, nulls_first: bool = True) -> Column:
     return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
 
 
+def sort_columns(order: list[Column | str], tie_breakers: list[str] | None = None) -> list[Column]:
+    """Sort expressions of a dense index: `order` (names ascending, nulls first), then tie-breakers."""
+    cols = [_sort_expr(c) if isinstance(c, str) else c for c in order]
+    return cols + [_sort_expr(c) for c in tie_breakers or []]
+
+
 def with_dense_index(
     df: DataFrame,
     order: list[Column | str],
     name: str = "id",
     start: int = 1,
     num_partitions: int | None = None,
+    tie_breakers: list[str] | None = None,
 ) -> DataFrame:
     """Add `name` = start, start+1, ... following `order` (ascending, nulls first).
 
     `order` may hold column names (sorted ascending, nulls first) or sort
     expressions.  Rows that tie on every order column take their numbers in
-    any order among themselves.
+    any order among themselves.  `tie_breakers` (for example a record id)
+    extend the sort key only to spread a large group of tied rows over
+    several range partitions instead of one task.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [_sort_expr(c) if isinstance(c, str) else c for c in order]
+    sort_cols = sort_columns(order, tie_breakers)
     tagged = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)

@@ -102,8 +102,19 @@ def new_observations(typed_accepted: DataFrame, history: DataFrame) -> DataFrame
     return null_safe_anti_join(distinct, history.select(*OBSERVATION_COLUMNS), OBSERVATION_COLUMNS)
 
 
-def number_after(df: DataFrame, history: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Dense ids continuing after the largest stored id, following `order` (nulls first)."""
+def number_after(
+    df: DataFrame,
+    history: DataFrame,
+    order: list[str] | None = None,
+    tie_breakers: list[str] | None = None,
+) -> DataFrame:
+    """Dense ids continuing after the largest stored id, following `order` (nulls first).
+
+    `tie_breakers` only spread rows that tie on `order` over several tasks;
+    they stay in the output for the caller to drop.
+    """
     max_id = history.agg(F.max("id")).first()[0] or 0
-    numbered = with_dense_index(df, order or OBSERVATION_COLUMNS, name="id", start=max_id + 1)
+    numbered = with_dense_index(
+        df, order or OBSERVATION_COLUMNS, name="id", start=max_id + 1, tie_breakers=tie_breakers
+    )
     return numbered.select("id", *[c for c in df.columns if c != "id"])
