@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators.ids import sort_columns, with_dense_index, with_position
+from wattlake.operators.ids import sort_columns, with_dense_index, with_position, with_read_position
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -47,3 +47,22 @@ def test_tied_rows_spread_over_partitions(spark):
     assert sorted(r.id for r in out.collect()) == list(range(1, 901))
     same = sorted(r.id for r in out.collect() if r.key == "same")
     assert same == list(range(600 + 1, 901))
+
+
+def test_read_positions_follow_file_order_across_splits(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "read-position")
+    os.makedirs(folder, exist_ok=True)
+    for name, n in (("big.txt", 20000), ("small.txt", 7)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(f"{name}:{i + 1:06d}" for i in range(n)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(32 * 1024))
+    try:
+        lines = spark.read.text(folder).select(F.col("_metadata.file_name").alias("file"), "value")
+        assert lines.rdd.getNumPartitions() > 2
+        out = with_read_position(lines, "file").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(out) == 20007
+    assert all(int(r.value.split(":")[1]) == r.position for r in out)

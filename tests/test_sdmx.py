@@ -121,3 +121,23 @@ def test_series_key_and_period_filters(spark, sf_dir):
     assert len(rows) == expected
     plan = sdmx_ops.filter_period(read_table(spark, sf_dir, "obs_history"), 1990, 2022)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(time_period,1990)" in plan
+
+
+def test_series_positions_in_a_large_split_file(spark, scratch_dir):
+    import os
+
+    key = [("FREQ", "A"), ("COMMODITY", "7000"), ("TRANSACTION", "01")]
+    body = "".join(
+        _series("generic", [*key, ("REF_AREA", f"{i:05d}")], "GWHR", [("2000", str(i), ATTRS)]) for i in range(1, 3001)
+    )
+    path = f"{scratch_dir}/sdmx-large/big.xml"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(_message("generic", body))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        rows = sdmx_source.scan_sdmx(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3000
+    assert all(int(r.series_key[3].value) == r.series_pos for r in rows)

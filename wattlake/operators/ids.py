@@ -75,3 +75,26 @@ def with_dense_index(
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """1-based place of each row in ascending `order`, nulls first, as an int."""
     return with_dense_index(df, order, name=name, start=1).withColumn(name, F.col(name).cast("int"))
+
+
+def with_read_position(df: DataFrame, group: str, name: str = "position") -> DataFrame:
+    """1-based position of each row within its `group`, in the order the rows were read.
+
+    Meant for rows read from files, where a group is a file: a task reads its
+    file splits one after the other, so a file's rows are contiguous within a
+    partition and partitions follow the file's byte order.  Each row is
+    tagged with its partition and local index, one count per (group,
+    partition) gives the offsets, and no group ever needs to fit in one task.
+    """
+    tagged = materialize(df.withColumn("_tag", F.monotonically_increasing_id()), "read-position")
+    part = F.shiftright(F.col("_tag"), 33)
+    counts = tagged.groupBy(group, part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_tag").alias("_first")
+    )
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(group).alias("_group"), "_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    joined = tagged.join(offsets, (F.col(group).eqNullSafe(F.col("_group"))) & (part == F.col("_part")))
+    position = (F.col("_offset") + F.col("_tag") - F.col("_first") + 1).cast("int")
+    return joined.withColumn(name, position).drop("_tag", "_group", "_part", "_first", "_offset")

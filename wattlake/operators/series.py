@@ -212,25 +212,28 @@ def interpolate_gaps(current: DataFrame) -> DataFrame:
 def impute_missing(history: DataFrame, current: DataFrame) -> DataFrame:
     """Estimates for stored observations whose value is null, from the same series.
 
-    The rows to fill and the current observations are laid out in one frame
-    per series; range windows find the nearest observed year before and after
-    each row, and any observation of the same year.
+    The years to fill (one row per series and year, however many stored rows
+    share them) and the current observations are laid out in one frame per
+    series; range windows find the nearest observed year before and after
+    each, and any observation of the same year.  The estimates are then
+    joined back to the ids of the rows to fill.
     """
     targets = history.filter(F.col("value").isNull())
     for c in [*SERIES_KEY, "time_period"]:
         targets = targets.filter(F.col(c).isNotNull())
-    frame = targets.select(*SERIES_KEY, "time_period", "id", F.lit(None).cast("double").alias("_obs")).unionByName(
-        current.select(*SERIES_KEY, "time_period", F.lit(None).cast("long").alias("id"), F.col("value").alias("_obs"))
+    years = targets.select(*SERIES_KEY, "time_period").distinct()
+    frame = years.select(*SERIES_KEY, "time_period", F.lit(True).alias("_fill"), F.lit(None).cast("double").alias("_obs")).unionByName(
+        current.select(*SERIES_KEY, "time_period", F.lit(False).alias("_fill"), F.col("value").alias("_obs"))
     )
     w = Window.partitionBy(*SERIES_KEY).orderBy("time_period")
-    point = F.when(F.col("id").isNull(), F.struct(F.col("time_period").alias("y"), F.col("_obs").alias("v")))
+    point = F.when(~F.col("_fill"), F.struct(F.col("time_period").alias("y"), F.col("_obs").alias("v")))
     prev = F.last(point, ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -1))
     nxt = F.first(point, ignorenulls=True).over(w.rangeBetween(1, Window.unboundedFollowing))
-    same = F.max(F.when(F.col("id").isNull(), F.col("_obs"))).over(w.rangeBetween(0, 0))
-    has_same = F.max(F.col("id").isNull().cast("int")).over(w.rangeBetween(0, 0)) == 1
-    looked = frame.select("id", "time_period", prev.alias("_p"), nxt.alias("_n"), same.alias("_s"), has_same.alias("_hs")).filter(
-        F.col("id").isNotNull()
-    )
+    same = F.max(F.when(~F.col("_fill"), F.col("_obs"))).over(w.rangeBetween(0, 0))
+    has_same = F.max((~F.col("_fill")).cast("int")).over(w.rangeBetween(0, 0)) == 1
+    looked = frame.select(
+        *SERIES_KEY, "time_period", "_fill", prev.alias("_p"), nxt.alias("_n"), same.alias("_s"), has_same.alias("_hs")
+    ).filter(F.col("_fill"))
     y = F.col("time_period")
     interp = F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * (y - F.col("_p.y")) / (F.col("_n.y") - F.col("_p.y"))
     both = F.col("_p").isNotNull() & F.col("_n").isNotNull()
@@ -246,7 +249,10 @@ def impute_missing(history: DataFrame, current: DataFrame) -> DataFrame:
         .when(F.col("_p").isNotNull(), F.col("_p.v"))
         .when(F.col("_n").isNotNull(), F.col("_n.v"))
     )
-    return looked.select("id", imputed.alias("imputed"), method.alias("method"))
+    estimates = looked.select(*SERIES_KEY, "time_period", imputed.alias("imputed"), method.alias("method"))
+    return targets.select("id", *SERIES_KEY, "time_period").join(estimates, [*SERIES_KEY, "time_period"]).select(
+        "id", "imputed", "method"
+    )
 
 
 def outlier_flags(current: DataFrame, threshold: float = 5.0) -> DataFrame:
