@@ -12,6 +12,7 @@ CASES = [
     (gold.gold_commodities, gold.GOLD_COMMODITIES_SQL),
     (gold.gold_flows, gold.GOLD_FLOWS_SQL),
     (gold.electricity_complete, gold.ELECTRICITY_COMPLETE_SQL),
+    (gold.electricity_complete_sql, gold.ELECTRICITY_COMPLETE_SQL),
     (gold.energy_per_year, gold.ENERGY_PER_YEAR_SQL),
     (gold.energy_per_country, gold.ENERGY_PER_COUNTRY_SQL),
     (gold.energy_per_commodity, gold.ENERGY_PER_COMMODITY_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.lake import Lake, read_table
-from wattlake.operators import summaries
+from wattlake.operators import star, summaries
 from wattlake.plans.gold import GoldBuild, mart_totals
 
 
@@ -47,6 +47,14 @@ def electricity_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_build(spark, data_dir).wide()
 
 
+def electricity_complete_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold wide table built by one Spark SQL statement over temporary views (not stored)."""
+    build = gold_build(spark, data_dir)
+    return star.star_join_sql(
+        star.gold_fact(build.observations), build.country_frame(), build.commodity_frame(), build.flow_frame()
+    )
+
+
 def energy_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, largest, smallest and mean value per year over the wide table."""
     return gold_build(spark, data_dir).per_year()
