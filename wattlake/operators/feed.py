@@ -161,7 +161,7 @@ def validate_feeds(manifest: DataFrame, feed: DataFrame, checks: DataFrame | Non
 def quarantine_lines(feed: DataFrame) -> DataFrame:
     """One row per record (distinct ab_id) whose data is not exactly one JSON object."""
     ok = is_json_object("data", parse_payload("data"))
-    return feed.filter(~ok).select("ab_id", "feed_file", "line_no", "data").dropDuplicates(["ab_id"])
+    return one_per_record(feed.filter(~ok).select("ab_id", "feed_file", "line_no", "data"))
 
 
 def file_lineage(feed: DataFrame) -> DataFrame:
@@ -190,8 +190,12 @@ def file_lineage(feed: DataFrame) -> DataFrame:
 
 
 def one_per_record(feed: DataFrame) -> DataFrame:
-    """One line per distinct ab_id (copies of a record are identical)."""
-    return feed.dropDuplicates(["ab_id"])
+    """One line per distinct ab_id.
+
+    Copies of a record are whole-row copies, so `distinct` on the given
+    columns keeps one of each; it aggregates by hashing, with no buffers.
+    """
+    return feed.distinct()
 
 
 def feed_lag(feed: DataFrame) -> DataFrame:
@@ -212,7 +216,7 @@ def feed_lag(feed: DataFrame) -> DataFrame:
 
 def area_spellings(feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Every raw spelling of the area code among parsable records, typed and checked."""
-    texts = payload_texts(one_per_record(feed), literal_keys=("ref_area",)).filter(
+    texts = payload_texts(one_per_record(feed.select("ab_id", "data")), literal_keys=("ref_area",)).filter(
         F.col("ok") & F.col("t_ref_area").isNotNull()
     )
     spellings = texts.groupBy(F.col("t_ref_area").alias("raw_text")).agg(F.count(F.lit(1)).alias("record_count"))

@@ -18,9 +18,14 @@ from wattlake.operators.quality import null_safe_anti_join
 _CARRIED = ["unit_measure", "value", "obs_status", "unit_mult", "conversion_factor", "emitted_at", "ab_id"]
 
 
-def accepted_records(typed: DataFrame) -> DataFrame:
-    """Accepted typed payloads, one per distinct ab_id."""
-    return typed.filter(F.col("accepted")).dropDuplicates(["ab_id"])
+def accepted_records(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Accepted typed payloads, one per distinct ab_id, with `columns` (ab_id added).
+
+    Copies of a record are whole-row copies, so a plain `distinct` on the
+    record's columns (a hash aggregation without buffers) keeps one of each.
+    """
+    cols = ["ab_id", *[c for c in (columns or OBSERVATION_COLUMNS) if c != "ab_id"]]
+    return typed.filter(F.col("accepted")).select(*cols).distinct()
 
 
 def latest_revision(typed: DataFrame, carry_all: bool = False) -> DataFrame:
@@ -56,8 +61,8 @@ def latest_stored(history: DataFrame) -> DataFrame:
     keyed = history
     for k in OBSERVATION_KEY:
         keyed = keyed.filter(F.col(k).isNotNull())
-    return keyed.groupBy(*OBSERVATION_KEY).agg(F.max(F.struct("id", "value")).alias("_s")).select(
-        *OBSERVATION_KEY, F.col("_s.id").alias("old_id"), F.col("_s.value").alias("old_value")
+    return keyed.groupBy(*OBSERVATION_KEY).agg(
+        F.max("id").alias("old_id"), F.max_by("value", "id").alias("old_value")
     )
 
 

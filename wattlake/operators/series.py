@@ -28,13 +28,14 @@ def current_observations(history: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     kept = history
     for c in [*SERIES_KEY, "time_period", "value"]:
         kept = kept.filter(F.col(c).isNotNull())
-    fields = ["id", "value", *carry]
-    latest = F.max(F.struct(*fields))
+    # max_by keeps fixed-width aggregation buffers for numeric columns, so the
+    # aggregation runs hash-based; text carried along falls back to sorting.
+    picks = [F.max_by(c, "id").alias(c) for c in ["value", *carry]]
     return (
         kept.repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY, "time_period")
-        .agg(latest.alias("_c"))
-        .select(*SERIES_KEY, "time_period", *[F.col(f"_c.{c}").alias(c) for c in fields])
+        .agg(F.max("id").alias("id"), *picks)
+        .select(*SERIES_KEY, "time_period", "id", "value", *carry)
     )
 
 
@@ -305,13 +306,13 @@ def energy_balance(history: DataFrame, unit: str = "GWHR") -> DataFrame:
     for c in ["ref_area", "commodity", "time_period", "value"]:
         rows = rows.filter(F.col(c).isNotNull())
     latest = rows.groupBy("ref_area", "commodity", "transaction", "time_period").agg(
-        F.max(F.struct("id", "value")).alias("_r")
+        F.max_by("value", "id").alias("value")
     )
     flows = latest.filter(F.col("transaction").isin(*FLOWS.values()))
     pivoted = (
         flows.groupBy("ref_area", "commodity", "time_period")
         .pivot("transaction", list(FLOWS.values()))
-        .agg(F.first(F.col("_r.value")))
+        .agg(F.first("value"))
     )
     named = pivoted.select(
         "ref_area", "commodity", "time_period", *[F.col(code).alias(name) for name, code in FLOWS.items()]
@@ -334,8 +335,8 @@ def renewable_share(history: DataFrame, requests: DataFrame, unit: str = "GWHR")
     for c in ["ref_area", "time_period", "value"]:
         rows = rows.filter(F.col(c).isNotNull())
     current = rows.groupBy("ref_area", "commodity", "transaction", "time_period").agg(
-        F.max(F.struct("id", "value")).alias("_r")
-    ).select("ref_area", "commodity", "transaction", "time_period", F.col("_r.value").alias("value"))
+        F.max_by("value", "id").alias("value")
+    )
 
     def matched(name: str, transaction_rule) -> DataFrame:
         req = requests.filter(F.col("request_name") == name).select(

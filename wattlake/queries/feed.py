@@ -95,7 +95,7 @@ def build_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids after the largest stored id for every accepted record, in column order."""
-    records = revisions.accepted_records(feed_ops.type_feed(_feed(spark, data_dir))).select("ab_id", *OBSERVATION_COLUMNS)
+    records = revisions.accepted_records(feed_ops.type_feed(_feed(spark, data_dir)))
     numbered = revisions.number_after(records, read_table(spark, data_dir, "obs_history"), tie_breakers=["ab_id"])
     return numbered.drop("ab_id")
 
