@@ -21,6 +21,7 @@ CASES = [
     (quality.label_case_conflicts, quality.LABEL_CASE_CONFLICTS_SQL),
     (quality.duplicate_observation_report, quality.DUPLICATE_OBSERVATION_REPORT_SQL),
     (quality.normalize_units, quality.NORMALIZE_UNITS_SQL),
+    (quality.unit_mix_report, quality.UNIT_MIX_REPORT_SQL),
     (quality.infer_bronze_types, quality.INFER_BRONZE_TYPES_SQL),
     (quality.preview_table, quality.PREVIEW_TABLE_SQL),
 ]

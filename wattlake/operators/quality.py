@@ -87,6 +87,27 @@ def duplicate_keys(df: DataFrame, keys: list[str], value: str = "value") -> Data
     )
 
 
+def unit_mix(history: DataFrame, series_key: list[str]) -> DataFrame:
+    """Series stored under more than one unit of measure, with the units and row counts.
+
+    Marts add values as they are, so a series whose unit changes over the
+    years mixes units in every total it enters.
+    """
+    units = history.filter(F.col("unit_measure").isNotNull())
+    for c in series_key:
+        units = units.filter(F.col(c).isNotNull())
+    per_unit = units.groupBy(*series_key, "unit_measure").agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        per_unit.groupBy(*series_key)
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("units"),
+            F.array_sort(F.collect_list("unit_measure")).alias("unit_list"),
+            F.sum("_rows").cast("long").alias("row_count"),
+        )
+        .filter(F.col("units") > 1)
+    )
+
+
 def null_safe_anti_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of `left` equal to no row of `right` on `columns`, nulls equal to nulls.
 

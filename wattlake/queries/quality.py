@@ -112,6 +112,11 @@ def duplicate_observation_report(spark: SparkSession, data_dir: str) -> DataFram
     return quality.duplicate_keys(_history(spark, data_dir), OBSERVATION_KEY)
 
 
+def unit_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series stored under more than one unit of measure, which the marts add up as they are."""
+    return quality.unit_mix(_history(spark, data_dir), ["ref_area", "commodity", "transaction"])
+
+
 def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values scaled by their unit multiplier (value x 10^unit_mult)."""
     return _history(spark, data_dir).select(
@@ -251,6 +256,15 @@ SELECT freq, ref_area, commodity, "transaction", time_period, COUNT(*) AS row_co
 FROM obs_history GROUP BY freq, ref_area, commodity, "transaction", time_period HAVING COUNT(*) >= 2
 """
 
+UNIT_MIX_REPORT_SQL = """
+WITH u AS (SELECT ref_area, commodity, "transaction", unit_measure, COUNT(*) AS n FROM obs_history
+           WHERE unit_measure IS NOT NULL AND ref_area IS NOT NULL AND commodity IS NOT NULL AND "transaction" IS NOT NULL
+           GROUP BY ref_area, commodity, "transaction", unit_measure)
+SELECT ref_area, commodity, "transaction", COUNT(*) AS units, list_sort(list(unit_measure)) AS unit_list,
+       SUM(n) AS row_count
+FROM u GROUP BY ref_area, commodity, "transaction" HAVING COUNT(*) > 1
+"""
+
 NORMALIZE_UNITS_SQL = """
 SELECT id, unit_measure, value, unit_mult, value * pow(10, unit_mult) AS value_scaled FROM obs_history
 """
