@@ -35,7 +35,13 @@ def latest_revision(typed: DataFrame, carry_all: bool = False) -> DataFrame:
     `versions` counts distinct records with the key.  With `carry_all`, the
     winner's unit_mult and conversion_factor are kept too.
     """
-    accepted = typed.filter(F.col("accepted"))
+    # Copies of a record are whole-row copies: a hash `distinct` leaves one row
+    # per record, so versions is a plain count and no distinct count is needed.
+    records = (
+        typed.filter(F.col("accepted"))
+        .select(*OBSERVATION_KEY, "feed_file", "line_no", *_CARRIED)
+        .distinct()
+    )
     winner = F.max(
         F.struct(
             F.col("emitted_at").alias("o_emitted_at"),
@@ -45,8 +51,8 @@ def latest_revision(typed: DataFrame, carry_all: bool = False) -> DataFrame:
             *[F.col(c).alias(c) for c in _CARRIED],
         )
     )
-    latest = accepted.groupBy(*OBSERVATION_KEY).agg(
-        winner.alias("_w"), F.countDistinct("ab_id").cast("long").alias("versions")
+    latest = records.groupBy(*OBSERVATION_KEY).agg(
+        winner.alias("_w"), F.count(F.lit(1)).cast("long").alias("versions")
     )
     extra = ["unit_mult", "conversion_factor"] if carry_all else []
     return latest.select(
