@@ -132,3 +132,26 @@ def test_jdbc_range_options():
     }
     assert jdbc.range_read_options("t", 5, 6, 8)["numPartitions"] == "2"
     assert jdbc.range_read_options("t", None, None, 8) == {"dbtable": "t"}
+
+
+def test_manifest_names_feeds_from_file_names(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "manifest")
+    os.makedirs(folder, exist_ok=True)
+    names = [
+        "_raw_electricity_20240601_0000000.jsonl",
+        "_airbyte_raw_commodity.jsonl",
+        "_raw_iso_20240601.jsonl",
+        "_raw_transaction_20240601.jsonl",
+        "notes.txt",
+    ]
+    for n in names:
+        with open(os.path.join(folder, n), "w") as fh:
+            fh.write("{}\n" if n != "_raw_iso_20240601.jsonl" else "")
+    got = {r.file_name: (r.feed, r.size_bytes) for r in landing.landing_manifest(spark, folder).collect()}
+    assert got["_raw_electricity_20240601_0000000.jsonl"] == ("electricity", 3)
+    assert got["_airbyte_raw_commodity.jsonl"] == ("commodity", 3)
+    assert got["_raw_iso_20240601.jsonl"] == ("iso", 0)
+    assert got["notes.txt"][0] is None
+    lines = landing.landed_lines(spark, folder)
+    assert landing.feed_files(lines, "transaction").count() == 1
+    assert landing.feed_files(lines, "iso").count() == 0

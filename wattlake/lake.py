@@ -34,8 +34,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions, as any large input does, are returned unchanged, so no
     shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    session = df.sparkSession
+    try:
+        target = min_partitions or session.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
