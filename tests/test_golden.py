@@ -106,3 +106,18 @@ def test_code_lists_without_statistics_are_counted_then_broadcast(build):
         fact, build.country_frame(), build.commodity_frame(), build.flow_frame(), check_sizes=True
     )
     assert _plan(wide).count("BroadcastHashJoin") == 3
+
+
+def test_build_from_typed_silver_tables_matches(build, spark, scratch_dir):
+    from wattlake.plans import silver
+
+    silver_tables = {
+        "countrycodes": silver.silver_countries(build.area_list),
+        "commodity": build.commodity_list,
+        "transaction": build.flow_list,
+        "electricity": build.observations.drop("loaded_at"),
+    }
+    other = GoldBuild.from_silver(silver_tables, Lake(spark, os.path.join(scratch_dir, "lake-golden-silver")))
+    assert _plan(other.wide_frame()).count("BroadcastHashJoin") == 3
+    assert sorted(other.wide().collect()) == sorted(build.wide().collect())
+    assert sorted(tuple(r) for r in other.per_country().collect()) == sorted(tuple(r) for r in build.per_country().collect())

@@ -42,6 +42,12 @@ def clean_countries(area_list: DataFrame) -> DataFrame:
     return drop_sparse_rows(distinct_rows(typed), 3)
 
 
+def clean_typed_countries(countries: DataFrame) -> DataFrame:
+    """Gold country list from typed silver rows: distinct, all three fields present."""
+    typed = countries.select("m49code", "countryorarea", "isoalpha3code")
+    return drop_sparse_rows(distinct_rows(typed), 3)
+
+
 def clean_code_list(code_list: DataFrame, label: str) -> DataFrame:
     """Gold code list: distinct (code, label) pairs with both present, text unchanged."""
     return drop_sparse_rows(distinct_rows(code_list.select("code", label)), 2)

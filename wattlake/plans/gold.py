@@ -45,14 +45,36 @@ class GoldBuild:
         commodity_list: DataFrame,
         flow_list: DataFrame,
         lake: Lake,
+        typed_countries: DataFrame | None = None,
+        check_sizes: bool = False,
     ):
         self.observations = observations
         self.area_list = area_list
         self.commodity_list = commodity_list
         self.flow_list = flow_list
         self.lake = lake
+        self.typed_countries = typed_countries
+        self.check_sizes = check_sizes
         self._stored: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_silver(cls, silver: dict[str, DataFrame], lake: Lake) -> "GoldBuild":
+        """A build over the four silver tables (countrycodes, commodity, transaction, electricity).
+
+        Silver countries are already typed.  Sources such as JDBC tables
+        carry no size statistics, so code-list sizes are checked before they
+        are broadcast.
+        """
+        return cls(
+            silver["electricity"],
+            None,
+            silver["commodity"],
+            silver["transaction"],
+            lake,
+            typed_countries=silver["countrycodes"],
+            check_sizes=True,
+        )
+
     def _store(self, table: str, frame: DataFrame) -> DataFrame:
         if table not in self._stored:
             self._stored[table] = self.lake.replace(frame, GOLD, table)
@@ -69,6 +91,8 @@ class GoldBuild:
         return self._stored_or("commodity", lambda: star.clean_code_list(self.commodity_list, "commodity"))
 
     def country_frame(self) -> DataFrame:
+        if self.typed_countries is not None:
+            return self._stored_or("countrycodes", lambda: star.clean_typed_countries(self.typed_countries))
         return self._stored_or("countrycodes", lambda: star.clean_countries(self.area_list))
 
     def flows(self) -> DataFrame:
@@ -87,7 +111,11 @@ class GoldBuild:
         if "electricity_complete" in self._stored:
             return self._stored["electricity_complete"]
         return star.label_observations(
-            star.gold_fact(self.observations), self.country_frame(), self.commodity_frame(), self.flow_frame()
+            star.gold_fact(self.observations),
+            self.country_frame(),
+            self.commodity_frame(),
+            self.flow_frame(),
+            check_sizes=self.check_sizes,
         )
 
     def wide(self) -> DataFrame:
@@ -148,3 +176,10 @@ def mart_totals(build: GoldBuild) -> DataFrame:
     return year.unionByName(country).unionByName(commodity).unionByName(wide).select(
         "mart", F.col("grand_total").cast("double").alias("grand_total"), F.col("groups").cast("long").alias("groups")
     )
+
+
+def build_gold_from_jdbc(spark, url: str, properties: dict[str, str], lake: Lake, num_partitions: int | None = None) -> DataFrame:
+    """Read the silver tables over JDBC (observations in parallel id ranges) and rebuild gold."""
+    from wattlake.sources import jdbc
+
+    return GoldBuild.from_silver(jdbc.read_silver(spark, url, properties, num_partitions), lake).run()
