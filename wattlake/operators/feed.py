@@ -22,7 +22,6 @@ from wattlake.functions.payload import (
     typed_fields,
 )
 
-ENVELOPE_COLUMNS = ["ab_id", "emitted_at", "feed_file", "file_modified_at", "line_no"]
 LATE_AFTER = "24 hours"
 
 
@@ -101,6 +100,7 @@ def skipped_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electr
 
 
 def lines_of_kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Lines of the files staging may use (checks the lines, then selects them: two passes)."""
     return feed.join(kept_files(feed, manifest, feed_name), "feed_file", "left_semi")
 
 
