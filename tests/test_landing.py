@@ -155,3 +155,29 @@ def test_manifest_names_feeds_from_file_names(spark, scratch_dir):
     lines = landing.landed_lines(spark, folder)
     assert landing.feed_files(lines, "transaction").count() == 1
     assert landing.feed_files(lines, "iso").count() == 0
+
+
+def test_silver_from_bronze_csv(spark, scratch_dir):
+    # Made-up bronze CSV files: lineage first in one, last in the others.
+    folder = os.path.join(scratch_dir, "bronze-csv")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "commodity.csv"), "w") as fh:
+        fh.write('code,commodity,_ab_source_file_last_modified,_ab_source_file_url\n7000,"Oils, fats",2024-05-28T20:18:11Z,c.csv\n7000H,hydro,2024-05-28T20:18:11Z,c.csv\n')
+    with open(os.path.join(folder, "transaction.csv"), "w") as fh:
+        fh.write("code,transaction,_ab_source_file_last_modified,_ab_source_file_url\n013,Output – refined,2024-05-28T20:18:11Z,t.csv\nNA,Use,2024-05-28T20:18:11Z,t.csv\n")
+    with open(os.path.join(folder, "iso.csv"), "w") as fh:
+        fh.write("_ab_source_file_last_modified,_ab_source_file_url,Country or Area,M49 code,ISO-alpha3 code\n"
+                 "2024-05-28T20:18:11Z,i.csv,,,\n2024-05-28T20:18:11Z,i.csv,Arden,4.0,ARD\n2024-05-28T20:18:11Z,i.csv,Half,4.5,HLF\n")
+    lake = Lake(spark, os.path.join(scratch_dir, "lake-bronze-csv"))
+    out = silver.silver_from_bronze_csv(
+        spark, f"{folder}/commodity.csv", f"{folder}/transaction.csv", f"{folder}/iso.csv", lake
+    )
+    labels = {(r.list_name, r.code): r.label for r in out["code_lists"].collect()}
+    assert labels == {
+        ("commodity", "7000"): "Oils, fats",
+        ("commodity", "7000H"): "hydro",
+        ("transaction", "013"): "Output – refined",
+        ("transaction", "NA"): "Use",
+    }
+    assert [tuple(r) for r in out["countrycodes"].collect()] == [(4, "Arden", "ARD")]
+    assert lake.read("quarantine", "countrycodes_rejects").count() == 2

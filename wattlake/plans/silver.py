@@ -159,3 +159,31 @@ def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity"
         "appended": appended,
         "electricity": lake.read(SILVER, table),
     }
+
+
+def silver_from_bronze_csv(
+    spark,
+    commodity_csv: str,
+    transaction_csv: str,
+    iso_csv: str,
+    lake: Lake,
+) -> dict[str, DataFrame]:
+    """Silver code lists from bronze header CSV files.
+
+    Every column is read as text and selected by name, so column order
+    (lineage first in one file, last in another) and codes such as '013',
+    'NA' or '4.0' survive; typing then follows the silver contracts.
+    """
+    from wattlake.sources.files import scan_csv_strings
+
+    commodities = scan_csv_strings(spark, commodity_csv).select("code", "commodity")
+    flows = scan_csv_strings(spark, transaction_csv).select("code", "transaction")
+    areas = scan_csv_strings(spark, iso_csv).select(
+        F.col("`Country or Area`").alias("country_or_area"),
+        F.col("`M49 code`").alias("m49_code"),
+        F.col("`ISO-alpha3 code`").alias("iso_alpha3_code"),
+    )
+    return {
+        "code_lists": silver_code_lists(commodities, flows, lake),
+        "countrycodes": silver_countries(areas, lake),
+    }
