@@ -30,26 +30,28 @@ def ancestor_closure(codes: DataFrame) -> DataFrame:
     return links.select("code", "ancestor", depth.cast("int").alias("depth"))
 
 
-def rollup_values(current: DataFrame, flow_codes: DataFrame) -> DataFrame:
+def rollup_values(current: DataFrame, flow_codes: DataFrame, codes_in_use: DataFrame | None = None) -> DataFrame:
     """Values rolled up the hierarchy: each flow includes all its sub-flows, to any depth.
 
-    The code set is the listed codes plus the transaction codes in use.  Each
-    observation contributes to its own code and to every ancestor; one row
-    per (ref_area, commodity, time_period, code) with `own` (the value at the
-    code itself) and `rolled` (own plus all descendants).
+    The code set is the listed codes plus the transaction codes in use
+    (`codes_in_use`, one column `code`; taken from `current` when not given).
+    Each observation meets its code's ancestor list (one small row per code)
+    and is exploded into its own code and every ancestor, so the
+    observations are read once.  One row per (ref_area, commodity,
+    time_period, code) with `own` (the value at the code itself) and
+    `rolled` (own plus all descendants).
     """
-    in_use = current.select(F.col("transaction").alias("code")).distinct()
-    codes = flow_codes.select("code").unionByName(in_use)
-    closure = bounded_broadcast(ancestor_closure(codes).select(F.col("code").alias("transaction"), "ancestor"))
-    own = current.select("ref_area", "commodity", "time_period", F.col("transaction").alias("code"), "value", F.lit(True).alias("_own"))
-    up = current.join(closure, "transaction").select(
-        "ref_area", "commodity", "time_period", F.col("ancestor").alias("code"), "value", F.lit(False).alias("_own")
+    in_use = codes_in_use if codes_in_use is not None else current.select(F.col("transaction").alias("code"))
+    codes = flow_codes.select("code").unionByName(in_use.select("code"))
+    ancestors = (
+        ancestor_closure(codes)
+        .groupBy(F.col("code").alias("transaction"))
+        .agg(F.collect_list("ancestor").alias("_ancestors"))
     )
-    return (
-        own.unionByName(up)
-        .groupBy("ref_area", "commodity", "time_period", "code")
-        .agg(
-            F.sum(F.when(F.col("_own"), F.col("value"))).alias("own"),
-            F.sum("value").alias("rolled"),
-        )
+    joined = current.join(bounded_broadcast(ancestors), "transaction", "left")
+    targets = F.concat(F.array(F.col("transaction")), F.coalesce(F.col("_ancestors"), F.array().cast("array<string>")))
+    spread = joined.select("ref_area", "commodity", "time_period", "transaction", "value", F.explode(targets).alias("code"))
+    return spread.groupBy("ref_area", "commodity", "time_period", "code").agg(
+        F.sum(F.when(F.col("code") == F.col("transaction"), F.col("value"))).alias("own"),
+        F.sum("value").alias("rolled"),
     )

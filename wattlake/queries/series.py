@@ -7,6 +7,7 @@ row with the largest id among rows with a full key and a value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.contracts import SERIES_KEY
 from wattlake.lake import Lake, read_table
@@ -61,7 +62,14 @@ def commodity_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values rolled up the transaction code hierarchy to any depth."""
-    return hierarchy.rollup_values(_current(spark, data_dir), read_table(spark, data_dir, "flow_list"))
+    history = read_table(spark, data_dir, "obs_history")
+    in_use = history.filter(
+        F.col("ref_area").isNotNull() & F.col("commodity").isNotNull() & F.col("transaction").isNotNull()
+        & F.col("time_period").isNotNull() & F.col("value").isNotNull()
+    ).select(F.col("transaction").alias("code"))
+    return hierarchy.rollup_values(
+        series.current_observations(history), read_table(spark, data_dir, "flow_list"), in_use.distinct()
+    )
 
 
 def flow_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
