@@ -54,6 +54,15 @@ def type_feed(feed: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("reason").isNull())
 
 
+def raw_text_for_rejects(typed: DataFrame) -> DataFrame:
+    """Keep the raw payload text only on rejected lines.
+
+    Accepted lines are fully described by their typed columns; dropping their
+    raw text before a typed feed is stored avoids writing the feed twice.
+    """
+    return typed.withColumn("data", F.when(~F.col("accepted"), F.col("data")))
+
+
 def file_checks(checked: DataFrame) -> DataFrame:
     """(feed_file, lines, bad_lines) from lines that carry an `ok` flag; copies counted."""
     return checked.groupBy("feed_file").agg(

@@ -33,7 +33,8 @@ def land_electricity(
     checkpoint folder, and both the per-file decision and the bronze rows are
     read from there.
     """
-    texts = materialize(feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)), "bronze-texts")
+    parsed = feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)).drop("data")
+    texts = materialize(parsed, "bronze-texts")
     checks = feed_ops.file_checks(texts)
     skipped = lake.replace(feed_ops.skipped_files(feed, manifest, checks=checks), BRONZE, f"{table}_skipped_files")
     for row in skipped.select("file_name", "status").toLocalIterator():

@@ -93,7 +93,8 @@ def append_observations(
     largest id.  Rows already present in the target table are not written
     again, so a rerun appends nothing.  Rejected payloads go to quarantine.
     """
-    typed = feed_ops.keep_usable(materialize(feed_ops.type_feed(feed), "typed-feed"), manifest)
+    stored = materialize(feed_ops.raw_text_for_rejects(feed_ops.type_feed(feed)), "typed-feed")
+    typed = feed_ops.keep_usable(stored, manifest)
     lake.replace(
         typed.filter(~F.col("accepted")).select("ab_id", "feed_file", "line_no", "reason", "data"),
         QUARANTINE,

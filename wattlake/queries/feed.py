@@ -27,7 +27,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed payload typed to the declared types, accepted or rejected with a reason."""
-    typed = feed_ops.type_feed(_feed(spark, data_dir))
+    typed = feed_ops.raw_text_for_rejects(feed_ops.type_feed(_feed(spark, data_dir)))
     lake = Lake(spark)
     stored = lake.replace(typed, "silver", "electricity_typed")
     lake.replace(stored.filter(~F.col("accepted")), QUARANTINE, "electricity_contract_rejects")
