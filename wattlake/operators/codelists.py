@@ -22,24 +22,30 @@ def missing_codes(
     """Codes used by observations that no clean code list defines, with their row counts.
 
     Area codes are compared as integers and reported as decimal text;
-    commodity and transaction codes are compared as exact text.
+    commodity and transaction codes are compared as exact text.  The
+    observations are read once: each row yields its three (list, code) pairs,
+    which are counted in one aggregation and checked with one anti join
+    against the three lists together.
     """
-    checks = [
-        ("country", F.col("ref_area").cast("string"), countries.select(F.col("m49code").cast("string").alias("_c"))),
-        ("commodity", F.col("commodity"), commodities.select(F.col("code").alias("_c"))),
-        ("transaction", F.col("transaction"), flows.select(F.col("code").alias("_c"))),
-    ]
-    parts = []
-    for name, code, listed in checks:
-        used = (
-            observations.select(code.alias("code"))
-            .filter(F.col("code").isNotNull())
-            .groupBy("code")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        absent = used.join(listed.distinct(), F.col("code") == F.col("_c"), "left_anti")
-        parts.append(absent.select(F.lit(name).alias("code_list"), "code", "row_count"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    pairs = F.array(
+        F.struct(F.lit("country").alias("code_list"), F.col("ref_area").cast("string").alias("code")),
+        F.struct(F.lit("commodity").alias("code_list"), F.col("commodity").alias("code")),
+        F.struct(F.lit("transaction").alias("code_list"), F.col("transaction").alias("code")),
+    )
+    used = (
+        observations.select(F.explode(pairs).alias("_p"))
+        .select("_p.*")
+        .filter(F.col("code").isNotNull())
+        .groupBy("code_list", "code")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    listed = (
+        countries.select(F.lit("country").alias("code_list"), F.col("m49code").cast("string").alias("code"))
+        .unionByName(commodities.select(F.lit("commodity").alias("code_list"), "code"))
+        .unionByName(flows.select(F.lit("transaction").alias("code_list"), "code"))
+        .distinct()
+    )
+    return used.join(listed, ["code_list", "code"], "left_anti").select("code_list", "code", "row_count")
 
 
 def code_collisions(flow_list: DataFrame) -> DataFrame:
@@ -99,10 +105,7 @@ def infer_text_types(df: DataFrame, table_name: str, columns: list[str]) -> Data
             .when(F.col(f"{c}__not_double") == 0, "double")
             .otherwise("string")
         )
-        rows.append(
-            stats.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), inferred.alias("inferred_type"))
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        rows.append(F.struct(F.lit(c).alias("column_name"), inferred.alias("inferred_type")))
+    return stats.select(F.explode(F.array(*rows)).alias("_r")).select(
+        F.lit(table_name).alias("table_name"), "_r.column_name", "_r.inferred_type"
+    )

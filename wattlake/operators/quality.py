@@ -44,20 +44,22 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def check_max_length(df: DataFrame, limits: dict[str, int], table_name: str) -> DataFrame:
     """Distinct text values longer than their limit (counted in code points).
 
+    One pass over the table: each row contributes only its over-limit values,
+    as (column, value) pairs, before a single aggregation.
     Columns: table_name, column_name, value, char_length, row_count.
     """
-    parts = []
-    for column, limit in limits.items():
-        parts.append(
-            df.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")).filter(
-                F.char_length("value") > limit
-            )
-        )
-    if not parts:
+    if not limits:
         raise ValueError("no columns to check")
-    long_values = parts[0]
-    for p in parts[1:]:
-        long_values = long_values.unionByName(p)
+    pairs = F.array(
+        *[
+            F.when(
+                F.char_length(F.col(c).cast("string")) > limit,
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")),
+            )
+            for c, limit in limits.items()
+        ]
+    )
+    long_values = df.select(F.explode(pairs).alias("_v")).filter(F.col("_v").isNotNull()).select("_v.*")
     return long_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(table_name).alias("table_name"),
         "column_name",
