@@ -181,3 +181,23 @@ def test_silver_from_bronze_csv(spark, scratch_dir):
     }
     assert [tuple(r) for r in out["countrycodes"].collect()] == [(4, "Arden", "ARD")]
     assert lake.read("quarantine", "countrycodes_rejects").count() == 2
+
+
+def test_large_files_are_read_in_ranges_with_exact_line_numbers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "ranges")
+    os.makedirs(folder, exist_ok=True)
+    # Lines of uneven length, one empty line, a final line without newline, and an empty file.
+    lines = [("x" * (i % 37)) + f"|{i + 1}" for i in range(3000)]
+    lines[1500] = ""
+    with open(os.path.join(folder, "_raw_electricity_big.jsonl"), "w") as fh:
+        fh.write("\n".join(lines))
+    open(os.path.join(folder, "_raw_electricity_empty.jsonl"), "w").close()
+    with open(os.path.join(folder, "_raw_electricity_small.jsonl"), "w") as fh:
+        fh.write("a\r\nb\n")
+    for split_bytes in (1000, 4096, 1 << 26):
+        out = landing.landed_lines(spark, folder, split_bytes=split_bytes).collect()
+        big = sorted((r.line_no, r.line) for r in out if r.file_name == "_raw_electricity_big.jsonl")
+        assert big == [(i + 1, line) for i, line in enumerate(lines)], split_bytes
+        small = sorted((r.line_no, r.line) for r in out if r.file_name == "_raw_electricity_small.jsonl")
+        assert small == [(1, "a"), (2, "b")]
+        assert not [r for r in out if r.file_name == "_raw_electricity_empty.jsonl"]

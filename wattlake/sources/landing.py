@@ -4,8 +4,9 @@ The sync service names its files with a leading underscore
 (`_raw_<feed>_<date>_<n>.jsonl`), and Spark's file readers treat such names
 as hidden and return no rows for them.  `landed_lines` therefore reads them
 through a small Python data source that lists the folder on the driver (names
-and sizes only) and reads each file in its own task.  Everything after that,
-unwrapping the envelope and typing the payload, is Spark expressions.
+and sizes only) and reads byte ranges of the files in separate tasks.
+Everything after that, unwrapping the envelope and typing the payload, is
+Spark expressions.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from wattlake.contracts import FEEDS
+from wattlake.lake import materialize
 
-LINE_SCHEMA = "file_name string, file_path string, file_modified_at timestamp, line_no int, line string"
 FEED_FILE_PATTERN = re.compile(r"^_?(?:airbyte_)?raw_(?P<feed>[a-z]+)")
 
 
@@ -48,48 +49,144 @@ def list_landed_files(path: str) -> list[tuple[str, str, datetime, int]]:
     return sorted(out, key=lambda f: (f[2] or datetime.min.replace(tzinfo=timezone.utc), f[0]))
 
 
-class _FilePartition(InputPartition):
-    def __init__(self, name: str, path: str, modified: datetime | None):
-        super().__init__(path)
+# Bytes per read task; a larger file is read by several tasks.
+DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
+_CHUNK = 1 << 20
+
+SPLIT_SCHEMA = "file_name string, file_path string, file_modified_at timestamp, split int, split_line int, line string"
+
+
+class _FileSplit(InputPartition):
+    def __init__(self, name: str, path: str, modified: datetime | None, start: int, end: int, index: int):
+        super().__init__((path, index))
         self.name = name
         self.path = path
         self.modified = modified
+        self.start = start
+        self.end = end
+        self.index = index
+
+
+def _first_line_start(f, start: int) -> int | None:
+    """Offset of the first line that starts at or after `start` (None when there is none)."""
+    if start == 0:
+        return 0
+    f.seek(start - 1)
+    if f.read(1) == b"\n":
+        return start
+    pos = start
+    while True:
+        data = f.read(_CHUNK)
+        if not data:
+            return None
+        i = data.find(b"\n")
+        if i >= 0:
+            return pos + i + 1
+        pos += len(data)
+
+
+def _lines_in_split(f, start: int, end: int):
+    """Lines whose first byte lies in [start, end), read in chunks; a line may run past `end`."""
+    begin = _first_line_start(f, start)
+    if begin is None or begin >= end:
+        return
+    f.seek(begin)
+    pos = begin
+    buf = b""
+    while True:
+        data = f.read(_CHUNK)
+        buf = buf + data if buf else data
+        offset = 0
+        while True:
+            i = buf.find(b"\n", offset)
+            if i < 0:
+                break
+            if pos >= end:
+                return
+            yield buf[offset:i].rstrip(b"\r")
+            pos += i + 1 - offset
+            offset = i + 1
+        buf = buf[offset:]
+        if not data:
+            if buf and pos < end:
+                yield buf.rstrip(b"\r")
+            return
+        if pos >= end:
+            return
 
 
 class _LandedLinesReader(DataSourceReader):
-    def __init__(self, root: str):
+    def __init__(self, root: str, split_bytes: int):
         self.root = root
+        self.split_bytes = split_bytes
 
     def partitions(self):
-        return [_FilePartition(name, path, modified) for name, path, modified, _ in list_landed_files(self.root)]
-
-    def read(self, partition: _FilePartition):
+        splits = []
+        for name, path, modified, size in list_landed_files(self.root):
+            pieces = max(1, -(-size // self.split_bytes))
+            for i in range(pieces):
+                start = i * self.split_bytes
+                splits.append(_FileSplit(name, path, modified, start, min(size, start + self.split_bytes), i))
+        return splits
+
+    def read(self, split: _FileSplit):
         filesystem, _ = _filesystem(self.root)
-        with filesystem.open_input_stream(partition.path) as stream:
-            text = stream.read().decode("utf-8")
-        modified = partition.modified.replace(tzinfo=None) if partition.modified else None
-        for number, line in enumerate(text.splitlines(), start=1):
-            yield (partition.name, partition.path, modified, number, line)
+        modified = split.modified.replace(tzinfo=None) if split.modified else None
+        with filesystem.open_input_file(split.path) as f:
+            for number, raw in enumerate(_lines_in_split(f, split.start, split.end)):
+                yield (split.name, split.path, modified, split.index, number, raw.decode("utf-8"))
 
 
 class LandedLinesSource(DataSource):
-    """Data source `landed_lines`: every text line of every file under `path`, one task per file."""
+    """Data source `landed_lines`: text lines of every file under `path`, hidden names included.
+
+    Each file is cut into byte ranges of `splitBytes`; a line belongs to the
+    range holding its first byte, so every line is read exactly once and a
+    large file is read by several tasks.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "landed_lines"
 
     def schema(self) -> str:
-        return LINE_SCHEMA
+        return SPLIT_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return _LandedLinesReader(self.options["path"])
+        return _LandedLinesReader(self.options["path"], int(self.options.get("splitBytes", DEFAULT_SPLIT_BYTES)))
 
 
-def landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of the files landed under `path`, with file name, path, modification time and line number."""
+# Largest number of byte ranges whose line offsets are shipped to every task.
+OFFSETS_BROADCAST_MAX = 200_000
+
+
+def landed_lines(spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
+    """All lines of the files landed under `path`, with file name, path, modification time and line number.
+
+    When every file fits in one byte range, a line's number is its position in
+    that range.  Otherwise the lines are read once into the shared checkpoint
+    folder and numbered from per-range line counts.  The offsets table has one
+    row per range (a number known from the listing), so it is broadcast only
+    below a fixed bound; no file is gathered in one task to number its lines.
+    """
     spark.dataSource.register(LandedLinesSource)
-    return spark.read.format("landed_lines").option("path", path).load()
+    raw = spark.read.format("landed_lines").option("path", path).option("splitBytes", str(split_bytes)).load()
+    pieces = [max(1, -(-size // split_bytes)) for _, _, _, size in list_landed_files(path)]
+    columns = ["file_name", "file_path", "file_modified_at"]
+    if all(p == 1 for p in pieces):
+        return raw.select(*columns, (F.col("split_line") + 1).cast("int").alias("line_no"), "line")
+    stored = materialize(raw, "landed-lines")
+    counts = stored.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("file_path").alias("_path"),
+        F.col("split").alias("_split"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    if sum(pieces) <= OFFSETS_BROADCAST_MAX:
+        offsets = F.broadcast(offsets)
+    numbered = stored.join(offsets, (F.col("file_path") == F.col("_path")) & (F.col("split") == F.col("_split")))
+    return numbered.select(*columns, (F.col("_offset") + F.col("split_line") + 1).cast("int").alias("line_no"), "line")
 
 
 def landing_manifest(spark: SparkSession, path: str) -> DataFrame:
