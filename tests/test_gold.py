@@ -25,3 +25,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, job, sql):
     compare_with_sql(job(spark, sf_dir), sql, sf_dir, rel=1e-9, abs_tol=1e-4)
+
+
+def test_a_replaced_table_leaves_earlier_frames_readable(spark, small_dir):
+    before = gold.electricity_complete(spark, small_dir)
+    rows = before.count()
+    gold.electricity_complete(spark, small_dir)
+    assert before.count() == rows

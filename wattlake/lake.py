@@ -8,6 +8,7 @@ checkpoint folder.  Nothing here uses a machine-local temporary folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over all task slots before CPU-heavy work (such as JSON parsing).
-
-    A few-megabyte Parquet file arrives as one or two partitions; below
-    `min_partitions` (default: the cluster's default parallelism) the rows
-    are repartitioned round-robin.  Inputs that already have enough
-    partitions, as any large input does, are returned unchanged, so no
-    shuffle is added at scale.
-    """
-    session = df.sparkSession
-    try:
-        target = min_partitions or session.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input as it is.
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -86,7 +66,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 class Lake:
-    """Layered table storage: `<root>/<layer>/<table>` as Parquet folders."""
+    """Layered table storage: each table is a folder `<root>/<layer>/<table>` of complete versions.
+
+    A new version is written beside the earlier ones and counts from the moment its write is
+    committed, so a table changes in one step and frames read earlier stay readable.  Old versions
+    are left in place; remove them by age with the storage's own retention rules.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -99,22 +84,39 @@ class Lake:
     def path(self, layer: str, table: str) -> str:
         return _join(self.root, layer, table)
 
+    def new_version(self, layer: str, table: str) -> str:
+        """A folder for the next version; later ones sort after earlier ones."""
+        return _join(self.path(layer, table), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def version(self, layer: str, table: str) -> str | None:
+        """The folder of the latest committed version, if there is one."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(self.path(layer, table), "v*", "_SUCCESS"))
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [str(status.getPath().getParent().toString()) for status in fs.globStatus(pattern) or []]
+        return max(found, default=None)
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        version = self.version(layer, table)
+        if version is None:
+            raise FileNotFoundError(f"no table {layer}.{table} under {self.root}")
+        return self.spark.read.parquet(version)
 
     def exists(self, layer: str, table: str) -> bool:
-        return path_exists(self.spark, self.path(layer, table))
+        return self.version(layer, table) is not None
 
     def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Empty the table and reload it with `df`; returns the stored rows."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
-        return self.read(layer, table)
+        """Make `df` the table's contents; returns the stored rows."""
+        path = self.new_version(layer, table)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
+        """Add rows to the latest version, or start the table with them."""
+        df.write.mode("append").parquet(self.version(layer, table) or self.new_version(layer, table))
 
     def publish_if_absent(self, df: DataFrame, layer: str, table: str) -> bool:
-        """Write only when the target does not exist yet; True when written."""
-        existed = self.exists(layer, table)
-        df.write.mode("ignore").parquet(self.path(layer, table))
-        return not existed
+        """Write only when the table does not exist yet; True when written."""
+        if self.exists(layer, table):
+            return False
+        self.replace(df, layer, table)
+        return True

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.lake import Lake
+from wattlake.lake import Lake, materialize
 from wattlake.operators import star, summaries
 from wattlake.operators.quality import check_primary_key
 
@@ -35,7 +35,8 @@ class GoldBuild:
 
     Results are memoized per instance: each table is computed and written at
     most once.  Marts are computed from the stored wide table when it has been
-    written in this build, so a full build joins only once.
+    written in this build, so a full build joins only once.  Without a lake,
+    results are kept in scratch storage and no gold table changes.
     """
 
     def __init__(
@@ -44,7 +45,7 @@ class GoldBuild:
         area_list: DataFrame,
         commodity_list: DataFrame,
         flow_list: DataFrame,
-        lake: Lake,
+        lake: Lake | None,
         typed_countries: DataFrame | None = None,
         check_sizes: bool = False,
     ):
@@ -77,7 +78,7 @@ class GoldBuild:
 
     def _store(self, table: str, frame: DataFrame) -> DataFrame:
         if table not in self._stored:
-            self._stored[table] = self.lake.replace(frame, GOLD, table)
+            self._stored[table] = self.lake.replace(frame, GOLD, table) if self.lake else materialize(frame, table)
         return self._stored[table]
 
     def _stored_or(self, table: str, build) -> DataFrame:
@@ -104,7 +105,8 @@ class GoldBuild:
     def countries(self) -> DataFrame:
         stored = self._store("countrycodes", self.country_frame())
         # Codes on more than one row multiply fact rows in the join: report them.
-        self.lake.replace(check_primary_key(stored, ["m49code"]), REPORTS, "gold_countrycodes_key_violations")
+        if self.lake:
+            self.lake.replace(check_primary_key(stored, ["m49code"]), REPORTS, "gold_countrycodes_key_violations")
         return stored
 
     def wide_frame(self) -> DataFrame:
@@ -157,6 +159,7 @@ def mart_totals(build: GoldBuild) -> DataFrame:
     The four totals must agree within float rounding: every wide row falls in
     exactly one group of each mart.
     """
+    build.wide()  # stored first, so that the marts read it instead of joining again
     year = build.per_year().agg(
         F.lit("year").alias("mart"), F.sum("total_energy_per_year").alias("grand_total"), F.count(F.lit(1)).alias("groups")
     )

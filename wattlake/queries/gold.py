@@ -16,14 +16,14 @@ from wattlake.operators import star, summaries
 from wattlake.plans.gold import GoldBuild, mart_totals
 
 
-def gold_build(spark: SparkSession, data_dir: str) -> GoldBuild:
-    """A gold build over the silver observations and raw code lists in `data_dir`."""
+def gold_build(spark: SparkSession, data_dir: str, publish: bool = True) -> GoldBuild:
+    """A gold build over the silver observations and raw code lists in `data_dir`; reports don't publish its tables."""
     return GoldBuild(
         read_table(spark, data_dir, "obs_history"),
         read_table(spark, data_dir, "area_list"),
         read_table(spark, data_dir, "commodity_list"),
         read_table(spark, data_dir, "flow_list"),
-        Lake(spark),
+        Lake(spark) if publish else None,
     )
 
 
@@ -77,12 +77,12 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals of the three marts and of the wide table, which must agree."""
-    return mart_totals(gold_build(spark, data_dir))
+    return mart_totals(gold_build(spark, data_dir, publish=False))
 
 
 def energy_cube_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the wide table rolled up year > country > commodity."""
-    return summaries.energy_cube_rollup(gold_build(spark, data_dir).wide())
+    return summaries.energy_cube_rollup(gold_build(spark, data_dir, publish=False).wide())
 
 
 # Integer of a whole-number code text ('4', '004', '4.0'), else null.
