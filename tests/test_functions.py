@@ -7,6 +7,9 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from wattlake.functions import codes, payload
 from wattlake.functions.codes import decimal_double, four_digit_year, whole_number_int
 
 
@@ -52,3 +55,30 @@ def test_parsers_match_python(spark, texts):
             assert r.d is None or r.d != r.d, r.t
         else:
             assert r.d == expected, r.t
+
+
+def test_only_one_json_object_is_a_payload(spark):
+    # Lines made up for the test: what is expected of `value`, or None for a malformed line.
+    lines = {
+        '{"value": 1054.250}': "1054.250",
+        '{"extra":{"value":5},"value":"12"}': "12",
+        '{"freq":"a \\" b, {","value":7.50}': "7.50",
+        '{"freq":"A"}{"x":1}': None,
+        '{"freq":"A"} junk}': None,
+        "{'freq':'A'}": None,
+        '{"value": NaN}': None,
+        '{"freq":"A"}] {}': None,
+        '{"freq":"A"},{"freq":"B"}': None,
+        '{"freq":"A"': None,
+        "5": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(k,) for k in lines], "data string").withColumn("p", payload.parse_payload("data"))
+    found = rows.select("data", payload.is_json_object("data", F.col("p")), payload.payload_text("data", F.col("p"), "value")).collect()
+    assert {r[0]: r[2] for r in found} == lines
+    assert {r[0] for r in found if r[1]} == {k for k, v in lines.items() if v}
+
+
+def test_a_final_line_break_is_not_part_of_a_number(spark):
+    row = spark.createDataFrame([("2000\n",)], "t string").select(codes.four_digit_year("t"), codes.whole_number_int("t", trim=False), codes.decimal_double("t"))
+    assert tuple(row.first()) == (None, None, None)

@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# `\z` is the end of the text; `$` would also match before a final line break.
 # A whole number written as text: optional sign, digits, optionally a point
 # followed only by zeros ("4", "004", "4.0").
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?\z"
 # A four-digit year.
-FOUR_DIGITS = r"^[0-9]{4}$"
+FOUR_DIGITS = r"^[0-9]{4}\z"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Digits only, as in numeric transaction codes.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

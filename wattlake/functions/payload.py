@@ -1,7 +1,7 @@
 """Parsing and typing of electricity feed payloads (one JSON object per line).
 
-`from_json` with a corrupt-record column decides whether a line is one JSON
-object; every declared key is first read as text.  Spark's JSON reader
+`from_json` decides whether a line is one JSON object; every declared key is
+first read as text.  Spark's JSON reader
 rewrites number literals (1054.250 becomes 1054.25), so where the literal
 as written matters the number is taken from the raw text instead.
 """
@@ -15,35 +15,47 @@ from pyspark.sql import types as T
 from wattlake.contracts import OBSERVATION_COLUMNS, OBSERVATION_TEXT_COLUMNS, TEXT_LIMIT
 from wattlake.functions.codes import decimal_double, four_digit_year, whole_number_int
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS] + [T.StructField(_CORRUPT, T.StringType())]
+# Follows the payload in the array it is parsed in; nothing else may stand between the two.
+_MARKER = "_end_of_line"
+_PARSE_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS] + [T.StructField(_MARKER, T.StringType())])
 )
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Fields whose typing can fail, in the order their failure is reported.
 CHECKED_FIELDS = ["ref_area", "time_period", "value", "unit_mult", "conversion_factor"]
 
 
 def parse_payload(data: Column | str) -> Column:
-    """Struct of the ten declared keys as text, plus the corrupt-record marker."""
+    """Struct of the ten declared keys as text; null unless the line is exactly one JSON object.
+
+    A JSON parser stops after the first value and ignores the rest of a line.  So the line is parsed
+    as the first of two array elements, the second being a marker: text before, between or
+    after them breaks the array or moves the marker.
+    """
     col = F.col(data) if isinstance(data, str) else data
-    return F.from_json(col, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_MARKER}":"1"}}]')), _PARSE_SCHEMA, _STRICT)
+    text = F.trim(col)
+    whole = lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))[_MARKER] == "1") & text.startswith("{") & text.endswith("}")
+    return F.get(F.transform(F.array(pair), lambda x: F.when(whole(x), F.get(x, F.lit(0)))), F.lit(0))
 
 
 def is_json_object(data: Column | str, parsed: Column) -> Column:
-    """True when the line is exactly one JSON object (no trailing text)."""
-    col = F.col(data) if isinstance(data, str) else data
-    text = F.trim(col)
-    return F.coalesce(
-        parsed.isNotNull() & parsed[_CORRUPT].isNull() & text.startswith("{") & text.endswith("}"),
-        F.lit(False),
-    )
+    """True when the line is exactly one JSON object (no other text)."""
+    return parsed.isNotNull()
+
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_MEMBERS = rf"(?:{_STRING}\s*:\s*(?:{_STRING}|\{{[^{{}}]*+\}}|\[[^\[\]]*+\]|[^\s\",{{}}\[\]]++)\s*,\s*)*"
 
 
 def number_literal(data: Column | str, key: str) -> Column:
-    """The number literal of top-level `key` exactly as written, or '' when not a number."""
+    """The number literal of top-level `key` exactly as written, or '' when not a number.
+
+    Also '' if a value with deeper nesting precedes the key; its parsed text is used then.
+    """
     col = F.col(data) if isinstance(data, str) else data
-    return F.regexp_extract(col, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+    return F.regexp_extract(col, rf'(?s)^\s*\{{\s*{_MEMBERS}"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
 
 
 def payload_text(data: Column | str, parsed: Column, key: str) -> Column:

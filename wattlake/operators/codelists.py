@@ -88,7 +88,7 @@ def infer_text_types(df: DataFrame, table_name: str, columns: list[str]) -> Data
     aggs = []
     for c in columns:
         v = F.col(c)
-        as_long = F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("decimal(38,0)"))
+        as_long = F.when(v.rlike(r"^-?[0-9]+\z"), v.try_cast("decimal(38,0)"))
         is_int = as_long.isNotNull() & as_long.between(-(2**31), 2**31 - 1)
         is_double = v.rlike(DECIMAL_NUMBER)
         aggs += [

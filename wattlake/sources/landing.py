@@ -134,7 +134,7 @@ class _LandedLinesReader(DataSourceReader):
         modified = split.modified.replace(tzinfo=None) if split.modified else None
         with filesystem.open_input_file(split.path) as f:
             for number, raw in enumerate(_lines_in_split(f, split.start, split.end)):
-                yield (split.name, split.path, modified, split.index, number, raw.decode("utf-8"))
+                yield (split.name, split.path, modified, split.index, number, raw.decode("utf-8", "replace"))
 
 
 class LandedLinesSource(DataSource):
@@ -217,11 +217,12 @@ def unwrap_envelopes(lines: DataFrame, id_field: str = "_airbyte_ab_id", time_fi
     unchanged) when it is the envelope's last field, which is how the sync
     service writes it; otherwise Spark's rendering of the object.  A line
     that is not a JSON object keeps its whole text as `data` for the
-    malformed-line checks downstream.
+    malformed-line checks downstream; an envelope without a payload has an empty one.
     """
     envelope = F.from_json("line", f"`{id_field}` string, `{time_field}` string, `{data_field}` string")
     raw_payload = F.regexp_extract("line", '"' + data_field + r'"\s*:\s*(\{.*\})\s*\}\s*$', 1)
-    data = F.coalesce(F.nullif(raw_payload, F.lit("")), envelope[data_field], F.col("line"))
+    enveloped = F.coalesce(envelope[id_field], envelope[time_field]).isNotNull()
+    data = F.coalesce(F.nullif(raw_payload, F.lit("")), envelope[data_field], F.when(enveloped, "").otherwise(F.col("line")))
     return lines.select(
         envelope[id_field].alias("ab_id"),
         _emitted_at(envelope[time_field]).alias("emitted_at"),
