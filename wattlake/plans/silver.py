@@ -20,7 +20,7 @@ from wattlake.contracts import (
 from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
-from wattlake.operators.quality import check_max_length, check_primary_key, null_safe_anti_join
+from wattlake.operators.quality import check_max_length, check_primary_key
 from wattlake.sources import landing
 
 SILVER = "silver"
@@ -89,10 +89,14 @@ def append_observations(
 ) -> DataFrame:
     """Type the kept files' payloads and append observations not yet stored.
 
-    Returns the observations new relative to `history`, numbered after its
-    largest id.  Rows already present in the target table are not written
-    again, so a rerun appends nothing.  Rejected payloads go to quarantine.
+    Stored are those in `history` and in the target table.  New ones are
+    numbered after the largest id of both, so ids stay unique over appends and
+    a rerun adds nothing.  Returns the appended rows; rejected payloads go to
+    quarantine.
     """
+    if lake.exists(SILVER, table):
+        columns = ["id", *OBSERVATION_COLUMNS]
+        history = history.select(*columns).unionByName(lake.read(SILVER, table).select(*columns))
     stored = materialize(feed_ops.raw_text_for_rejects(feed_ops.type_feed(feed)), "typed-feed")
     typed = feed_ops.keep_usable(stored, manifest)
     lake.replace(
@@ -101,15 +105,13 @@ def append_observations(
         "electricity_rejects",
     )
     new = revisions.number_after(revisions.new_observations(typed.filter("accepted"), history), history)
+    new = materialize(new, "new-observations")  # the target changes below
     limits = {c: TEXT_LIMIT for c in OBSERVATION_TEXT_COLUMNS}
     violations = check_primary_key(new.select("id"), ["id"]).select(F.lit("id").alias("check")).unionByName(
         check_max_length(new, limits, "electricity").select(F.lit("length").alias("check"))
     )
     _require_empty(violations, "observation ids are not unique or text exceeds its limit")
-    to_write = new
-    if lake.exists(SILVER, table):
-        to_write = null_safe_anti_join(new, lake.read(SILVER, table), OBSERVATION_COLUMNS)
-    lake.append(to_write, SILVER, table)
+    lake.append(new, SILVER, table)
     return new
 
 
