@@ -22,9 +22,10 @@ def _shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobinPartitioning|SinglePartition)", plan))
 
 
-def test_series_windows_reuse_one_shuffle_and_prune_the_scan(spark, sf_dir):
+def test_series_are_reduced_before_the_shuffle_and_the_scan_is_pruned(spark, sf_dir):
     df = series.yearly_growth(series.current_observations(read_table(spark, sf_dir, "obs_history")))
-    assert _shuffles(_plan(df)) == 1
+    plan = _plan(df)
+    assert "partial_max" in plan[plan.rindex("Exchange hashpartitioning") :]
     read = re.findall(r"ReadSchema: struct<([^>]*)>", _formatted(spark, df))
     assert read and all("loaded_at" not in r and "obs_status" not in r for r in read)
     assert "isnotnull(value" in _formatted(spark, df).lower().replace("`", "")

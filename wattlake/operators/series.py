@@ -22,8 +22,8 @@ def current_observations(history: DataFrame, carry: tuple[str, ...] = ()) -> Dat
 
     Returns the series key, time_period, id, value and the `carry` columns of
     the winning row; carrying only what a caller needs keeps the scan pruned.
-    Rows are hash-partitioned by series before the aggregation, so the
-    per-series windows that follow need no second shuffle.
+    Each task first reduces its rows to one per series and year, so a series
+    stored many times never gathers in one task.
     """
     kept = history
     for c in [*SERIES_KEY, "time_period", "value"]:
@@ -32,8 +32,7 @@ def current_observations(history: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     # aggregation runs hash-based; text carried along falls back to sorting.
     picks = [F.max_by(c, "id").alias(c) for c in ["value", *carry]]
     return (
-        kept.repartition(*SERIES_KEY)
-        .groupBy(*SERIES_KEY, "time_period")
+        kept.groupBy(*SERIES_KEY, "time_period")
         .agg(F.max("id").alias("id"), *picks)
         .select(*SERIES_KEY, "time_period", "id", "value", *carry)
     )
