@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling with stated error bounds.
 
-HyperLogLog++ (`approx_count_distinct`) and the Greenwald-Khanna quantile
+HyperLogLog (`hll_sketch_agg`) and the Greenwald-Khanna quantile
 summary (`percentile_approx`) are mergeable sketches: each task keeps a
 fixed-size summary per group and only summaries cross the shuffle, so a hot
 group costs no more than any other.
@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 from wattlake.functions.codes import whole_number_int
 from wattlake.operators.feed import one_per_record, payload_texts
 
-# Relative standard deviation of the distinct-count sketch; with 1% the
-# estimate lies within 5% of the exact count with overwhelming probability.
-DISTINCT_RSD = 0.01
+# 2**14 registers: a relative standard deviation under 1%, and close to exact for small counts.
+DISTINCT_BITS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_series(history: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_series(history: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Per area: estimated number of distinct (commodity, transaction) series and exact row count."""
     return (
         history.filter(F.col("ref_area").isNotNull())
         .groupBy("ref_area")
         .agg(
-            F.approx_count_distinct(F.struct("commodity", "transaction"), rsd).cast("double").alias("est_series"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.to_json(F.struct("commodity", "transaction")), bits)).cast("double").alias("est_series"),
             F.count(F.lit(1)).alias("exact_rows"),
         )
     )
