@@ -79,12 +79,13 @@ def _matrix(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], capacity: in
     row, offset = best_fit(length, capacity)
     order = np.lexsort((offset, row))
     doc, start, length, row, offset = doc[order], start[order], length[order], row[order], offset[order]
-    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     n = int(row.max()) + 1
     matrix, positions = np.full(n * capacity, pad_id, dtype="<u4"), np.zeros(n * capacity, dtype="<u4")
-    to = np.repeat(row * capacity + offset, length) + within
-    matrix[to] = ids[np.repeat((np.cumsum(sizes) - sizes)[doc] + start, length) + within]
-    positions[to] = within
+    steps = np.arange(capacity, dtype="<u4")
+    source = (np.cumsum(sizes) - sizes)[doc] + start
+    for to, at, size in zip((row * capacity + offset).tolist(), source.tolist(), length.tolist(), strict=True):
+        matrix[to : to + size] = ids[at : at + size]
+        positions[to : to + size] = steps[:size]
     count = np.bincount(row, minlength=n)
     ends = np.append(0, np.cumsum(count)).astype(np.int32)
     lists = lambda x, offsets=ends: pa.ListArray.from_arrays(pa.array(offsets), pa.array(x))
