@@ -1,9 +1,9 @@
 """Near copies among documents: an inverted join over the coordinates of MinHash signatures.
 
-Every document's set of 5-word shingles gets a signature of 32 minima.  Two sets of
+Every document's set of 5-word shingles gets a signature of 64 minima.  Two sets of
 similarity 0.75 agree in a coordinate with probability 0.75, so pairs that agree in fewer than
-10 of 32 coordinates are passed over (at most one true pair in ten million).  A document is posted
-under each coordinate-value pair.  A pair with 10 agreements must meet among the rarest
+30 of 64 coordinates are passed over (at most one true pair in a million).  A document is posted
+under each coordinate-value pair.  A pair with 30 agreements must meet among the rarest
 postings of both (prefix), so frequent values are never expanded (skip).  What remains is
 confirmed on the full shingle sets.
 """
@@ -22,8 +22,9 @@ from wattlake.llm.components import connected_components
 from wattlake.llm.words import blocks, mix, shingles, words
 
 SIMILARITY_PERCENT = 75
-COORDINATES = 32
-LEAST_MATCHES = 10
+COORDINATES = 64
+LEAST_MATCHES = 30
+SETTLING_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(75)
 _FLIP = _RANDOM.integers(1, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -101,8 +102,11 @@ def _side(frame: DataFrame, name: str) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`doc_id` and its whole set of shingles (`items`) for the wanted documents."""
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    """`doc_id` and its whole set of shingles (`items`) for the wanted documents.
+
+    Their number grows with the input, so they are merged with the texts rather than broadcast.
+    """
+    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     return materialize(texts.mapInArrow(_sets, "doc_id long, items array<long>"), "shingle-sets")
 
 
@@ -129,38 +133,38 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def pairs_apart(posted: DataFrame, groups: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs that share a posting, lie in different groups and may still be similar; and the sets of their documents.
+def pairs_apart(posted: DataFrame, groups: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share a posting, lie in different groups and may still be similar.
 
     A document can only be similar to one outside its group if enough of its shingles occur
-    there.  Counting those settles most members of a large group without forming a pair.
+    there.  Counting those settles most members of a large group without forming a pair, and more
+    once the settled ones no longer count.  A pair is formed under the smallest value that both are posted under, and no other.
     """
     placed = posted.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "value", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = materialize(placed.join(split.select("value"), "value", "left_semi"), "split-postings")
-    sets = shingle_sets(docs, placed)
     items = sets.join(placed.select("doc_id", "component").distinct(), "doc_id").select(
         "doc_id", "component", F.size("items").alias("n"), F.explode("items").alias("item")
     )
-    outside = items.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_docs = (
-        items.join(outside.select("item"), "item", "left_semi")
-        .groupBy("doc_id", "n")
-        .agg(F.count("*").alias("shared"))
-        .where(f"100 * shared >= {SIMILARITY_PERCENT} * n")
-    )
-    placed = materialize(placed.join(open_docs, "doc_id"), "open-postings")
-    pairs = (
+    for _ in range(SETTLING_ROUNDS):
+        outside = items.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        shared = items.join(outside.select("item"), "item", "left_semi").groupBy("doc_id", "n").agg(F.count("*").alias("shared"))
+        open_docs = materialize(shared.where(f"100 * shared >= {SIMILARITY_PERCENT} * n"), "open-documents")
+        items = items.join(open_docs.select("doc_id"), "doc_id", "left_semi")
+    values = placed.groupBy("doc_id").agg(F.collect_list("value").alias("values"))
+    placed = placed.join(open_docs.join(values, "doc_id").join(signed.select("doc_id", "signature"), "doc_id"), "doc_id")
+    placed = materialize(placed, "open-postings")
+    return (
         _side(placed.withColumnRenamed("value", "v"), "a")
         .join(_side(placed.withColumnRenamed("value", "v"), "b"), F.col("v_a") == F.col("v_b"))
         .where("component_a < component_b")
         .where(f"{100 + SIMILARITY_PERCENT} * least(shared_a, shared_b) >= {SIMILARITY_PERCENT} * (n_a + n_b)")
-        .select("a", "b")
-        .distinct()
+        .where("v_a = array_min(array_intersect(values_a, values_b))")
+        .where(f"size(array_intersect(signature_a, signature_b)) >= {LEAST_MATCHES}")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
-    return pairs, sets
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -186,13 +190,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     heads = posted.groupBy("value").agg(F.min("doc_id").alias("a"))
     near = posted.join(heads, "value").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    near = materialize(agreeing(near, single), "candidates")
-    ends = near.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    links = materialize(confirmed(near, shingle_sets(docs, ends)), "near-links")
+    sets = shingle_sets(docs, posted)
+    links = materialize(confirmed(agreeing(near, single), sets), "near-links")
     groups = materialize(connected_components(links), "near-groups")
 
-    apart, sets = pairs_apart(posted, groups, docs)
-    late = materialize(confirmed(agreeing(apart, single), sets), "near-links")
+    late = materialize(confirmed(pairs_apart(posted, groups, single, sets), sets), "near-links")
     groups = connected_components(links.union(late))
 
     return (
