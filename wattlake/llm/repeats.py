@@ -27,9 +27,11 @@ from wattlake.llm.words import Block, block_hashes, blocks
 
 LENGTH = 100
 SEED = 24
-FOLD = 1000
-"""A number with more different stretches than this has its windows matched by hash, in many tasks."""
-TRANSFORM_BYTES = 1 << 20
+FOLD = 20_000
+"""A number with more different stretches than one task should transform has its windows matched by hash, in many tasks."""
+TRANSFORM_BYTES = 1 << 18
+MARGIN = 16
+"""Sorting settles prefixes up to about this many bytes short of the full length; the transform does the rest."""
 
 
 def _stretches(block: Block) -> tuple[np.ndarray, ...]:
@@ -100,37 +102,47 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_windows(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Positions of a cyclic text in the order of its rotations, and for each the number of its interval.
 
-    Two positions share an interval if and only if the `length` bytes from there are equal.
+    Two positions share an interval if and only if the `length` (at least 8) bytes from there are equal.
     """
     n, depth = len(data), 8
     keys = np.zeros(n, dtype=np.uint64)
     for k in range(depth):
         keys = keys << np.uint64(8) | np.roll(data, -k)
     order, ranks = _ranks(keys)
-    start, known = min(depth, length), ranks
+    compared = [(depth, ranks)]
+    bits = np.uint64(n.bit_length())
+    # Sorting by ranks from here, one and two depths on trebles the depth; longer texts double it.
+    steps = 3 if 3 * n.bit_length() <= 64 else 2
     while depth < length:
-        order, ranks = _ranks(ranks << np.uint64(32) | np.roll(ranks, -depth))
-        depth *= 2
-        if depth <= length:
-            start, known = depth, ranks
+        keys = ranks
+        for k in range(1, steps):
+            keys = keys << bits | np.roll(ranks, -k * depth)
+        order, ranks = _ranks(keys)
+        depth *= steps
+        compared.append((depth, ranks))
     transform = data[order - 1]
-    follows = np.argsort(transform, kind="stable")
-    # Intervals of the longest prefix that sorting has compared; each step then adds one byte in front.
-    known = known[order]
-    common = np.where(np.append(True, known[1:] != known[:-1]), 0, length)
-    left = np.flatnonzero(common)
+    follows = np.argsort(transform, kind="stable").astype(np.int32)
+    # The ranks already tell the intervals of a shorter prefix; each step then adds one byte in front.
+    new, start = np.zeros(n, dtype=bool), 0
+    new[0] = True
+    for depth, ranks in reversed(compared):
+        while start + depth <= length - MARGIN or not start and depth <= length:
+            part = np.roll(ranks, -start)[order]
+            new[1:] |= part[1:] != part[:-1]
+            start += depth
+    left = np.flatnonzero(~new)
     for _ in range(start, length):
-        interval = np.cumsum(common == 0, dtype=np.int32)
+        interval = np.cumsum(new, dtype=np.int32)
         ends = interval[follows[left - 1]] != interval[follows[left]]
-        common[left[ends]] = 0
+        new[left[ends]] = True
         left = left[~ends]
-    return order, np.cumsum(common == 0)
+    return order, np.cumsum(new)
 
 
 def _later(rows: pa.Table) -> pa.RecordBatch:
     """Windows of the given stretches that start earlier in another, or earlier in the same one."""
-    sizes = np.array([len(x) for x in rows["bytes"].to_pylist()])
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), dtype=np.uint8)
+    sizes = rows["windows"].to_numpy() + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
     docs, starts, windows = (rows[c].to_numpy() for c in ("doc_id", "start", "windows"))
     at, interval = repeated_windows(data)
@@ -206,7 +218,7 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").where("octet_length(text) >= 100").select("doc_id", "text")
     twice = texts.mapInArrow(_numbers, "number long").groupBy("number").agg(F.count("*").alias("n")).where("n > 1")
     filed = texts.mapInArrow(_filed, "number long, content long, doc_id long, start long, windows int")
-    filed = materialize(filed.join(twice.select("number"), "number", "left_semi"), "stretches")
+    filed = materialize(filed.join(twice.select("number").hint("shuffle_hash"), "number", "left_semi"), "stretches")
 
     content = ["number", "content", "windows"]
     first = filed.groupBy(*content).agg(F.min(F.struct("doc_id", "start")).alias("first"))
