@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from wattlake.plans.gold import GOLD_TABLES, refresh_from_landing
 from wattlake.lake import Lake
 from wattlake.plans import silver
 from wattlake.sinks import tables
@@ -89,6 +90,14 @@ def test_build_silver_from_landing_and_rerun(spark, landing_dir, scratch_dir):
     assert second["electricity"].count() == 2
 
 
+def test_gold_from_landing(spark, landing_dir, scratch_dir):
+    lake = Lake(spark, os.path.join(scratch_dir, "lake-refresh-gold"))
+    rows = {r.table_name: r.row_count for r in refresh_from_landing(spark, landing_dir, lake).collect()}
+    assert set(rows) == set(GOLD_TABLES)
+    assert rows["countrycodes"] == 1
+    assert rows["electricity_complete"] == lake.read("gold", "electricity_complete").count()
+
+
 def test_csv_strings_keep_codes_and_lineage(spark, scratch_dir):
     path = os.path.join(scratch_dir, "csv", "transaction.csv")
     os.makedirs(os.path.dirname(path), exist_ok=True)

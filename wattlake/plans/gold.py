@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattlake.lake import Lake, materialize
 from wattlake.operators import star, summaries
 from wattlake.operators.quality import check_primary_key
+from wattlake.plans.silver import build_silver
 
 GOLD = "gold"
 REPORTS = "reports"
@@ -186,3 +187,8 @@ def build_gold_from_jdbc(spark, url: str, properties: dict[str, str], lake: Lake
     from wattlake.sources import jdbc
 
     return GoldBuild.from_silver(jdbc.read_silver(spark, url, properties, num_partitions), lake).run()
+
+
+def refresh_from_landing(spark, landing_dir: str, lake: Lake) -> DataFrame:
+    """Take a landing folder through silver to all seven gold tables; one row per table with its row count."""
+    return GoldBuild.from_silver(build_silver(spark, landing_dir, lake), lake).run()

@@ -158,6 +158,8 @@ def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity"
     return {
         "feed_status": status,
         "code_lists": code_lists,
+        "commodity": lake.read(SILVER, "commodity"),
+        "transaction": lake.read(SILVER, "transaction"),
         "countrycodes": countries,
         "appended": appended,
         "electricity": lake.read(SILVER, table),

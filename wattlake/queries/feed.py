@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS
-from wattlake.lake import Lake, read_table
+from wattlake.lake import Lake, read_table, scratch_path
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
 from wattlake.plans import bronze, silver
@@ -84,12 +84,15 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payloads of usable files appended to silver when not yet stored, with new ids."""
+    """Typed payloads of usable files appended to silver when not yet stored, with new ids.
+
+    Each run appends to a table of its own, so running it again gives the same rows.
+    """
     return silver.append_observations(
         _feed(spark, data_dir),
         read_table(spark, data_dir, "feed_manifest"),
         read_table(spark, data_dir, "obs_history"),
-        Lake(spark),
+        Lake(spark, scratch_path(spark, "silver-append")),
     )
 
 
