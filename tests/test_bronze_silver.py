@@ -1,4 +1,4 @@
-"""Bronze landing and silver appends on made-up feed lines where some files are clean."""
+"""Bronze landing and silver appends on made-up feed lines with malformed ones among them."""
 
 from __future__ import annotations
 
@@ -52,15 +52,16 @@ def test_typing_reasons(spark):
     assert got["s2"][0] == "malformed"
 
 
-def test_bronze_keeps_literals_and_skips_bad_files(spark, scratch_dir):
+def test_bronze_keeps_literals_and_sets_bad_lines_aside(spark, scratch_dir):
     feed, manifest = frames(spark)
     lake = Lake(spark, os.path.join(scratch_dir, "lake-bronze"))
-    rows = bronze.land_electricity(feed, manifest, lake).orderBy("line_no").collect()
-    assert [r.line_no for r in rows] == [1, 2, 3, 4, 5, 6]
+    rows = bronze.land_electricity(feed, manifest, lake).orderBy("source_file", "line_no").collect()
+    assert [(r.source_file, r.line_no) for r in rows] == [*[(CLEAN, n) for n in range(1, 7)], (BROKEN, 1)]
     assert rows[0].value == "1054.250" and rows[0].ref_area == " 004" and rows[0].conversion_factor == "3.60"
     assert rows[1].value == "12" and rows[1].obs_status is None and rows[1].conversion_factor is None
-    skipped = {r.file_name: r.status for r in lake.read("bronze", "electricity_skipped_files").collect()}
-    assert skipped == {BROKEN: "malformed", EMPTY: "empty"}
+    assert [r.file_name for r in lake.read("bronze", "electricity_skipped_files").collect()] == [EMPTY]
+    malformed = lake.read("quarantine", "electricity_malformed_lines").collect()
+    assert [(r.feed_file, r.line_no, r.data) for r in malformed] == [(BROKEN, 2, LINES[-1][-1])]
 
 
 def test_land_if_absent_leaves_existing_table(spark, scratch_dir):
@@ -71,7 +72,7 @@ def test_land_if_absent_leaves_existing_table(spark, scratch_dir):
     bronze.land_electricity(feed, manifest, lake, if_absent=True)
     assert lake.read("bronze", "electricity").count() == 2
     bronze.land_electricity(feed, manifest, lake)
-    assert lake.read("bronze", "electricity").count() == 6
+    assert lake.read("bronze", "electricity").count() == 7
 
 
 def test_silver_append_is_idempotent(spark, scratch_dir):
@@ -83,8 +84,9 @@ def test_silver_append_is_idempotent(spark, scratch_dir):
         "time_period int, value double, unit_mult int, obs_status string, conversion_factor double",
     )
     new = silver.append_observations(feed, manifest, history, lake).collect()
-    assert [(r.id, r.transaction, r.value) for r in new] == [(8, "013", 1054.25)]
+    assert sorted(r.id for r in new) == [8, 9]
+    assert {(r.ref_area, r.transaction, r.value) for r in new} == {(4, "013", 1054.25), (12, "01", 3.0)}
     silver.append_observations(feed, manifest, history, lake)
-    assert lake.read("silver", "electricity_appended").count() == 1
+    assert lake.read("silver", "electricity_appended").count() == 2
     rejects = {r.ab_id: r.reason for r in lake.read("quarantine", "electricity_rejects").collect()}
-    assert rejects == {"r3": "ref_area", "r4": "time_period", "r5": "too_long"}
+    assert rejects == {"r3": "ref_area", "r4": "time_period", "r5": "too_long", "s2": "malformed"}

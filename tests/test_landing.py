@@ -39,7 +39,7 @@ def landing_dir():
     ]
     with open(os.path.join(root, "_raw_electricity_20240601_0000000.jsonl"), "w") as fh:
         fh.write("\n".join(good) + "\n")
-    # A file with a truncated line is skipped whole.
+    # The truncated line is set aside; the line before it is loaded.
     with open(os.path.join(root, "_raw_electricity_20240602_0000001.jsonl"), "w") as fh:
         fh.write(envelope("e3", 1717300000000, obs("008", "2002", 5)) + "\n" + '{"_airbyte_ab_id": "e4", "_airbyte_da\n')
     open(os.path.join(root, "_raw_electricity_20240603_0000002.jsonl"), "w").close()
@@ -79,15 +79,15 @@ def test_build_silver_from_landing_and_rerun(spark, landing_dir, scratch_dir):
     assert status["_raw_electricity_20240602_0000001.jsonl"] == "malformed"
     assert status["_raw_electricity_20240603_0000002.jsonl"] == "empty"
     stored = first["electricity"].collect()
-    assert sorted((r.ref_area, r.time_period, r.value) for r in stored) == [(4, 2000, 10.0), (4, 2001, 20.0)]
-    assert sorted(r.id for r in stored) == [1, 2]
+    assert sorted((r.ref_area, r.time_period, r.value) for r in stored) == [(4, 2000, 10.0), (4, 2001, 20.0), (8, 2002, 5.0)]
+    assert sorted(r.id for r in stored) == [1, 2, 3]
     labels = {(r.list_name, r.code): r.label for r in first["code_lists"].collect()}
     assert labels[("transaction", "013")] == "Output – refined"
     assert labels[("commodity", "7000H")] == "Hydro, run-of-river"
     assert [(r.m49code, r.isoalpha3code) for r in first["countrycodes"].collect()] == [(4, "ARD")]
     second = silver.build_silver(spark, landing_dir, lake)
     assert second["appended"].count() == 0
-    assert second["electricity"].count() == 2
+    assert second["electricity"].count() == 3
 
 
 def test_gold_from_landing(spark, landing_dir, scratch_dir):

@@ -161,7 +161,7 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids))
     got = sorted(tuple(r[c] for c in OBSERVATION_COLUMNS) for r in rows)
-    # File 3 holds a malformed line and is skipped whole; history already holds 004/2000/10.
+    # File 3's malformed line is set aside alone; history already holds 004/2000/10.
     assert got == sorted(
         [
             ("A", 4, "7000", "01", "GWHR", 2000, 10.0, 0, "A", 3.6),
@@ -169,6 +169,8 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
             ("A", 8, "7000", "01", "GWHR", 2000, 1.5, 0, "A", 3.6),
             ("A", 4, "7000", "01", "GWHR", 2002, 30.0, 0, "A", 3.6),
             ("A", 4, "7000", "01", "GWHR", 2003, 40.0, 0, "A", 3.6),
+            ("A", 12, "7000", "01", "GWHR", 2004, 5.0, 0, "A", 3.6),
+            ("A", 12, "7000", "01", "GWHR", 2005, None, 0, "E", 3.6),
         ]
     )
     assert min(r.id for r in rows if r.id != 1) > 1

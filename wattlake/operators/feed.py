@@ -1,10 +1,8 @@
 """Operators over landed feed lines: typing, file checks, bronze unwrapping and lineage.
 
 A landed line carries its envelope (`ab_id`, `emitted_at`, file name and
-modification time, line number) and the payload as JSON text.  Per-file
-checks aggregate one small row per file, so joining their decision back to the
-lines is a join against a table that grows with the number of files, not with
-the lines.
+modification time, line number) and the payload as JSON text.  A
+malformed line is set aside alone; the other lines of its file stay.
 """
 
 from __future__ import annotations
@@ -76,41 +74,15 @@ def bad_lines_per_file(feed: DataFrame) -> DataFrame:
     return file_checks(feed.select("feed_file", is_json_object("data", parse_payload("data")).alias("ok")))
 
 
-def usable_files(checks: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
-    """Files of `feed_name` staging may use: listed non-empty and without a bad line."""
-    listed = manifest.filter((F.col("feed") == feed_name) & (F.col("size_bytes") > 0)).select(
-        F.col("file_name").alias("feed_file")
-    )
-    clean = checks.filter(F.col("bad_lines") == 0).select("feed_file")
-    return listed.join(clean, "feed_file", "left_semi")
-
-
-def kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
-    """Files of `feed_name` staging may use: non-empty and every line one JSON object."""
-    return usable_files(bad_lines_per_file(feed), manifest, feed_name)
-
-
-def keep_usable(checked: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
-    """Lines (carrying `ok`) of the files staging may use, judged from the lines themselves.
-
-    Meant for a stored or cached frame: the per-file decision and the lines
-    both read it, so the payloads are parsed once.
-    """
-    return checked.join(usable_files(file_checks(checked), manifest, feed_name), "feed_file", "left_semi")
-
-
-def skipped_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity", checks: DataFrame | None = None) -> DataFrame:
-    """Files of `feed_name` skipped whole, with the reason ('empty' or 'malformed')."""
-    return (
-        validate_feeds(manifest, feed, checks)
-        .filter((F.col("feed") == feed_name) & F.col("status").isin("empty", "malformed"))
-        .select("file_name", "status", "lines", "bad_lines")
-    )
+def listed_lines(lines: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Lines of the files that the manifest lists under `feed_name` with a size above zero."""
+    listed = manifest.filter((F.col("feed") == feed_name) & (F.col("size_bytes") > 0))
+    return lines.join(listed.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
 
 
-def lines_of_kept_files(feed: DataFrame, manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
-    """Lines of the files staging may use (checks the lines, then selects them: two passes)."""
-    return feed.join(kept_files(feed, manifest, feed_name), "feed_file", "left_semi")
+def empty_files(manifest: DataFrame, feed_name: str = "electricity") -> DataFrame:
+    """Names of the empty files that the manifest lists under `feed_name`."""
+    return manifest.filter((F.col("feed") == feed_name) & (F.col("size_bytes") == 0)).select("file_name").distinct()
 
 
 def unwrap_bronze(feed: DataFrame) -> DataFrame:

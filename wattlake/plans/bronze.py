@@ -1,8 +1,9 @@
 """Landing to bronze: unwrap electricity feed lines into text rows with file lineage.
 
-Whole files are skipped when they are empty or hold a malformed line; each
-skip is logged and kept in a skip table.  The bronze table is replaced as a
-snapshot, or, in land-if-absent mode, written only when it does not exist.
+Empty files are skipped; each skip is logged and kept in a skip table.
+Malformed lines go to quarantine one by one, and the rest of their file lands.
+The bronze table is replaced as a snapshot, or, in land-if-absent mode,
+written only when it does not exist.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS
 from wattlake.lake import Lake, materialize
@@ -18,6 +20,7 @@ from wattlake.operators import feed as feed_ops
 log = logging.getLogger(__name__)
 
 BRONZE = "bronze"
+QUARANTINE = "quarantine"
 
 
 def land_electricity(
@@ -27,19 +30,20 @@ def land_electricity(
     if_absent: bool = False,
     table: str = "electricity",
 ) -> DataFrame:
-    """Write the bronze electricity table from the kept files; returns the bronze rows.
+    """Write the bronze electricity table from the well-formed lines; returns the bronze rows.
 
     The payloads are parsed once: the parsed text is stored in the shared
-    checkpoint folder, and both the per-file decision and the bronze rows are
+    checkpoint folder, and both the quarantined lines and the bronze rows are
     read from there.
     """
-    parsed = feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS)).drop("data")
-    texts = materialize(parsed, "bronze-texts")
-    checks = feed_ops.file_checks(texts)
-    skipped = lake.replace(feed_ops.skipped_files(feed, manifest, checks=checks), BRONZE, f"{table}_skipped_files")
-    for row in skipped.select("file_name", "status").toLocalIterator():
-        log.warning("skipped landed file %s: %s", row.file_name, row.status)
-    bronze = feed_ops.bronze_rows(feed_ops.keep_usable(texts, manifest))
+    parsed = feed_ops.payload_texts(feed_ops.listed_lines(feed, manifest), literal_keys=tuple(OBSERVATION_COLUMNS))
+    texts = materialize(parsed.withColumn("data", F.when(~F.col("ok"), F.col("data"))), "bronze-texts")
+    skipped = lake.replace(feed_ops.empty_files(manifest), BRONZE, f"{table}_skipped_files")
+    for row in skipped.toLocalIterator():
+        log.warning("skipped empty landed file %s", row.file_name)
+    malformed = texts.filter(~F.col("ok")).select("ab_id", "feed_file", "line_no", "data")
+    lake.replace(malformed, QUARANTINE, f"{table}_malformed_lines")
+    bronze = feed_ops.bronze_rows(texts.filter("ok"))
     if if_absent:
         if lake.publish_if_absent(bronze, BRONZE, table):
             return lake.read(BRONZE, table)

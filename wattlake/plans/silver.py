@@ -17,6 +17,7 @@ from wattlake.contracts import (
     SILVER_OBSERVATION_SCHEMA,
     TEXT_LIMIT,
 )
+from wattlake.functions.payload import is_json_object, parse_payload
 from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star
@@ -87,18 +88,18 @@ def append_observations(
     lake: Lake,
     table: str = "electricity_appended",
 ) -> DataFrame:
-    """Type the kept files' payloads and append observations not yet stored.
+    """Type the landed payloads and append observations not yet stored.
 
     Stored are those in `history` and in the target table.  New ones are
     numbered after the largest id of both, so ids stay unique over appends and
-    a rerun adds nothing.  Returns the appended rows; rejected payloads go to
-    quarantine.
+    a rerun adds nothing.  Returns the appended rows; malformed lines and
+    rejected payloads go to quarantine with a reason.
     """
     if lake.exists(SILVER, table):
         columns = ["id", *OBSERVATION_COLUMNS]
         history = history.select(*columns).unionByName(lake.read(SILVER, table).select(*columns))
-    stored = materialize(feed_ops.raw_text_for_rejects(feed_ops.type_feed(feed)), "typed-feed")
-    typed = feed_ops.keep_usable(stored, manifest)
+    listed = feed_ops.type_feed(feed_ops.listed_lines(feed, manifest))
+    typed = materialize(feed_ops.raw_text_for_rejects(listed), "typed-feed")
     lake.replace(
         typed.filter(~F.col("accepted")).select("ab_id", "feed_file", "line_no", "reason", "data"),
         QUARANTINE,
@@ -123,14 +124,14 @@ ISO_PAYLOAD = "`Country or Area` string, `M49 code` string, `ISO-alpha3 code` st
 
 def _usable_lines(lines: DataFrame, manifest: DataFrame, feed: str) -> DataFrame:
     feed_lines = landing.unwrap_envelopes(landing.feed_files(lines, feed))
-    return feed_ops.lines_of_kept_files(feed_lines, manifest, feed)
+    return feed_ops.listed_lines(feed_lines, manifest, feed).filter(is_json_object("data", parse_payload("data")))
 
 
 def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity") -> dict[str, DataFrame]:
     """Landing folder to silver: feed status, typed code lists and new observations.
 
     Reads every landed file (hidden names included), records each file's
-    status, skips empty or malformed files whole, types the code lists and
+    status, leaves out empty files and malformed lines, types the code lists and
     appends observations not yet in the silver observation table.  A rerun
     over the same landing appends nothing.
     """

@@ -35,7 +35,7 @@ def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_bronze_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze text rows with lineage from the electricity files staging may use."""
+    """Bronze text rows with lineage from the well-formed lines of the landed electricity files."""
     return bronze.land_electricity(_feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), Lake(spark))
 
 
@@ -84,7 +84,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payloads of usable files appended to silver when not yet stored, with new ids.
+    """Accepted typed payloads appended to silver when not yet stored, with new ids.
 
     Each run appends to a table of its own, so running it again gives the same rows.
     """
@@ -167,18 +167,13 @@ APPLY_FEED_CONTRACT_SQL = f"""
 SELECT feed_file, line_no, ab_id, reason IS NULL AS accepted, reason, {_COLS} FROM ({TYPED_FEED_SQL})
 """
 
-_KEPT_FILES_SQL = f"""
-SELECT m.file_name FROM feed_manifest m
-JOIN (SELECT feed_file, SUM(CASE WHEN ok THEN 0 ELSE 1 END) AS bad FROM ({PARSED_FEED_SQL}) GROUP BY feed_file) b
-  ON b.feed_file = m.file_name
-WHERE m.feed = 'electricity' AND m.size_bytes > 0 AND b.bad = 0
-"""
+_LISTED_FILES_SQL = "SELECT file_name FROM feed_manifest WHERE feed = 'electricity' AND size_bytes > 0"
 
 LAND_BRONZE_FEEDS_SQL = f"""
 SELECT {", ".join(f"t_{k} AS {k if k != 'transaction' else chr(34) + k + chr(34)}" for k in OBSERVATION_COLUMNS)},
        feed_file AS source_file, file_modified_at AS source_modified_at, line_no
 FROM (SELECT *, {", ".join(_literal(k) for k in OBSERVATION_COLUMNS)} FROM ({PARSED_FEED_SQL}))
-WHERE feed_file IN ({_KEPT_FILES_SQL})
+WHERE ok AND feed_file IN ({_LISTED_FILES_SQL})
 """
 
 VALIDATE_FEEDS_SQL = f"""
@@ -294,7 +289,7 @@ FROM m
 
 BUILD_SILVER_OBSERVATIONS_SQL = f"""
 WITH a AS (SELECT DISTINCT {_COLS} FROM ({TYPED_FEED_SQL})
-           WHERE reason IS NULL AND feed_file IN ({_KEPT_FILES_SQL})),
+           WHERE reason IS NULL AND feed_file IN ({_LISTED_FILES_SQL})),
 n AS (SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM obs_history h WHERE
   h.freq IS NOT DISTINCT FROM a.freq AND h.ref_area IS NOT DISTINCT FROM a.ref_area
   AND h.commodity IS NOT DISTINCT FROM a.commodity AND h."transaction" IS NOT DISTINCT FROM a."transaction"
