@@ -17,6 +17,7 @@ CASES = [
     (feed.area_spelling_report, feed.AREA_SPELLING_REPORT_SQL),
     (feed.latest_revision, feed.LATEST_REVISION_SQL),
     (feed.revision_diff, feed.REVISION_DIFF_SQL),
+    (feed.observation_validity_history, feed.OBSERVATION_VALIDITY_HISTORY_SQL),
     (feed.upsert_observations, feed.UPSERT_OBSERVATIONS_SQL),
     (feed.build_silver_observations, feed.BUILD_SILVER_OBSERVATIONS_SQL),
     (feed.assign_observation_ids, feed.ASSIGN_OBSERVATION_IDS_SQL),

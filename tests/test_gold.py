@@ -32,3 +32,15 @@ def test_a_replaced_table_leaves_earlier_frames_readable(spark, small_dir):
     rows = before.count()
     gold.electricity_complete(spark, small_dir)
     assert before.count() == rows
+
+
+def test_refresh_from_landing_brings_new_observations_to_gold(spark, small_dir):
+    rows = {r.table_name: r for r in gold.refresh_gold_from_landing(spark, small_dir).collect()}
+    before = {r.table_name: r.row_count for r in gold.build_gold(spark, small_dir).collect()}
+    assert set(rows) == set(before)
+    for code_list in ["transaction", "commodity", "countrycodes"]:
+        assert (rows[code_list].row_count, rows[code_list].value_total) == (before[code_list], None)
+    assert rows["electricity_complete"].row_count > before["electricity_complete"]
+    total = rows["electricity_complete"].value_total
+    for mart in ["electricity_per_year", "electricity_per_country", "electricity_per_commodity"]:
+        assert rows[mart].value_total == pytest.approx(total)

@@ -13,6 +13,7 @@ CASES = [
     (sdmx.extract_energy_series, sdmx.EXTRACT_ENERGY_SERIES_SQL),
     (sdmx.series_key_anomalies, sdmx.SERIES_KEY_ANOMALIES_SQL),
     (sdmx.slice_by_request, sdmx.SLICE_BY_REQUEST_SQL),
+    (sdmx.load_extracts_to_silver, sdmx.LOAD_EXTRACTS_TO_SILVER_SQL),
 ]
 
 
@@ -174,3 +175,23 @@ def test_extract_from_service_end_to_end(spark, scratch_dir):
     assert rows[1].conversion_factor is None and rows[0].unit_mult == "0"
     statuses = {r.request_name: r.status for r in lake.read("bronze", "extract_responses").collect()}
     assert statuses["consumption"] == 200 and statuses["missing"] is None
+
+
+def test_split_requests_hold_each_area_once(spark):
+    base = "https://stats.example.org/data/DF_ENERGY/"
+    requests = spark.createDataFrame(
+        [
+            ("many", "A", [*[f"{i:03d}" for i in range(30)], None, "003"], ["7000"], ["01", "02"], 1990, 2022, base + "old"),
+            ("all", "A", [], ["7000", "7000"], None, 2000, 2001, base + "old"),
+        ],
+        "request_name string, freq string, areas array<string>, commodities array<string>, transactions array<string>, "
+        "start_period int, end_period int, url string",
+    )
+    rows = {(r.request_name, r.group_no): r for r in sdmx_ops.split_requests(requests).collect()}
+    assert set(rows) == {("many", 1), ("many", 2), ("all", 1)}
+    assert rows["many", 1].areas + rows["many", 2].areas == [f"{i:03d}" for i in range(30)]
+    end = "&dimensionAtObservation=TIME_PERIOD"
+    assert rows["many", 2].url == (
+        base + "A.025+026+027+028+029.7000.01+02/ALL/?detail=full&startPeriod=1990-01-01&endPeriod=2022-12-31" + end
+    )
+    assert rows["all", 1].url == base + "A..7000./ALL/?detail=full&startPeriod=2000-01-01&endPeriod=2001-12-31" + end

@@ -17,6 +17,7 @@ NAMES = [
     "country_profile_latest",
     "commodity_year_pivot",
     "transaction_hierarchy_rollup",
+    "world_energy_totals",
     "flow_ancestor_closure",
     "interpolate_series_gaps",
     "impute_missing_values",

@@ -55,3 +55,27 @@ def rollup_values(current: DataFrame, flow_codes: DataFrame, codes_in_use: DataF
         F.sum(F.when(F.col("code") == F.col("transaction"), F.col("value"))).alias("own"),
         F.sum("value").alias("rolled"),
     )
+
+
+def world_totals(current: DataFrame, flow_codes: DataFrame, codes_in_use: DataFrame) -> DataFrame:
+    """World energy per commodity, main flow and year in terajoules, without counting a flow beside its parts.
+
+    `current` carries `unit_measure` and `unit_mult`; only GWHR and TJ are energy.  An observation is left out
+    if its area, commodity and year also have one of a flow above its own, which contains it.  The main flow is
+    the topmost flow above an observation's own.
+    """
+    links = ancestor_closure(flow_codes.select("code").unionByName(codes_in_use.select("code")))
+    above = links.groupBy(F.col("code").alias("transaction")).agg(
+        F.collect_list("ancestor").alias("_above"), F.max_by("ancestor", "depth").alias("_top")
+    )
+    unit = F.when(F.col("unit_measure") == "GWHR", 3.6).when(F.col("unit_measure") == "TJ", 1.0)
+    tj = F.col("value") * F.pow(F.lit(10.0), F.coalesce("unit_mult", F.lit(0))) * unit
+    energy = current.withColumn("_tj", tj).filter(unit.isNotNull()).join(above, "transaction", "left")
+    present = F.collect_set("transaction").over(Window.partitionBy("ref_area", "commodity", "time_period"))
+    contained = F.coalesce(F.arrays_overlap("_above", "_present"), F.lit(False))
+    counted = energy.withColumn("_present", present).filter(~contained)
+    main_flow = F.coalesce("_top", "transaction").alias("main_flow")
+    per_area = counted.groupBy("commodity", main_flow, "time_period", "ref_area").agg(F.sum("_tj").alias("_tj"))
+    return per_area.groupBy("commodity", "main_flow", "time_period").agg(
+        F.sum("_tj").alias("total_tj"), F.count(F.lit(1)).alias("countries")
+    )

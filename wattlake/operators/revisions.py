@@ -8,7 +8,7 @@ never gathers its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS, OBSERVATION_KEY
@@ -129,3 +129,45 @@ def number_after(
         df, order or OBSERVATION_COLUMNS, name="id", start=max_id + 1, tie_breakers=tie_breakers
     )
     return numbered.select("id", *[c for c in df.columns if c != "id"])
+
+
+def newest_extracted(typed: DataFrame) -> DataFrame:
+    """One row per observation key: that of the newest extract file, by the date in its name, then by name and position."""
+    date = F.regexp_extract("source_file", "[0-9]{8}", 0)
+    carried = [c for c in OBSERVATION_COLUMNS if c not in OBSERVATION_KEY]
+    newest = F.max_by(F.struct(*carried), F.struct(date, "source_file", "series_pos", "obs_pos"))
+    return typed.groupBy(*OBSERVATION_KEY).agg(newest.alias("_newest")).select(*OBSERVATION_KEY, "_newest.*")
+
+
+def compare_with_stored(newest: DataFrame, history: DataFrame) -> DataFrame:
+    """`newest` with `stored_value` and `status`: 'new' (key not stored), 'same' or 'revised'."""
+    joined = newest.join(latest_stored(history), OBSERVATION_KEY, "left")
+    status = F.when(F.col("old_id").isNull(), "new").when(F.col("value") == F.col("old_value"), "same").otherwise("revised")
+    return joined.select(*OBSERVATION_COLUMNS, F.col("old_value").alias("stored_value"), status.alias("status"))
+
+
+def validity_history(typed: DataFrame, history: DataFrame) -> DataFrame:
+    """Every value an observation has had, with the time from which and until which it was valid.
+
+    Stored rows count from `loaded_at`, accepted payloads from `emitted_at`.  At the same instant payloads
+    win over stored rows, then the later line or larger id wins.  A repeated value opens no new period, and
+    the last period has no end.  Records without a full key or a time are left out.
+    """
+    stored = history.select(
+        *OBSERVATION_KEY,
+        F.col("loaded_at").alias("valid_from"),
+        "value",
+        F.expr("struct(0 AS landed, '' AS feed_file, 0 AS line_no, '' AS ab_id, id)").alias("_order"),
+    )
+    landed = typed.filter("accepted").select(
+        *OBSERVATION_KEY,
+        F.col("emitted_at").alias("valid_from"),
+        "value",
+        F.expr("struct(1 AS landed, feed_file, line_no, ab_id, 0L AS id)").alias("_order"),
+    )
+    records = stored.unionByName(landed).dropna(subset=[*OBSERVATION_KEY, "valid_from"])
+    instants = records.groupBy(*OBSERVATION_KEY, "valid_from").agg(F.max_by("value", "_order").alias("value"))
+    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("valid_from")
+    repeated = F.lag("valid_from").over(in_time).isNotNull() & F.col("value").eqNullSafe(F.lag("value").over(in_time))
+    changes = instants.withColumn("_repeated", repeated).filter(~F.col("_repeated"))
+    return changes.select(*OBSERVATION_KEY, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "value")

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.contracts import OBSERVATION_COLUMNS
+from wattlake.functions.codes import FOUR_DIGITS
+from wattlake.functions.payload import typed_fields
 
 KEY_IDS = ["FREQ", "REF_AREA", "COMMODITY", "TRANSACTION"]
 SERIES_ATTRIBUTE_IDS = ["UNIT_MEASURE"]
 OBS_ATTRIBUTE_IDS = ["UNIT_MULT", "OBS_STATUS", "CONVERSION_FACTOR"]
-FOUR_DIGITS = r"^[0-9]{4}$"
 
 
 def first_value(bag: Column | str, ident: str) -> Column:
@@ -191,3 +193,41 @@ def filter_series_key(
 def filter_period(df: DataFrame, start: int, end: int, column: str = "time_period") -> DataFrame:
     """Keep rows whose year lies in [start, end]; a literal range the Parquet scan can push down."""
     return df.filter(F.col(column).between(start, end))
+
+
+def split_requests(requests: DataFrame, group_size: int = 25) -> DataFrame:
+    """One web request per extract and group of at most `group_size` areas, to fetch in parallel and retry alone.
+
+    Null and repeated list entries are skipped.  A request without areas gives one group for all of them.
+    Returns `request_name`, `group_no` from 1, `areas` and `url`.
+    """
+
+    def entries(name: str) -> Column:
+        return F.coalesce(F.array_distinct(F.array_compact(name)), F.array().cast("array<string>"))
+
+    codes = lambda column: F.array_join(column, "+")
+    groups = F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil(F.size("_areas") / group_size).cast("int")))
+    cut = requests.withColumn("_areas", entries("areas")).withColumn("group_no", F.explode(groups))
+    cut = cut.withColumn("areas", F.slice("_areas", (F.col("group_no") - 1) * group_size + 1, F.lit(group_size)))
+    key = F.concat_ws(
+        ".", F.coalesce("freq", F.lit("")), codes("areas"), codes(entries("commodities")), codes(entries("transactions"))
+    )
+    url = F.concat(
+        F.regexp_extract("url", r"(?s)^(.*/)", 1),
+        key,
+        F.lit("/ALL/?detail=full&startPeriod="),
+        F.col("start_period").cast("string"),
+        F.lit("-01-01&endPeriod="),
+        F.col("end_period").cast("string"),
+        F.lit("-12-31&dimensionAtObservation=TIME_PERIOD"),
+    )
+    return cut.select("request_name", "group_no", "areas", url.alias("url"))
+
+
+def type_extracts(flat: DataFrame) -> DataFrame:
+    """Extract rows with their ten columns typed, and `reason`: the first key field or value that is missing or no number."""
+    typed = typed_fields({c: F.col(c) for c in OBSERVATION_COLUMNS})
+    needed = ["ref_area", "commodity", "transaction", "time_period", "value"]
+    reason = F.coalesce(*[F.when(typed[c].isNull(), F.lit(c)) for c in needed])
+    lineage = ["request_name", "source_file", "series_pos", "obs_pos"]
+    return flat.select(*lineage, *[typed[c].alias(c) for c in OBSERVATION_COLUMNS], reason.alias("reason"))

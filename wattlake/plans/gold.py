@@ -8,12 +8,16 @@ every table unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.contracts import OBSERVATION_COLUMNS
 from wattlake.lake import Lake, materialize
 from wattlake.operators import star, summaries
 from wattlake.operators.quality import check_primary_key
+from wattlake.plans import bronze, silver
 from wattlake.plans.silver import build_silver
 
 GOLD = "gold"
@@ -31,6 +35,15 @@ GOLD_TABLES = [
 ]
 
 
+# The column that adds up to the value of all observations, for the tables that have one.
+TOTAL_COLUMNS = {
+    "electricity_complete": "value",
+    "electricity_per_year": "total_energy_per_year",
+    "electricity_per_country": "total_energy_per_country",
+    "electricity_per_commodity": "energy_per_commodity",
+}
+
+
 class GoldBuild:
     """One gold build over silver observations and the raw code lists.
 
@@ -138,8 +151,8 @@ class GoldBuild:
     def per_commodity(self) -> DataFrame:
         return self._mart("electricity_per_commodity", summaries.PER_COMMODITY)
 
-    def run(self) -> DataFrame:
-        """Build all seven tables; one row per table with its row count."""
+    def tables(self) -> dict[str, DataFrame]:
+        """Build all seven tables."""
         steps = [
             self.flows,
             self.commodities,
@@ -149,7 +162,11 @@ class GoldBuild:
             self.per_country,
             self.per_commodity,
         ]
-        counts = [(name, step().count()) for name, step in zip(GOLD_TABLES, steps)]
+        return {name: step() for name, step in zip(GOLD_TABLES, steps)}
+
+    def run(self) -> DataFrame:
+        """Build all seven tables; one row per table with its row count."""
+        counts = [(name, table.count()) for name, table in self.tables().items()]
         spark = self.observations.sparkSession
         return spark.createDataFrame(counts, "table_name string, row_count long")
 
@@ -192,3 +209,43 @@ def build_gold_from_jdbc(spark, url: str, properties: dict[str, str], lake: Lake
 def refresh_from_landing(spark, landing_dir: str, lake: Lake) -> DataFrame:
     """Take a landing folder through silver to all seven gold tables; one row per table with its row count."""
     return GoldBuild.from_silver(build_silver(spark, landing_dir, lake), lake).run()
+
+
+def refresh_from_feeds(
+    feed: DataFrame,
+    manifest: DataFrame,
+    history: DataFrame,
+    area_list: DataFrame,
+    commodity_list: DataFrame,
+    flow_list: DataFrame,
+    lake: Lake,
+) -> DataFrame:
+    """Take landed feed lines and code lists through bronze and silver to all seven gold tables.
+
+    Observations that silver lacks are appended first, so they reach gold in the same run; a second run over
+    the same landing changes no table.  Returns `table_name`, `row_count` and `value_total` per gold table.
+    """
+    bronze.land_electricity(feed, manifest, lake)
+    silver.append_observations(feed, manifest, history, lake)
+    columns = ["id", *OBSERVATION_COLUMNS]
+    appended = lake.read(silver.SILVER, "electricity_appended")
+    countries = silver.silver_countries(area_list, lake)
+    silver.silver_code_lists(commodity_list, flow_list, lake)
+    build = GoldBuild.from_silver(
+        {
+            "electricity": history.select(*columns).unionByName(appended.select(*columns)),
+            "commodity": lake.read(silver.SILVER, "commodity"),
+            "transaction": lake.read(silver.SILVER, "transaction"),
+            "countrycodes": countries,
+        },
+        lake,
+    )
+    rows = [
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.sum(TOTAL_COLUMNS[name]) if name in TOTAL_COLUMNS else F.lit(None)).cast("double").alias("value_total"),
+        )
+        for name, table in build.tables().items()
+    ]
+    return reduce(DataFrame.unionByName, rows)

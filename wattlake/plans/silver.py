@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattlake.contracts import (
     ISO_CODE_LIMIT,
     OBSERVATION_COLUMNS,
+    OBSERVATION_KEY,
     OBSERVATION_TEXT_COLUMNS,
     SILVER_OBSERVATION_SCHEMA,
     TEXT_LIMIT,
@@ -20,7 +21,7 @@ from wattlake.contracts import (
 from wattlake.functions.payload import is_json_object, parse_payload
 from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
-from wattlake.operators import revisions, star
+from wattlake.operators import revisions, sdmx, star
 from wattlake.operators.quality import check_max_length, check_primary_key
 from wattlake.sources import landing
 
@@ -116,6 +117,25 @@ def append_observations(
     return new
 
 
+def load_extracts(flat: DataFrame, history: DataFrame, lake: Lake, table: str = "electricity_extracted") -> DataFrame:
+    """Append the extracted observations that silver lacks or holds with another value.
+
+    `flat` holds the text rows of the extracts.  Stored are the rows of `history` and of the target table, so a
+    rerun appends nothing.  Rows without a usable key or value go to quarantine with a reason.  Returns one row
+    per observation key with its value, the stored value and a status: 'new', 'same' or 'revised'.
+    """
+    if lake.exists(SILVER, table):
+        columns = ["id", *OBSERVATION_COLUMNS]
+        history = history.select(*columns).unionByName(lake.read(SILVER, table).select(*columns))
+    typed = materialize(sdmx.type_extracts(flat), "typed-extracts")
+    lake.replace(typed.filter("reason IS NOT NULL"), QUARANTINE, "extract_rejects")
+    newest = revisions.newest_extracted(typed.filter("reason IS NULL"))
+    compared = materialize(revisions.compare_with_stored(newest, history), "compared-extracts")
+    changed = compared.filter("status <> 'same'").select(*OBSERVATION_COLUMNS)
+    lake.append(revisions.number_after(changed, history), SILVER, table)
+    return compared.select(*OBSERVATION_KEY, "value", "stored_value", "status")
+
+
 # Declared payload keys of the code-list feeds, read as text.
 COMMODITY_PAYLOAD = "code string, commodity string"
 TRANSACTION_PAYLOAD = "code string, transaction string"

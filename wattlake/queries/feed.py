@@ -76,6 +76,12 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_diff(latest, read_table(spark, data_dir, "obs_history"))
 
 
+def observation_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value an observation has had, stored or landed, with its period of validity."""
+    typed = feed_ops.type_feed(_feed(spark, data_dir))
+    return revisions.validity_history(typed, read_table(spark, data_dir, "obs_history"))
+
+
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """History merged with the latest landed revisions: matched keys updated, new keys inserted."""
     latest = revisions.latest_revision(feed_ops.type_feed(_feed(spark, data_dir)), carry_all=True)
@@ -118,7 +124,7 @@ def silver_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over views named after the input tables.
 
-_DECIMAL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+DECIMAL_SQL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _WHOLE_NOTRIM = (
     "CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+(\\.0*)?$') "
     "THEN TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS INTEGER) END"
@@ -152,9 +158,9 @@ FROM (
   SELECT *, t_freq AS freq, {WHOLE_NUMBER_SQL.format(c="t_ref_area")} AS ref_area, t_commodity AS commodity,
     t_transaction AS "transaction", t_unit_measure AS unit_measure,
     CASE WHEN regexp_matches(t_time_period, '^[0-9]{{4}}$') THEN CAST(t_time_period AS INTEGER) END AS time_period,
-    CASE WHEN regexp_matches(t_value, {_DECIMAL}) THEN TRY_CAST(t_value AS DOUBLE) END AS value,
+    CASE WHEN regexp_matches(t_value, {DECIMAL_SQL}) THEN TRY_CAST(t_value AS DOUBLE) END AS value,
     {_WHOLE_NOTRIM.format(c="t_unit_mult")} AS unit_mult, t_obs_status AS obs_status,
-    CASE WHEN regexp_matches(t_conversion_factor, {_DECIMAL}) THEN TRY_CAST(t_conversion_factor AS DOUBLE) END
+    CASE WHEN regexp_matches(t_conversion_factor, {DECIMAL_SQL}) THEN TRY_CAST(t_conversion_factor AS DOUBLE) END
       AS conversion_factor
   FROM (SELECT *, {", ".join(_text(k) for k in OBSERVATION_COLUMNS)} FROM ({PARSED_FEED_SQL})))
 """
@@ -268,6 +274,19 @@ FROM s JOIN n ON s.freq = n.freq AND s.ref_area = n.ref_area AND s.commodity = n
 WHERE s.value IS DISTINCT FROM n.value
 """
 
+OBSERVATION_VALIDITY_HISTORY_SQL = f"""
+WITH r AS (SELECT {_KEY}, loaded_at AS valid_from, value, 0 AS landed, '' AS feed_file, 0 AS line_no, '' AS ab_id, id
+           FROM obs_history
+           UNION ALL SELECT {_KEY}, emitted_at, value, 1, feed_file, line_no, ab_id, 0 FROM ({_ACCEPTED_SQL})),
+i AS (SELECT * FROM r WHERE freq IS NOT NULL AND ref_area IS NOT NULL AND commodity IS NOT NULL
+        AND "transaction" IS NOT NULL AND time_period IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {_KEY}, valid_from
+        ORDER BY landed DESC, feed_file DESC, line_no DESC, ab_id DESC, id DESC) = 1),
+c AS (SELECT * FROM i WINDOW w AS (PARTITION BY {_KEY} ORDER BY valid_from)
+      QUALIFY row_number() OVER w = 1 OR lag(value) OVER w IS DISTINCT FROM value)
+SELECT {_KEY}, valid_from, lead(valid_from) OVER (PARTITION BY {_KEY} ORDER BY valid_from) AS valid_to, value FROM c
+"""
+
 UPSERT_OBSERVATIONS_SQL = f"""
 WITH src AS (SELECT * FROM ({_LATEST_FULL_SQL}) WHERE freq IS NOT NULL AND ref_area IS NOT NULL
              AND commodity IS NOT NULL AND "transaction" IS NOT NULL AND time_period IS NOT NULL),

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.lake import Lake, read_table
+from wattlake.lake import Lake, read_table, scratch_path
 from wattlake.operators import star, summaries
-from wattlake.plans.gold import GoldBuild, mart_totals
+from wattlake.plans.gold import GoldBuild, mart_totals, refresh_from_feeds
 
 
 def gold_build(spark: SparkSession, data_dir: str, publish: bool = True) -> GoldBuild:
@@ -47,6 +47,16 @@ def electricity_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_build(spark, data_dir).wide()
 
 
+def refresh_gold_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed lines and code lists taken through bronze and silver to gold; rows and value total per table.
+
+    Each run fills a lake of its own, so running it again gives the same rows.
+    """
+    names = ["energy_feed", "feed_manifest", "obs_history", "area_list", "commodity_list", "flow_list"]
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return refresh_from_feeds(*tables, Lake(spark, scratch_path(spark, "gold-refresh")))
+
+
 def electricity_complete_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold wide table built by one Spark SQL statement over temporary views (not stored)."""
     build = gold_build(spark, data_dir)

@@ -19,6 +19,11 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.current_observations(read_table(spark, data_dir, "obs_history"))
 
 
+def _flows_in_use(history: DataFrame) -> DataFrame:
+    complete = history.dropna(subset=[*SERIES_KEY, "time_period", "value"])
+    return complete.select(F.col("transaction").alias("code")).distinct()
+
+
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change of every current observation."""
     return series.yearly_growth(_current(spark, data_dir))
@@ -63,15 +68,18 @@ def commodity_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values rolled up the transaction code hierarchy to any depth."""
     history = read_table(spark, data_dir, "obs_history")
-    in_use = history.filter(
-        F.col("ref_area").isNotNull() & F.col("commodity").isNotNull() & F.col("transaction").isNotNull()
-        & F.col("time_period").isNotNull() & F.col("value").isNotNull()
-    ).select(F.col("transaction").alias("code"))
     return hierarchy.rollup_values(
-        series.current_observations(history), read_table(spark, data_dir, "flow_list"), in_use.distinct()
+        series.current_observations(history), read_table(spark, data_dir, "flow_list"), _flows_in_use(history)
     )
 
 
+def world_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World energy per commodity, main flow and year in terajoules, each observation counted once."""
+    history = read_table(spark, data_dir, "obs_history")
+    current = series.current_observations(history, carry=("unit_measure", "unit_mult"))
+    return hierarchy.world_totals(current, read_table(spark, data_dir, "flow_list"), _flows_in_use(history))
+
+
 def flow_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ancestor link of the transaction code hierarchy with its depth."""
     return hierarchy.ancestor_closure(read_table(spark, data_dir, "flow_list").select("code"))
@@ -331,3 +339,17 @@ SELECT COALESCE(ren.ref_area, con.ref_area) AS ref_area, COALESCE(ren.time_perio
        renewables, consumption, CASE WHEN consumption <> 0 THEN renewables / consumption END AS share
 FROM ren FULL JOIN con ON ren.ref_area = con.ref_area AND ren.time_period = con.time_period
 """
+
+WORLD_ENERGY_TOTALS_SQL = f"""
+WITH c AS ({CURRENT_OBSERVATIONS_SQL}),
+codes AS (SELECT code FROM flow_list WHERE code <> '' UNION SELECT "transaction" FROM c WHERE "transaction" <> ''),
+tops AS (SELECT a.code AS "transaction", arg_min(b.code, length(b.code)) AS main_flow
+         FROM codes a JOIN codes b ON starts_with(a.code, b.code) GROUP BY a.code),
+e AS (SELECT *, value * power(10, COALESCE(unit_mult, 0)) * CASE unit_measure WHEN 'GWHR' THEN 3.6 ELSE 1 END AS tj
+      FROM c WHERE unit_measure IN ('GWHR', 'TJ')),
+k AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM e p WHERE p.ref_area = e.ref_area AND p.commodity = e.commodity
+        AND p.time_period = e.time_period AND p."transaction" <> e."transaction"
+        AND starts_with(e."transaction", p."transaction")))
+SELECT commodity, main_flow, time_period, SUM(tj) AS total_tj, COUNT(DISTINCT ref_area) AS countries
+FROM k JOIN tops USING ("transaction") GROUP BY commodity, main_flow, time_period
+"""
