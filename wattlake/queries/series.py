@@ -20,7 +20,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flows_in_use(history: DataFrame) -> DataFrame:
-    complete = history.dropna(subset=[*SERIES_KEY, "time_period", "value"])
+    complete = history.dropna(subset=[*SERIES_KEY, "time_period"]).filter(F.col("value").isNotNull())
     return complete.select(F.col("transaction").alias("code")).distinct()
 
 
