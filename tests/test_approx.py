@@ -37,9 +37,9 @@ def test_percentiles_rank_within_one_percent(spark, sf_dir):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(v) if x == est]
             assert ranks, (r.time_period, est)
-            # Integer ranks cannot come closer than half a rank to q * n, so
-            # small years get one rank of slack beyond the 1% bound.
-            assert min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1.0) + 1e-9
+            # Where no whole rank lies within 1%, the nearest one counts.
+            nearest = min(abs(k - q * n) for k in range(1, n + 1))
+            assert min(abs(k - q * n) for k in ranks) <= max(0.01 * n, nearest) + 1e-9
 
 
 def test_top_areas_meet_the_share_bounds(spark, sf_dir):

@@ -34,8 +34,10 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 def test_export_round_trip(spark, sf_dir, scratch_dir):
     lines = quality.export_table_csv(spark, sf_dir)
-    history = read_table(spark, sf_dir, "obs_history").drop("loaded_at")
-    assert lines.count() == history.count()
+    history = read_table(spark, sf_dir, "obs_history").select(*SILVER_OBSERVATION_SCHEMA.names)
+    back = lines.select(F.from_csv("line", SILVER_OBSERVATION_SCHEMA.simpleString()[7:-1].replace(":", " "), files.CSV_READ_OPTIONS).alias("r"))
+    assert back.select("r.*").exceptAll(history).count() == 0
+    assert history.exceptAll(back.select("r.*")).count() == 0
 
 
 def test_export_keeps_text_exactly(spark, scratch_dir):
@@ -50,6 +52,12 @@ def test_export_keeps_text_exactly(spark, scratch_dir):
     files.export_table_csv(df, target)
     back = files.read_csv_typed(spark, target, SILVER_OBSERVATION_SCHEMA)
     assert sorted(back.collect()) == sorted(df.collect())
+    lines = {r.line for r in files.csv_lines(spark, target, df.columns).collect()}
+    assert lines == {
+        '1,A,4,"say ""hi"", ok",013, GWHR ,2000,1.5,0,"note\nwith break",3.6',
+        '2,,,"",NA,TJ,,,,,',
+        "3,A,8,Kraftwärme – heat,13,GWHR,2001,1.0E-4,-3,E,0.0036",
+    }
     with pytest.raises(Exception):
         files.export_table_csv(df, target)
 

@@ -8,6 +8,8 @@ group costs no more than any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from wattlake.operators.feed import one_per_record, payload_texts
 DISTINCT_BITS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# From this many values on, the rank that a quantile rounds up to lies within 1% of it.
+ROUNDED_UP_FROM = 100
 
 
 def approx_distinct_series(history: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
@@ -33,15 +37,29 @@ def approx_distinct_series(history: DataFrame, bits: int = DISTINCT_BITS) -> Dat
 
 
 def approx_percentiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per year: exact count and approximate median and 90th percentile of the values."""
-    q = F.percentile_approx("value", [0.5, 0.9], accuracy)
+    """Per year: exact count and approximate median and 90th percentile of the values.
+
+    The quantile summary takes constant ranks only and rounds them up.  A small year needs the nearest
+    rank, which depends on its count, so the summary is asked for every small count and the year picks its own.
+    """
+    small = F.least("n", F.lit(ROUNDED_UP_FROM)).cast("int")
     return (
         current.groupBy("time_period")
-        .agg(F.count("value").alias("n"), q.alias("_q"))
-        .select("time_period", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+        .agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", _ranks_by_count(0.5), accuracy).alias("_p50"),
+            F.percentile_approx("value", _ranks_by_count(0.9), accuracy).alias("_p90"),
+        )
+        .select("time_period", "n", F.element_at("_p50", small).alias("p50"), F.element_at("_p90", small).alias("p90"))
     )
 
 
+def _ranks_by_count(share: float) -> list[float]:
+    """For 1, 2, ... values the share that leads to the nearest rank, at last `share` itself."""
+    nearest = [(max(1, math.floor(share * n + 0.5)) - 0.5) / n for n in range(1, ROUNDED_UP_FROM)]
+    return [*nearest, share]
+
+
 def heavy_areas(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Areas holding at least `share` of distinct parsable feed records, with their counts.
 

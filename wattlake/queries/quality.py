@@ -155,7 +155,7 @@ def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = Lake(spark).path("exports", f"electricity-{uuid.uuid4().hex}")
     files.export_table_csv(_history(spark, data_dir).select(*SILVER_COLUMNS), target)
-    return spark.read.text(target).select(F.col("value").alias("line"))
+    return files.csv_lines(spark, target, SILVER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

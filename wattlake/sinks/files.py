@@ -7,7 +7,7 @@ null written as an empty field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_WRITE_OPTIONS = {
@@ -49,6 +49,12 @@ def read_csv_typed(spark, path: str, schema, header: bool = False) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower()).schema(schema).csv(path)
 
 
+def csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The records of a header-less export as CSV text, one row each; a line break inside a text ends no record."""
+    records = read_csv_typed(spark, path, ", ".join(f"`{c}` string" for c in columns))
+    return records.select(F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS).alias("line"))
+
+
 def preview(df: DataFrame, order_by: str = "id", n: int = 20) -> DataFrame:
     """The first `n` rows by `order_by` with their 1-based position; prints the schema.
 
