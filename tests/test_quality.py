@@ -35,9 +35,9 @@ def test_matches_sql(spark, sf_dir, job, sql):
 def test_export_round_trip(spark, sf_dir, scratch_dir):
     lines = quality.export_table_csv(spark, sf_dir)
     history = read_table(spark, sf_dir, "obs_history").select(*SILVER_OBSERVATION_SCHEMA.names)
-    back = lines.select(F.from_csv("line", SILVER_OBSERVATION_SCHEMA.simpleString()[7:-1].replace(":", " "), files.CSV_READ_OPTIONS).alias("r"))
-    assert back.select("r.*").exceptAll(history).count() == 0
-    assert history.exceptAll(back.select("r.*")).count() == 0
+    back = lines.select(F.from_csv("line", SILVER_OBSERVATION_SCHEMA.toDDL(), files.CSV_READ_OPTIONS).alias("r")).select("r.*")
+    assert back.exceptAll(history).isEmpty()
+    assert history.exceptAll(back).isEmpty()
 
 
 def test_export_keeps_text_exactly(spark, scratch_dir):

@@ -177,6 +177,32 @@ def test_extract_from_service_end_to_end(spark, scratch_dir):
     assert statuses["consumption"] == 200 and statuses["missing"] is None
 
 
+def test_extract_without_rows_replaces_the_stored_one(spark, scratch_dir):
+    from wattlake.lake import Lake
+    from wattlake.plans.extract import EXTRACT_TEXT_SCHEMA, NoSeriesMatched, read_extracts, write_extracts
+
+    columns = ["request_name", *EXTRACT_TEXT_SCHEMA.names]
+    schema = "request_name string, " + EXTRACT_TEXT_SCHEMA.toDDL()
+
+    def extract(*names):
+        return spark.createDataFrame([(n, "f.xml", 1, 1, "A", "004", *["x"] * 8) for n in names], schema).select(columns)
+
+    def requests(*names):
+        return spark.createDataFrame([(n,) for n in names], "request_name string")
+
+    lake = Lake(spark, f"{scratch_dir}/lake-extracts")
+    series = requests("any row")
+    first = write_extracts(extract("a", "b", "c"), series, requests("a", "b", "c"), lake)
+    # Now `b` is answered without a match and `c` is not answered.
+    second = write_extracts(extract("a"), series, requests("a", "b"), lake)
+    assert [r.request_name for r in second.collect()] == ["a"]
+    assert sorted(r.request_name for r in read_extracts(lake).collect()) == ["a", "c"]
+    assert first.count() == 3
+    with pytest.raises(NoSeriesMatched):
+        write_extracts(extract("a").limit(0), series, requests("a"), lake)
+    assert read_extracts(lake).count() == 2
+
+
 def test_split_requests_hold_each_area_once(spark):
     base = "https://stats.example.org/data/DF_ENERGY/"
     requests = spark.createDataFrame(

@@ -6,14 +6,18 @@ row with the largest id among rows with a full key and a value.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.contracts import SERIES_KEY
-from wattlake.lake import Lake, read_table
-from wattlake.operators import hierarchy, series, star
+from wattlake.lake import Lake, materialize, read_table
+from wattlake.operators import hierarchy, prediction, series, star
 from wattlake.queries.gold import GOLD_COUNTRY_CODES_SQL
 
+log = logging.getLogger(__name__)
+
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.current_observations(read_table(spark, data_dir, "obs_history"))
@@ -102,6 +106,30 @@ def forecast_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select(*SERIES_KEY, "n", "last_year", "forecast_year", "forecast")
 
 
+def predict_production(spark: SparkSession, data_dir: str, first_year: int = 2018) -> DataFrame:
+    """Production from `first_year` on, predicted by a model learned from the years before.
+
+    The model is saved under `models/production` in the lake.  Its error and that of repeating the latest
+    known value are logged and stored as `reports/production_error`.
+    """
+    lake = Lake(spark)
+    observations = materialize(prediction.production(_current(spark, data_dir)), "production")
+    model = prediction.fit(observations, first_year)
+    saved_to = None
+    if model is not None:
+        saved_to = lake.new_version("models", "production")
+        model.save(saved_to)
+    predicted = materialize(prediction.predict(observations, first_year, model), "production-predicted")
+    errors = predicted.agg(
+        F.count(F.lit(1)).alias("observations"),
+        prediction.log_error(F.col("predicted")).alias("model_error"),
+        prediction.log_error(F.col("plain_value")).alias("plain_error"),
+        F.lit(saved_to).cast("string").alias("model_path"),
+    )
+    log.info("production prediction: %s", lake.replace(errors, "reports", "production_error").first())
+    return predicted.select("id", "ref_area", "commodity", "time_period", "value", "predicted")
+
+
 def value_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations far from other countries' values for the same commodity, flow and year."""
     return series.outlier_flags(_current(spark, data_dir))
