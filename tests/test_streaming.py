@@ -76,6 +76,16 @@ def land(spark, landing: str, name: str) -> None:
         os.utime(os.path.join(folder, f), (stamp, stamp))
 
 
+def land_as_sent(landing: str, name: str) -> None:
+    """Write one file the way the sync service does: enveloped JSON lines under a name with an underscore."""
+    os.makedirs(landing, exist_ok=True)
+    path = os.path.join(landing, name)
+    with open(path, "w", encoding="utf-8") as f:
+        for ab_id, emitted, data in FILES[name][1]:
+            millis = int(emitted.replace(tzinfo=timezone.utc).timestamp() * 1000)
+            f.write(f'{{"_airbyte_ab_id": "{ab_id}", "_airbyte_emitted_at": {millis}, "_airbyte_data": {data}}}\n')
+
+
 @pytest.fixture()
 def run_dir():
     return tempfile.mkdtemp(prefix="wattlake-stream-", dir="/tmp")
@@ -151,11 +161,13 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
         "time_period int, value double, unit_mult int, obs_status string, conversion_factor double",
     )
     names = list(FILES)
-    land(spark, f"{run_dir}/landing", names[0])
+    land_as_sent(f"{run_dir}/landing", names[1])
     args = (manifest, history, f"{run_dir}/silver", f"{run_dir}/quarantine", f"{run_dir}/ck")
     feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
-    for name in names[1:]:
-        land(spark, f"{run_dir}/landing", name)
+    for name in (names[0], names[2]):
+        land_as_sent(f"{run_dir}/landing", name)
+    # A file may arrive with a time long before that of files already loaded.
+    os.utime(f"{run_dir}/landing/{names[0]}", (0, 0))
     out = feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
     rows = out.collect()
     ids = [r.id for r in rows]
@@ -174,5 +186,6 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
         ]
     )
     assert min(r.id for r in rows if r.id != 1) > 1
+    assert [(r.feed_file, r.line_no) for r in spark.read.parquet(f"{run_dir}/quarantine").collect()] == [(names[2], 3)]
     rerun = feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
     assert rerun.count() == len(rows)

@@ -11,6 +11,7 @@ Spark expressions.
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import datetime, timezone
 
@@ -33,14 +34,17 @@ def _filesystem(path: str):
 
 
 def list_landed_files(path: str) -> list[tuple[str, str, datetime, int]]:
-    """(name, full path, modification time, size) of every file below `path`, hidden names included."""
+    """(name, full path, modification time, size) of every file below `path`, names with an underscore included.
+
+    Names that begin with a dot belong to checksums and unfinished transfers and are left out.
+    """
     from pyarrow import fs
 
     filesystem, root = _filesystem(path)
     infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
     out = []
     for info in infos:
-        if info.type != fs.FileType.File:
+        if info.type != fs.FileType.File or info.base_name.startswith("."):
             continue
         modified = info.mtime
         if modified is not None and modified.tzinfo is None:
@@ -116,20 +120,26 @@ def _lines_in_split(f, start: int, end: int):
 
 
 class _LandedLinesReader(DataSourceReader):
-    def __init__(self, root: str, split_bytes: int):
+    def __init__(self, root: str, split_bytes: int, only: set[str] | None):
         self.root = root
         self.split_bytes = split_bytes
+        self.only = only
 
     def partitions(self):
         splits = []
         for name, path, modified, size in list_landed_files(self.root):
+            if self.only is not None and path not in self.only:
+                continue
             pieces = max(1, -(-size // self.split_bytes))
             for i in range(pieces):
                 start = i * self.split_bytes
                 splits.append(_FileSplit(name, path, modified, start, min(size, start + self.split_bytes), i))
         return splits
 
-    def read(self, split: _FileSplit):
+    def read(self, split: _FileSplit | None):
+        # Without any file to read, Spark still asks once.
+        if split is None:
+            return
         filesystem, _ = _filesystem(self.root)
         modified = split.modified.replace(tzinfo=None) if split.modified else None
         with filesystem.open_input_file(split.path) as f:
@@ -142,7 +152,8 @@ class LandedLinesSource(DataSource):
 
     Each file is cut into byte ranges of `splitBytes`; a line belongs to the
     range holding its first byte, so every line is read exactly once and a
-    large file is read by several tasks.
+    large file is read by several tasks.  `files`, a JSON list of full paths,
+    limits the read to these files.
     """
 
     @classmethod
@@ -153,16 +164,22 @@ class LandedLinesSource(DataSource):
         return SPLIT_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return _LandedLinesReader(self.options["path"], int(self.options.get("splitBytes", DEFAULT_SPLIT_BYTES)))
+        only = self.options.get("files")
+        split_bytes = int(self.options.get("splitBytes", DEFAULT_SPLIT_BYTES))
+        return _LandedLinesReader(self.options["path"], split_bytes, None if only is None else set(json.loads(only)))
 
 
 # Largest number of byte ranges whose line offsets are shipped to every task.
 OFFSETS_BROADCAST_MAX = 200_000
 
 
-def landed_lines(spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLIT_BYTES, only: list[str] | None = None
+) -> DataFrame:
     """All lines of the files landed under `path`, with file name, path, modification time and line number.
 
+    `only` limits the read to the files with these full paths.
+
     When every file fits in one byte range, a line's number is its position in
     that range.  Otherwise the lines are read once into the shared checkpoint
     folder and numbered from per-range line counts.  The offsets table has one
@@ -170,8 +187,13 @@ def landed_lines(spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLI
     below a fixed bound; no file is gathered in one task to number its lines.
     """
     spark.dataSource.register(LandedLinesSource)
-    raw = spark.read.format("landed_lines").option("path", path).option("splitBytes", str(split_bytes)).load()
-    pieces = [max(1, -(-size // split_bytes)) for _, _, _, size in list_landed_files(path)]
+    reader = spark.read.format("landed_lines").option("path", path).option("splitBytes", str(split_bytes))
+    if only is not None:
+        reader = reader.option("files", json.dumps(only))
+    raw = reader.load()
+    wanted = None if only is None else set(only)
+    listed = [(file, size) for _, file, _, size in list_landed_files(path) if wanted is None or file in wanted]
+    pieces = [max(1, -(-size // split_bytes)) for _, size in listed]
     columns = ["file_name", "file_path", "file_modified_at"]
     if all(p == 1 for p in pieces):
         return raw.select(*columns, (F.col("split_line") + 1).cast("int").alias("line_no"), "line")
