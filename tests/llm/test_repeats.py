@@ -51,6 +51,12 @@ def test_frequent_strings_are_matched_by_window(spark, monkeypatch):
     check(spark, random_texts(2))
 
 
+def test_lone_periodic_texts(spark):
+    # Made-up texts: each has one stretch that no other text shares.
+    check(spark, [(1, "x" * 150), (2, "abcde" * 23), (3, "0123456789" * 12 + "!"), (4, "The end of the first long line. " * 5)])
+    check(spark, [(1, "abcde" * 23), (2, "abcde" * 23)])
+
+
 def test_no_documents(spark):
     check(spark, [])
     check(spark, [(1, None), (2, "")])

@@ -3,8 +3,8 @@
 Windows.  Every 100-byte window of a text is filed under a number that depends on its bytes
 alone: the smallest hash of the 24-byte strings in it.  Neighbouring windows mostly share
 it, so a text becomes a few dozen stretches, and equal windows always meet under one number.
-Only numbers that occur twice are looked at again, and equal stretches are folded into
-their first copy.
+Only numbers that occur twice are looked at again, or once if the stretch may repeat itself, and
+equal stretches are folded into their first copy.
 
 Transform.  The different stretches under a number are joined into one text whose
 Burrows-Wheeler transform is extended backwards, all intervals of one length at a time.  That
@@ -35,11 +35,11 @@ MARGIN = 16
 
 
 def _stretches(block: Block) -> tuple[np.ndarray, ...]:
-    """Text index, first window, number of windows, filing number and content number of each stretch."""
+    """Text index, first window, number of windows, filing number and content number of each stretch, and whether it may repeat itself."""
     sizes = np.diff(block.offsets)
     n = len(block.data)
     if not (sizes >= LENGTH).any():
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     seeds = block_hashes(block.data, np.arange(n - SEED + 1), np.arange(SEED, n + 1))
     low, span, width = seeds, 1, LENGTH - SEED + 1
     while span * 2 <= width:
@@ -57,24 +57,40 @@ def _stretches(block: Block) -> tuple[np.ndarray, ...]:
     starts, runs = np.repeat(starts, cuts) + piece * width, np.minimum(np.repeat(runs, cuts) - piece * width, width)
     starts, runs = starts[whole[starts]], runs[whole[starts]]
     content = block_hashes(block.data, starts, starts + runs + LENGTH - 1)
-    return owner[starts], starts - block.offsets[owner[starts]], runs, low[starts], content
+    # Equal windows hold the smallest string at the same distance, so a stretch that repeats itself has it at two places:
+    # the leftmost is in its first window, the rightmost in its last.
+    number, ends = low[starts], starts + runs - 1
+    left, right = ends + width, starts
+    for k in range(width):
+        left = np.where(seeds[starts + width - 1 - k] == number, starts + width - 1 - k, left)
+        right = np.where(seeds[ends + k] == number, ends + k, right)
+    return owner[starts], starts - block.offsets[owner[starts]], runs, number, content, left < right
 
 
 def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
-            text, start, windows, number, content = _stretches(block)
+            text, start, windows, number, content, periodic = _stretches(block)
             ids = batch["doc_id"].slice(block.first).take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number.view(np.int64)), pa.array(content.view(np.int64)), ids, pa.array(start), pa.array(windows.astype(np.int32))],
-                names=["number", "content", "doc_id", "start", "windows"],
+                [
+                    pa.array(number.view(np.int64)),
+                    pa.array(content.view(np.int64)),
+                    ids,
+                    pa.array(start),
+                    pa.array(windows.astype(np.int32)),
+                    pa.array(periodic),
+                ],
+                names=["number", "content", "doc_id", "start", "windows", "periodic"],
             )
 
 
 def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filing number of each stretch; twice if the stretch may repeat itself."""
     for batch in batches:
         for block in blocks(batch["text"]):
-            yield pa.RecordBatch.from_arrays([pa.array(_stretches(block)[3].view(np.int64))], names=["number"])
+            *_, number, _, periodic = _stretches(block)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(number.view(np.int64), 1 + periodic))], names=["number"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,18 +233,17 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").where("octet_length(text) >= 100").select("doc_id", "text")
     twice = texts.mapInArrow(_numbers, "number long").groupBy("number").agg(F.count("*").alias("n")).where("n > 1")
-    filed = texts.mapInArrow(_filed, "number long, content long, doc_id long, start long, windows int")
+    filed = texts.mapInArrow(_filed, "number long, content long, doc_id long, start long, windows int, periodic boolean")
     filed = materialize(filed.join(twice.select("number").hint("shuffle_hash"), "number", "left_semi"), "stretches")
 
     content = ["number", "content", "windows"]
-    first = filed.groupBy(*content).agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    first = materialize(first.select(*content, "first.*"), "first-stretches")
+    first = filed.groupBy(*content, "periodic").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    first = materialize(first.select(*content, "periodic", "first.*"), "first-stretches")
     copies = filed.join(first.select(*content, F.struct("doc_id", "start").alias("first")), content)
     copies = copies.where("struct(doc_id, start) <> first").select("doc_id", "start", "windows")
 
-    spread = first.groupBy("number").agg(F.count("*").alias("n"), F.max("windows").alias("most"))
-    # One stretch alone can still repeat itself if it is periodic.
-    parts = first.join(spread.where(f"n > 1 or most >= {SEED}"), "number").select(
+    spread = first.groupBy("number").agg(F.count("*").alias("n"), F.max("periodic").alias("periodic"))
+    parts = first.drop("periodic").join(spread.where("n > 1 or periodic"), "number").select(
         "doc_id", F.struct("number", "start", "windows", (F.col("n") > FOLD).alias("hot")).alias("part")
     )
     parts = parts.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
