@@ -17,12 +17,19 @@ from wattlake.llm.packing import pack
 from wattlake.llm.queries import tokenizer_file
 from wattlake.llm.repeats import without_repeats
 
+LEAST_SCORE = 0.5
+"""From this share on, a document's likeliest language outweighs all others together."""
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: those without text or without a letter."""
+    """Drop documents without a letter, and those in which no language outweighs the others.
+
+    If no document is labelled, there are no languages to tell apart and every text with a letter stays.
+    """
     pieces = language.fit(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    guess = language.identify(F.col("text"), pieces)["lang"]
-    return docs.where(guess != language.UNKNOWN)
+    if not pieces.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    return docs.where(language.identify(F.col("text"), pieces)["score"] >= LEAST_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

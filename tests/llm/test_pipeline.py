@@ -20,3 +20,18 @@ def test_stages(spark, small_dir, scratch_dir):
 def test_near_copies_of_a_folder(spark, small_dir):
     groups = near_copies(spark, small_dir)
     assert groups.where("kept").count() == groups.select("component_id").distinct().count()
+
+
+def languages_kept(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    assert languages_kept(spark, [(1, "The house", None), (2, "1234 !", None), (3, None, None), (4, "中文", None)]) == {1, 4}
+
+
+def test_documents_without_a_clear_language_go(spark):
+    # Made-up texts; the last one has nothing in common with any of the three languages.
+    rows = [(1, "the house and the garden", "en"), (2, "la maison et le jardin", "fr"), (3, "das haus und der garten", "de"), (4, "ø", None)]
+    assert languages_kept(spark, rows) == {1, 2, 3}

@@ -157,6 +157,11 @@ class _Scorer:
         return out
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(text: Column, pieces: Pieces) -> Column:
     """A struct of `lang` and `score`, the share of the likeliest language among all, from 0 to 1.
 
@@ -176,4 +181,4 @@ def identify(text: Column, pieces: Pieces) -> Column:
     if not pieces.languages:
         return unknown
     guess = F.arrow_udf(most_likely, "lang string, score double")(text)
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), guess).otherwise(unknown)
+    return F.when(has_letter(text), guess).otherwise(unknown)
