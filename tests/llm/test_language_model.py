@@ -16,23 +16,28 @@ def words(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), "\n"]
 
 
-def plain_model(train, least):
+def plain_model(train):
+    """Word counts, the root's probability of a word, and the one after given words."""
     counts = Counter(w for t in train for w in words(t))
     total, kinds = sum(counts.values()), len(counts)
     root = lambda w: (counts[w] + lm.SMOOTHING) / (total + lm.SMOOTHING * (kinds + 1))
     after = defaultdict(Counter)
     for text in train:
         w = words(text)
-        for i in range(2, len(w)):
-            if counts[w[i - 2]] >= least and counts[w[i - 1]] >= least:
+        for i in range(1, len(w)):
+            after[w[i - 1],][w[i]] += 1
+            if i > 1:
                 after[w[i - 2], w[i - 1]][w[i]] += 1
 
     def chance(before, word):
+        if not before:
+            return root(word)
         found = after.get(before, {})
-        arcs = {w: (n + lm.PRIOR * root(w)) / (sum(found.values()) + lm.PRIOR) for w, n in found.items() if n >= least}
+        shorter = lambda w: chance(before[1:], w)
+        arcs = {w: (n + lm.PRIOR * shorter(w)) / (sum(found.values()) + lm.PRIOR) for w, n in found.items() if n >= 2}
         if not arcs:
-            return root(word)
-        return arcs[word] if word in arcs else root(word) * (1 - sum(arcs.values())) / (1 - sum(map(root, arcs)))
+            return shorter(word)
+        return arcs[word] if word in arcs else shorter(word) * (1 - sum(arcs.values())) / (1 - sum(map(shorter, arcs)))
 
     return counts, root, chance
 
@@ -43,11 +48,11 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("share", [2.0**-21, 0.03])
+@pytest.mark.parametrize("share", [2.0**-17, 0.03, 1.0])
 def test_scores_equal_plain_calculation(spark, monkeypatch, share):
-    monkeypatch.setattr(lm, "COMMON_SHARE", share)
+    monkeypatch.setattr(lm, "FREQUENT_SHARE", share)
     train = [*TEXTS[:6], *TEXTS[-2:]]
-    counts, root, chance = plain_model(train, max(2, share * sum(len(words(t)) for t in train)))
+    counts, root, chance = plain_model(train)
     model = lm.fit(spark.createDataFrame([(t,) for t in train], "text string"))
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     found = {r["doc_id"]: r for r in lm.score(docs, model).collect()}
@@ -55,7 +60,7 @@ def test_scores_equal_plain_calculation(spark, monkeypatch, share):
         w = words(text)
         assert (found[k]["n_tokens"], found[k]["n_known"]) == (len(w), sum(counts[t] > 0 for t in w))
         assert found[k]["base_score"] == pytest.approx(sum(math.log10(root(t)) for t in w))
-        plain = [root(t) if i < 2 else chance((w[i - 2], w[i - 1]), t) for i, t in enumerate(w)]
+        plain = [chance(tuple(w[max(0, i - 2) : i]), t) for i, t in enumerate(w)]
         assert found[k]["score"] == pytest.approx(sum(map(math.log10, plain)))
 
 
