@@ -12,6 +12,7 @@ from wattlake.llm import language, language_model
 from wattlake.llm.decontaminate import contaminated
 from wattlake.llm.near_copies import near_copy_groups
 from wattlake.llm.packing import pack
+from wattlake.llm.quality import judged_texts
 from wattlake.llm.repeats import without_repeats
 from wattlake.llm.shards import sharded
 from wattlake.llm.token_matrices import token_matrices
@@ -87,3 +88,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = language.fit(docs.where("not held_out"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     guess = language.identify(F.col("text"), pieces)
     return docs.withColumn("guess", guess).select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to keep: neither very short nor mostly repeated, and probably good by all quality rules."""
+    judged = judged_texts(read_table(spark, sf_dir, "documents"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.col("failed").alias("base_failed"),
+        F.expr("NOT failed AND good >= 0.5").alias("kept"),
+        "good",
+    )
