@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wattlake.llm import packing, token_matrices
+from wattlake.llm import packing, token_ids, token_matrices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
@@ -82,6 +83,16 @@ def test_best_fit_takes_the_least_sufficient_room():
     assert offset.tolist() == [0, 0, 6, 7, 0]
 
 
+@pytest.mark.parametrize("texts", [["a <|ENDOFTEXT|> b", "a <|endoftext|> b"], ["a <|endoftext|> b", "a <|ENDOFTEXT|> b"]])
+def test_special_tokens_have_one_spelling(texts):
+    """Only the lower-case form is a token of its own, in whichever order the two are read."""
+    token_ids._encoder.cache_clear()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    block = next(token_ids.encoded(pa.array(texts), TOKENIZER, 1))
+    found = [block.ids[i:j].tolist() for i, j in zip(block.offsets, block.offsets[1:], strict=False)]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(none, TOKENIZER).count() == 0

@@ -35,3 +35,22 @@ def test_documents_without_a_clear_language_go(spark):
     # Made-up texts; the last one has nothing in common with any of the three languages.
     rows = [(1, "the house and the garden", "en"), (2, "la maison et le jardin", "fr"), (3, "das haus und der garten", "de"), (4, "ø", None)]
     assert languages_kept(spark, rows) == {1, 2, 3}
+
+
+def odd_documents(spark, rows):
+    """Documents with columns whose names the stages use themselves."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long, kept string, parts int, node long, component long"
+    return spark.createDataFrame([(*r, len(r[1] or ""), "x", 1, 2, 3) for r in rows], schema)
+
+
+def test_each_stage_takes_odd_documents(spark, small_dir):
+    # Made-up texts: null, empty, repeated, very long, and clean ones that must stay.
+    clean = [(i, " ".join(f"word{(i * 7919 + k * k) % 9973}x{k}" for k in range(80)), "en", None) for i in range(5)]
+    rows = [*clean, (10, None, None, None), (11, "", "en", "s"), (12, clean[0][1], "en", "s"), (13, "long text here " * 60_000, None, None)]
+    for docs in (odd_documents(spark, rows), odd_documents(spark, [])):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            found = stage(spark, docs, small_dir)
+            assert found.dtypes == docs.dtypes
+            ids = {r["doc_id"] for r in found.collect()}
+            assert ids >= ({r[0] for r in clean} if docs.count() else set())
+        corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).collect()

@@ -57,6 +57,16 @@ def test_lone_periodic_texts(spark):
     check(spark, [(1, "abcde" * 23), (2, "abcde" * 23)])
 
 
+def test_documents_keep_their_columns(spark):
+    rows = random_texts(6)
+    docs = spark.createDataFrame([(t, i, i % 3, "x") for i, t in rows], "text string, doc_id long, parts int, kept string")
+    left = {r["doc_id"]: r["kept"] for r in repeats.without_repeats(docs).collect()}
+    found = repeats.with_texts_cut(docs)
+    assert found.dtypes == docs.dtypes
+    want = {(None if t is None else left[i], i, i % 3, "x") for i, t in rows}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_no_documents(spark):
     check(spark, [])
     check(spark, [(1, None), (2, "")])

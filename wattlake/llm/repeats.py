@@ -260,19 +260,23 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     return copies.union(compared).union(repeated.select("doc_id", "start", F.lit(1).alias("windows")))
 
 
+def _without(text: pa.Scalar, parts: pa.Scalar) -> tuple[bytes, bytes, int]:
+    """The bytes of a text, those left without its repeated parts, and the number of runs removed."""
+    data = text.as_buffer().to_pybytes() if text.is_valid else b""
+    kept, spans, end, last = [], 0, 0, -1
+    for start, windows in sorted((p["start"], p["windows"]) for p in parts.as_py() or ()):
+        if start > last:
+            kept.append(data[end:start])
+            spans += 1
+        end = last = max(last, start + windows + LENGTH - 1)
+    return data, b"".join(kept) + data[end:], spans
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, parts in zip(batch["text"], batch["parts"], strict=True):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            kept, spans, end = [], 0, 0
-            last = -1
-            for start, windows in sorted((p["start"], p["windows"]) for p in parts.as_py() or ()):
-                if start > last:
-                    kept.append(data[end:start] if last >= 0 else data[:start])
-                    spans += 1
-                end = last = max(last, start + windows + LENGTH - 1)
-            kept = b"".join(kept) + data[end:]
+            data, kept, spans = _without(text, parts)
             rows.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         columns = list(zip(*rows, strict=True)) or [()] * 5
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -282,6 +286,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _parts_per_text(docs: DataFrame) -> DataFrame:
+    return repeated_parts(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
+
+
+def with_texts_cut(docs: DataFrame) -> DataFrame:
+    """The documents with their repeated bytes removed from `text`, and all their columns.
+
+    The same bytes go as in `without_repeats`, and a character that a cut splits goes as a whole.  Texts without repeats are unchanged,
+    null ones too.  The texts are joined once with the places to cut.
+    """
+
+    @F.arrow_udf("string")
+    def left(text: pa.Array, parts: pa.Array) -> pa.Array:
+        cut = lambda t, p: _without(t, p)[1].decode(errors="ignore") if p.is_valid and t.is_valid else t.as_py()
+        return pa.array([cut(t, p) for t, p in zip(text, parts, strict=True)], pa.string())
+
+    own = "parts"
+    while own in docs.columns:
+        own += "_"
+    joined = docs.join(_parts_per_text(docs).withColumnRenamed("parts", own), "doc_id", "left")
+    return joined.withColumn("text", left("text", own)).select(docs.columns)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document (`doc_id`, `text`): what is left once repeated bytes are removed.
 
@@ -290,8 +317,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Texts count as UTF-8 bytes, a null text as empty; texts under 100 bytes stay whole.  Repeats are
     judged on the input, not on what is left.  Ids must be unique and not null; other columns are ignored.
     """
-    parts = repeated_parts(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
     texts = docs.where("doc_id is not null").select("doc_id", F.encode("text", "UTF-8").alias("text"))
-    return texts.join(parts, "doc_id", "left").mapInArrow(
+    return texts.join(_parts_per_text(docs), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )

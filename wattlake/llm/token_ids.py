@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wattlake.llm.words import blocks, words
+from wattlake.llm.words import block_hashes, blocks, words
 
 _KNOWN_WORDS = 1 << 21
 
@@ -65,7 +65,9 @@ def encoded(texts: pa.Array, path: str, end_id: int) -> Iterator[Encoded]:
     encoder = _encoder(path)
     for block in blocks(texts, 1 << 22):
         found = words(block)
-        numbers, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
+        # Special tokens are spelled in one case only, so words are told apart by their exact bytes.
+        exact = block_hashes(block.data, found.starts, found.ends)
+        numbers, first, place = np.unique(exact, return_index=True, return_inverse=True)
         data, starts, ends = block.data, found.starts[first], found.ends[first]
         spell = lambda i, data=data, starts=starts, ends=ends: data[starts[i] : ends[i]].tobytes().decode()
         place = encoder.places(numbers, spell)[place] if len(numbers) else place
