@@ -15,7 +15,7 @@ from wattlake.llm.decontaminate import contaminated
 from wattlake.llm.near_copies import near_copy_groups
 from wattlake.llm.packing import pack
 from wattlake.llm.queries import tokenizer_file
-from wattlake.llm.repeats import without_repeats
+from wattlake.llm.repeats import with_texts_cut
 
 LEAST_SCORE = 0.5
 """From this share on, a document's likeliest language outweighs all others together."""
@@ -39,8 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut text that an earlier document already has; a character that a cut splits goes as a whole."""
-    left = without_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    kept = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("kept", "text")).where("text <> ''")
+    kept = with_texts_cut(docs).where("text <> ''")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
