@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from hypothesis import given, settings
@@ -63,6 +64,13 @@ def test_only_one_json_object_is_a_payload(spark):
         '{"value": 1054.250}': "1054.250",
         '{"extra":{"value":5},"value":"12"}': "12",
         '{"freq":"a \\" b, {","value":7.50}': "7.50",
+        '{"a":[[1]],"value":1054.250}': "1054.250",
+        '{"a":{"b":{"value":1.10}},"value":-0.50}': "-0.50",
+        '{"a\\u0062\\"":1,"value":1E+3}': "1E+3",
+        '{"value":"5\\" 1.50"}': '5" 1.50',
+        '{"freq":"c:\\\\","value":2.0}': "2.0",
+        '\t {"value":"A"}\r\n': "A",
+        '{"value":"x"}\x0b': None,
         '{"freq":"A"}{"x":1}': None,
         '{"freq":"A"} junk}': None,
         "{'freq':'A'}": None,
@@ -74,11 +82,22 @@ def test_only_one_json_object_is_a_payload(spark):
         "": None,
     }
     rows = spark.createDataFrame([(k,) for k in lines], "data string").withColumn("p", payload.parse_payload("data"))
-    found = rows.select("data", payload.is_json_object("data", F.col("p")), payload.payload_text("data", F.col("p"), "value")).collect()
+    rows = rows.withColumn("n", payload.number_literals("data"))
+    found = rows.select("data", payload.is_json_object("data", F.col("p")), payload.payload_text(F.col("p"), F.col("n"), "value")).collect()
     assert {r[0]: r[2] for r in found} == lines
     assert {r[0] for r in found if r[1]} == {k for k, v in lines.items() if v}
 
 
+def test_number_literals_stay_as_written(spark):
+    rng = random.Random(8)
+    digits = lambda most: "".join(rng.choices("0123456789", k=rng.randint(1, most)))
+    numbers = {str(int(digits(22))) for _ in range(300)} | {f"{int(digits(9))}.{digits(9)}" for _ in range(600)}
+    numbers |= {"-" + n for n in numbers} | {n + e for n in list(numbers)[:50] for e in ("e5", "E-3", "e+2")}
+    rows = spark.createDataFrame([(n, f'{{"freq":"A","value":{n}}}') for n in numbers], "number string, data string")
+    rows = rows.withColumn("p", payload.parse_payload("data")).withColumn("n", payload.number_literals("data"))
+    assert rows.where(~payload.payload_text(F.col("p"), F.col("n"), "value").eqNullSafe(F.col("number"))).collect() == []
+
+
 def test_a_final_line_break_is_not_part_of_a_number(spark):
     row = spark.createDataFrame([("2000\n",)], "t string").select(codes.four_digit_year("t"), codes.whole_number_int("t", trim=False), codes.decimal_double("t"))
     assert tuple(row.first()) == (None, None, None)

@@ -35,7 +35,7 @@ def parse_payload(data: Column | str) -> Column:
     """
     col = F.col(data) if isinstance(data, str) else data
     pair = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_MARKER}":"1"}}]')), _PARSE_SCHEMA, _STRICT)
-    text = F.trim(col)
+    text = F.trim(col, F.lit(" \t\r\n"))
     whole = lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))[_MARKER] == "1") & text.startswith("{") & text.endswith("}")
     return F.get(F.transform(F.array(pair), lambda x: F.when(whole(x), F.get(x, F.lit(0)))), F.lit(0))
 
@@ -45,23 +45,29 @@ def is_json_object(data: Column | str, parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_MEMBERS = rf"(?:{_STRING}\s*:\s*(?:{_STRING}|\{{[^{{}}]*+\}}|\[[^\[\]]*+\]|[^\s\",{{}}\[\]]++)\s*,\s*)*"
+_ESCAPED_MARK = r'\\[\\"]'
+_STRING_OR_NUMBER = r'"([^"]*+)"|(-?[0-9][0-9.eE+\-]*+)'
+_NUMBER = r"^-?[0-9][0-9.eE+\-]*$"
+# Numbers that a JSON parser may write otherwise: trailing zeros, exponents, minus zero, many digits, small fractions.
+_REWRITTEN = r"\.[0-9]+0(?![0-9])|[0-9][eE]|-0|[0-9.]{9}|(?<![0-9])0\.00"
+_TEXTS = T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS])
 
 
-def number_literal(data: Column | str, key: str) -> Column:
-    """The number literal of top-level `key` exactly as written, or '' when not a number.
+def number_literals(data: Column | str) -> Column:
+    """Struct of the declared keys in which numbers stand exactly as written (1054.250).
 
-    Also '' if a value with deeper nesting precedes the key; its parsed text is used then.
+    Numbers are put in quotes before parsing, wherever they stand.  To tell them from digits inside a string, escaped
+    quotes and backslashes are blanked first, so only the numbers of this struct are of use.  Null if parsing the line as it is
+    keeps all its numbers.
     """
     col = F.col(data) if isinstance(data, str) else data
-    return F.regexp_extract(col, rf'(?s)^\s*\{{\s*{_MEMBERS}"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+    plain = F.regexp_replace(col, _ESCAPED_MARK, "__")
+    return F.when(col.rlike(_REWRITTEN), F.from_json(F.regexp_replace(plain, _STRING_OR_NUMBER, '"$1$2"'), _TEXTS))
 
 
-def payload_text(data: Column | str, parsed: Column, key: str) -> Column:
+def payload_text(parsed: Column, literals: Column, key: str) -> Column:
     """Text of `key`: a string's characters unchanged, a number's literal as written."""
-    literal = number_literal(data, key)
-    return F.when(parsed[key].isNull(), F.lit(None).cast("string")).when(literal != "", literal).otherwise(parsed[key])
+    return F.when(parsed[key].isNotNull() & literals[key].rlike(_NUMBER), literals[key]).otherwise(parsed[key])
 
 
 def typed_fields(text: dict[str, Column]) -> dict[str, Column]:

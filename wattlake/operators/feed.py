@@ -14,6 +14,7 @@ from wattlake.contracts import CODE_LIST_FEEDS, OBSERVATION_COLUMNS
 from wattlake.functions.codes import utc_date, whole_number_int
 from wattlake.functions.payload import (
     is_json_object,
+    number_literals,
     parse_payload,
     payload_text,
     rejection_reason,
@@ -31,9 +32,11 @@ def payload_texts(feed: DataFrame, literal_keys: tuple[str, ...] = ()) -> DataFr
     """
     parsed = feed.withColumn("_p", parse_payload("data"))
     parsed = parsed.withColumn("ok", is_json_object("data", F.col("_p")))
+    if literal_keys:
+        parsed = parsed.withColumn("_numbers", number_literals("data"))
     texts = []
     for key in OBSERVATION_COLUMNS:
-        text = payload_text("data", F.col("_p"), key) if key in literal_keys else F.col("_p")[key]
+        text = payload_text(F.col("_p"), F.col("_numbers"), key) if key in literal_keys else F.col("_p")[key]
         texts.append(F.when(F.col("ok"), text).alias(f"t_{key}"))
     return parsed.select(*feed.columns, "ok", *texts)
 
