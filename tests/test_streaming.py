@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.contracts import FEED_LINE_SCHEMA, OBSERVATION_COLUMNS
+from wattlake.contracts import FEED_LINE_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from wattlake.lake import Lake
 from wattlake.operators import feed as feed_ops
+from wattlake.sinks.observations import LoadConflict, ObservationTable
 from wattlake.streaming import feeds
 
 T0 = datetime(2024, 6, 1, 12, 0, 0)
@@ -66,17 +69,7 @@ def rows_of(name: str):
     return [line(ab, em, name, modified, i + 1, data) for i, (ab, em, data) in enumerate(records)]
 
 
-def land(spark, landing: str, name: str) -> None:
-    """Write one landed file as a `feed_file=<name>` folder with its landing time as mtime."""
-    df = spark.createDataFrame(rows_of(name), FEED_LINE_SCHEMA)
-    df.coalesce(1).write.mode("append").partitionBy("feed_file").parquet(landing)
-    stamp = FILES[name][0].replace(tzinfo=timezone.utc).timestamp()
-    folder = os.path.join(landing, f"feed_file={name}")
-    for f in os.listdir(folder):
-        os.utime(os.path.join(folder, f), (stamp, stamp))
-
-
-def land_as_sent(landing: str, name: str) -> None:
+def land(landing: str, name: str) -> None:
     """Write one file the way the sync service does: enveloped JSON lines under a name with an underscore."""
     os.makedirs(landing, exist_ok=True)
     path = os.path.join(landing, name)
@@ -84,6 +77,8 @@ def land_as_sent(landing: str, name: str) -> None:
         for ab_id, emitted, data in FILES[name][1]:
             millis = int(emitted.replace(tzinfo=timezone.utc).timestamp() * 1000)
             f.write(f'{{"_airbyte_ab_id": "{ab_id}", "_airbyte_emitted_at": {millis}, "_airbyte_data": {data}}}\n')
+    stamp = FILES[name][0].replace(tzinfo=timezone.utc).timestamp()
+    os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture()
@@ -98,10 +93,10 @@ def all_lines(spark):
 
 def test_dedup_passes_each_record_once_across_restarts(spark, run_dir):
     names = list(FILES)
-    land(spark, f"{run_dir}/landing", names[0])
+    land(f"{run_dir}/landing", names[0])
     feeds.dedup_records(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     for name in names[1:]:
-        land(spark, f"{run_dir}/landing", name)
+        land(f"{run_dir}/landing", name)
     out = feeds.dedup_records(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     again = feeds.dedup_records(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     ids = sorted(r.ab_id for r in out.collect())
@@ -111,10 +106,10 @@ def test_dedup_passes_each_record_once_across_restarts(spark, run_dir):
 
 def test_energy_per_year_equals_batch_and_survives_restart(spark, run_dir):
     names = list(FILES)
-    land(spark, f"{run_dir}/landing", names[0])
+    land(f"{run_dir}/landing", names[0])
     feeds.energy_per_year(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     for name in names[1:]:
-        land(spark, f"{run_dir}/landing", name)
+        land(f"{run_dir}/landing", name)
     streamed = feeds.energy_per_year(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     typed = feed_ops.type_feed(all_lines(spark)).filter("accepted").dropDuplicates(["ab_id"])
     batch = typed.filter(F.col("time_period").isNotNull()).groupBy("time_period").agg(
@@ -128,7 +123,7 @@ def test_energy_per_year_equals_batch_and_survives_restart(spark, run_dir):
 
 def test_daily_counts_count_late_records_in_their_day(spark, run_dir):
     for name in FILES:
-        land(spark, f"{run_dir}/landing", name)
+        land(f"{run_dir}/landing", name)
     out = {r.day.isoformat(): (r.records, r.accepted, r.rejected) for r in feeds.daily_counts(
         spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck"
     ).collect()}
@@ -139,7 +134,7 @@ def test_daily_counts_count_late_records_in_their_day(spark, run_dir):
 
 def test_late_records_use_the_watermark_of_earlier_files(spark, run_dir):
     for name in FILES:
-        land(spark, f"{run_dir}/landing", name)
+        land(f"{run_dir}/landing", name)
     out = {r.ab_id: r for r in feeds.late_records(
         spark, f"{run_dir}/landing", f"{run_dir}/late", f"{run_dir}/state", f"{run_dir}/ck"
     ).collect()}
@@ -161,11 +156,11 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
         "time_period int, value double, unit_mult int, obs_status string, conversion_factor double",
     )
     names = list(FILES)
-    land_as_sent(f"{run_dir}/landing", names[1])
+    land(f"{run_dir}/landing", names[1])
     args = (manifest, history, f"{run_dir}/silver", f"{run_dir}/quarantine", f"{run_dir}/ck")
     feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
     for name in (names[0], names[2]):
-        land_as_sent(f"{run_dir}/landing", name)
+        land(f"{run_dir}/landing", name)
     # A file may arrive with a time long before that of files already loaded.
     os.utime(f"{run_dir}/landing/{names[0]}", (0, 0))
     out = feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
@@ -189,3 +184,52 @@ def test_incremental_load_equals_batch_load(spark, run_dir):
     assert [(r.feed_file, r.line_no) for r in spark.read.parquet(f"{run_dir}/quarantine").collect()] == [(names[2], 3)]
     rerun = feeds.incremental_load(spark, f"{run_dir}/landing", *args, max_files_per_trigger=1)
     assert rerun.count() == len(rows)
+
+
+OBSERVATION = ("A", 4, "7000", "01", "GWHR", 2000, 10.0, 0, None, 3.6)
+
+
+def test_stored_years_are_read_without_shuffling_them(spark, run_dir):
+    table = ObservationTable(spark, f"{run_dir}/silver")
+    rows = [(*OBSERVATION[:5], year, float(v), 0, None, 3.6) for year in (2000, 2001, None) for v in range(4)]
+    stored = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    table.append(stored, "first")
+    table.append(stored.limit(1), "first")
+    batch = spark.createDataFrame([rows[0], rows[0], (*OBSERVATION[:5], 2000, 99.0, 0, None, 3.6), rows[-1]], OBSERVATION_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = table.missing(batch)
+        assert [r.value for r in missing.collect()] == [99.0]
+        plan = missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    stored_side = plan[plan.index("Final Plan") : plan.index("Initial Plan")].split("SortMergeJoin")[1]
+    scan = stored_side[stored_side.index("FileScan parquet") :]
+    assert "time_period" in scan and "2000" in scan and "2001" not in scan
+    before_scan = stored_side[: stored_side.index("FileScan parquet")].rsplit("+- *", 3)
+    assert "Exchange" not in "".join(before_scan[-2:])
+    table.append(missing, "second")
+    ids = sorted(r.id for r in table.read().collect())
+    assert ids == list(range(1, 14))
+
+
+def test_one_of_two_writers_appends_and_publishes(spark, run_dir):
+    table = ObservationTable(spark, f"{run_dir}/silver")
+    rows = spark.createDataFrame([OBSERVATION], OBSERVATION_SCHEMA)
+    table.append(rows, "first")
+    lake = Lake(spark, f"{run_dir}/lake")
+
+    def append(k):
+        try:
+            table.append(rows.withColumn("value", F.lit(float(k))), f"load-{k}")
+        except LoadConflict:
+            return False
+        return True
+
+    with ThreadPoolExecutor(4) as pool:
+        published = list(pool.map(lambda k: lake.publish_if_absent(rows, "bronze", "once"), range(4)))
+        appended = list(pool.map(append, range(4)))
+    assert sum(published) == 1 and lake.read("bronze", "once").count() == 1
+    stored = table.read().collect()
+    assert len(stored) == 1 + sum(appended) == len({r.id for r in stored}) and any(appended)

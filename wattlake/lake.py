@@ -8,9 +8,12 @@ checkpoint folder.  Nothing here uses a machine-local temporary folder.
 
 from __future__ import annotations
 
+import errno
+import os
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_KEY = "spark.wattlake.lake.root"
@@ -28,12 +31,61 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop(spark, path)
     return bool(fs.exists(jpath))
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The path's file system and the path as an object of it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern; none if its folder is missing."""
+    fs, jpath = _hadoop(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(jpath) or []]
+
+
+def move_unless_exists(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder its final name in one step; False if that name is taken.
+
+    The folder must not be empty.  HDFS and local disks let only one of several callers succeed.  Object stores
+    don't rename in one step, so there writers must be kept apart by other means.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, from_path = _hadoop(spark, source)
+    to_path = _hadoop(spark, target)[1]
+    fs.mkdirs(to_path.getParent())
+    if fs.getScheme() == "file":
+        # Hadoop copies into an existing local folder instead of failing.
+        try:
+            os.rename(from_path.toUri().getPath(), to_path.toUri().getPath())
+        except OSError as error:
+            if error.errno not in (errno.ENOTEMPTY, errno.EEXIST):
+                raise
+            return False
+        return True
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(from_path, to_path, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception.getClass()):
+            raise
+        return False
+    return True
+
+
+def create_unless_exists(spark: SparkSession, folder: str, file: str) -> bool:
+    """Create a folder with one empty file in it, both in one step; False if the folder is there already."""
+    parent, name = folder.rsplit("/", 1)
+    staged = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    fs, path = _hadoop(spark, f"{staged}/{file}")
+    fs.create(path).close()
+    return move_unless_exists(spark, staged, folder)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -90,10 +142,7 @@ class Lake:
 
     def version(self, layer: str, table: str) -> str | None:
         """The folder of the latest committed version, if there is one."""
-        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(self.path(layer, table), "v*", "_SUCCESS"))
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = [str(status.getPath().getParent().toString()) for status in fs.globStatus(pattern) or []]
-        return max(found, default=None)
+        return max((path.rsplit("/", 1)[0] for path in glob(self.spark, _join(self.path(layer, table), "v*", "_SUCCESS"))), default=None)
 
     def read(self, layer: str, table: str) -> DataFrame:
         version = self.version(layer, table)
@@ -111,12 +160,19 @@ class Lake:
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Add rows to the latest version, or start the table with them."""
-        df.write.mode("append").parquet(self.version(layer, table) or self.new_version(layer, table))
+        """Add rows to the table, or start it with them.
+
+        The new version holds the earlier rows too, so that readers find either all new rows or none.
+        """
+        self.replace(self.read(layer, table).unionByName(df) if self.exists(layer, table) else df, layer, table)
 
     def publish_if_absent(self, df: DataFrame, layer: str, table: str) -> bool:
-        """Write only when the table does not exist yet; True when written."""
+        """Write only when the table does not exist yet; True when written.
+
+        Of several writers at once, exactly one publishes: all but the first to finish find the name of the first version taken.
+        """
         if self.exists(layer, table):
             return False
-        self.replace(df, layer, table)
-        return True
+        staged = _join(self.path(layer, table), f"_unpublished-{uuid.uuid4().hex}")
+        df.write.parquet(staged)
+        return move_unless_exists(self.spark, staged, _join(self.path(layer, table), f"v{0:020d}-first"))

@@ -3,7 +3,7 @@
 The sync service names its files with a leading underscore
 (`_raw_<feed>_<date>_<n>.jsonl`), and Spark's file readers treat such names
 as hidden and return no rows for them.  `landed_lines` therefore reads them
-through a small Python data source that lists the folder on the driver (names
+through a small Python data source, in one go or as a stream.  It lists the folder on the driver (names
 and sizes only) and reads byte ranges of the files in separate tasks.
 Everything after that, unwrapping the envelope and typing the payload, is
 Spark expressions.
@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from wattlake.contracts import FEEDS
-from wattlake.lake import materialize
 
 FEED_FILE_PATTERN = re.compile(r"^_?(?:airbyte_)?raw_(?P<feed>[a-z]+)")
 
@@ -54,106 +56,143 @@ def list_landed_files(path: str) -> list[tuple[str, str, datetime, int]]:
 
 
 # Bytes per read task; a larger file is read by several tasks.
-DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
-_CHUNK = 1 << 20
-
-SPLIT_SCHEMA = "file_name string, file_path string, file_modified_at timestamp, split int, split_line int, line string"
-
-
-class _FileSplit(InputPartition):
-    def __init__(self, name: str, path: str, modified: datetime | None, start: int, end: int, index: int):
-        super().__init__((path, index))
-        self.name = name
-        self.path = path
-        self.modified = modified
-        self.start = start
-        self.end = end
-        self.index = index
-
-
-def _first_line_start(f, start: int) -> int | None:
-    """Offset of the first line that starts at or after `start` (None when there is none)."""
-    if start == 0:
-        return 0
-    f.seek(start - 1)
-    if f.read(1) == b"\n":
-        return start
-    pos = start
-    while True:
-        data = f.read(_CHUNK)
-        if not data:
-            return None
-        i = data.find(b"\n")
-        if i >= 0:
-            return pos + i + 1
-        pos += len(data)
-
-
-def _lines_in_split(f, start: int, end: int):
-    """Lines whose first byte lies in [start, end), read in chunks; a line may run past `end`."""
-    begin = _first_line_start(f, start)
-    if begin is None or begin >= end:
-        return
-    f.seek(begin)
-    pos = begin
-    buf = b""
-    while True:
+DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
+_CHUNK = 1 << 22
+
+LINE_SCHEMA = "file_name string, file_path string, file_modified_at timestamp, line_no int, line string"
+
+
+class _FileRange(InputPartition):
+    """The lines of a file whose first byte lies from `start` up to, but not at, `end`."""
+
+    def __init__(self, name: str, path: str, modified: float | None, start: int, end: int):
+        super().__init__((path, start))
+        self.name, self.path, self.modified, self.start, self.end = name, path, modified, start, end
+
+
+def _ranges(files: Iterable[tuple[str, str, float | None, int]], split_bytes: int) -> list[_FileRange]:
+    """The byte ranges of files given by name, path, modification time and size."""
+    return [
+        _FileRange(name, path, modified, start, min(size, start + split_bytes))
+        for name, path, modified, size in files
+        for start in range(0, size, split_bytes)
+    ]
+
+
+def _numbered_lines(f, start: int, end: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The lines that begin from `start` up to `end`, in parts, each with the number of its first line.
+
+    The line breaks before `start` are counted here, so ranges of one file don't wait for each other.
+    """
+    number, at, last = 1, 0, b"\n"
+    while at < start:
+        data = f.read(min(_CHUNK, start - at))
+        number, at, last = number + data.count(b"\n"), at + len(data), data[-1:]
+    begun, rest = last != b"\n", b""
+    while at < end or begun:
         data = f.read(_CHUNK)
-        buf = buf + data if buf else data
-        offset = 0
-        while True:
-            i = buf.find(b"\n", offset)
-            if i < 0:
-                break
-            if pos >= end:
-                return
-            yield buf[offset:i].rstrip(b"\r")
-            pos += i + 1 - offset
-            offset = i + 1
-        buf = buf[offset:]
+        lines = (rest + data).split(b"\n")
+        rest = lines.pop() if data else b""
+        if not data and not lines[-1]:
+            lines.pop()
+        if begun and lines:
+            at += len(lines.pop(0)) + 1
+            number, begun = number + 1, False
+        starts = at + np.cumsum([0, *(len(x) + 1 for x in lines)])
+        mine = int(np.searchsorted(starts[:-1], end))
+        if mine:
+            yield number, lines[:mine]
+        number, at = number + len(lines), int(starts[-1])
         if not data:
-            if buf and pos < end:
-                yield buf.rstrip(b"\r")
-            return
-        if pos >= end:
             return
 
 
+def _read_range(root: str, part: _FileRange) -> Iterator[pa.RecordBatch]:
+    filesystem, _ = _filesystem(root)
+    modified = None if part.modified is None else datetime.fromtimestamp(part.modified, timezone.utc)
+    with filesystem.open_input_stream(part.path) as f:
+        for number, lines in _numbered_lines(f, part.start, part.end):
+            n = len(lines)
+            texts = pa.array([x.rstrip(b"\r").decode("utf-8", "replace") for x in lines], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part.name] * n),
+                    pa.array([part.path] * n),
+                    pa.array([modified] * n, pa.timestamp("us", "UTC")),
+                    pa.array(np.arange(number, number + n, dtype=np.int32)),
+                    texts,
+                ],
+                names=["file_name", "file_path", "file_modified_at", "line_no", "line"],
+            )
+
+
+def _listed(root: str) -> list[tuple[str, str, float | None, int]]:
+    return [(name, path, modified and modified.timestamp(), size) for name, path, modified, size in list_landed_files(root)]
+
+
 class _LandedLinesReader(DataSourceReader):
-    def __init__(self, root: str, split_bytes: int, only: set[str] | None):
-        self.root = root
-        self.split_bytes = split_bytes
-        self.only = only
+    def __init__(self, root: str, split_bytes: int):
+        self.root, self.split_bytes = root, split_bytes
 
     def partitions(self):
-        splits = []
-        for name, path, modified, size in list_landed_files(self.root):
-            if self.only is not None and path not in self.only:
-                continue
-            pieces = max(1, -(-size // self.split_bytes))
-            for i in range(pieces):
-                start = i * self.split_bytes
-                splits.append(_FileSplit(name, path, modified, start, min(size, start + self.split_bytes), i))
-        return splits
-
-    def read(self, split: _FileSplit | None):
+        return _ranges(_listed(self.root), self.split_bytes)
+
+    def read(self, part: _FileRange | None):
         # Without any file to read, Spark still asks once.
-        if split is None:
-            return
-        filesystem, _ = _filesystem(self.root)
-        modified = split.modified.replace(tzinfo=None) if split.modified else None
-        with filesystem.open_input_file(split.path) as f:
-            for number, raw in enumerate(_lines_in_split(f, split.start, split.end)):
-                yield (split.name, split.path, modified, split.index, number, raw.decode("utf-8", "replace"))
+        return iter(()) if part is None else _read_range(self.root, part)
+
+
+class _LandedLinesStream(DataSourceStreamReader):
+    """Follows a folder by a log of its files.  An offset is the number of log entries read.
+
+    Each entry names files that are in no earlier one, in order of modification time, and never changes.  So a file
+    is read once, whatever its name or age, and a replayed batch reads the same files.
+    """
+
+    def __init__(self, root: str, log: str, split_bytes: int, files_per_entry: int):
+        self.root, self.log, self.split_bytes, self.files_per_entry = root, log, split_bytes, files_per_entry
+        self.filesystem, self.log_path = _filesystem(log)
+        self.filesystem.create_dir(self.log_path, recursive=True)
+        self.entries = sum(1 for info in self._infos() if info.base_name.endswith(".json"))
+        self.known = {file[1] for number in range(1, self.entries + 1) for file in self._entry(number)}
+
+    def _infos(self):
+        from pyarrow import fs
+
+        return self.filesystem.get_file_info(fs.FileSelector(self.log_path))
+
+    def _entry(self, number: int) -> list[list]:
+        with self.filesystem.open_input_stream(f"{self.log_path}/{number:08d}.json") as f:
+            return json.loads(f.read())
+
+    def initialOffset(self) -> dict:
+        return {"entries": 0}
+
+    def latestOffset(self) -> dict:
+        new = [file for file in _listed(self.root) if file[1] not in self.known]
+        if new:
+            new = new[: self.files_per_entry or None]
+            path = f"{self.log_path}/{self.entries + 1:08d}"
+            with self.filesystem.open_output_stream(f"{path}.part") as f:
+                f.write(json.dumps(new).encode())
+            self.filesystem.move(f"{path}.part", f"{path}.json")
+            self.entries += 1
+            self.known |= {file[1] for file in new}
+        return {"entries": self.entries}
+
+    def partitions(self, start: dict, end: dict):
+        files = (tuple(file) for number in range(start["entries"] + 1, end["entries"] + 1) for file in self._entry(number))
+        return _ranges(files, self.split_bytes)
+
+    def read(self, part: _FileRange):
+        return _read_range(self.root, part)
 
 
 class LandedLinesSource(DataSource):
     """Data source `landed_lines`: text lines of every file under `path`, hidden names included.
 
-    Each file is cut into byte ranges of `splitBytes`; a line belongs to the
-    range holding its first byte, so every line is read exactly once and a
-    large file is read by several tasks.  `files`, a JSON list of full paths,
-    limits the read to these files.
+    Files are read in byte ranges of `splitBytes`, each by its own task, and handed over in Arrow batches.  As a stream, it
+    keeps its log of files in the folder `log`, and takes at most `filesPerTrigger` files at a time.
     """
 
     @classmethod
@@ -161,54 +200,30 @@ class LandedLinesSource(DataSource):
         return "landed_lines"
 
     def schema(self) -> str:
-        return SPLIT_SCHEMA
+        return LINE_SCHEMA
 
-    def reader(self, schema) -> DataSourceReader:
-        only = self.options.get("files")
-        split_bytes = int(self.options.get("splitBytes", DEFAULT_SPLIT_BYTES))
-        return _LandedLinesReader(self.options["path"], split_bytes, None if only is None else set(json.loads(only)))
+    def _split_bytes(self) -> int:
+        return int(self.options.get("splitBytes", DEFAULT_SPLIT_BYTES))
 
+    def reader(self, schema) -> DataSourceReader:
+        return _LandedLinesReader(self.options["path"], self._split_bytes())
 
-# Largest number of byte ranges whose line offsets are shipped to every task.
-OFFSETS_BROADCAST_MAX = 200_000
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        files = int(self.options.get("filesPerTrigger", 0))
+        return _LandedLinesStream(self.options["path"], self.options["log"], self._split_bytes(), files)
 
 
-def landed_lines(
-    spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLIT_BYTES, only: list[str] | None = None
-) -> DataFrame:
-    """All lines of the files landed under `path`, with file name, path, modification time and line number.
+def landed_lines(spark: SparkSession, path: str, split_bytes: int = DEFAULT_SPLIT_BYTES) -> DataFrame:
+    """All lines of the files landed under `path`, with file name, path, modification time and line number."""
+    spark.dataSource.register(LandedLinesSource)
+    return spark.read.format("landed_lines").option("path", path).option("splitBytes", str(split_bytes)).load()
 
-    `only` limits the read to the files with these full paths.
 
-    When every file fits in one byte range, a line's number is its position in
-    that range.  Otherwise the lines are read once into the shared checkpoint
-    folder and numbered from per-range line counts.  The offsets table has one
-    row per range (a number known from the listing), so it is broadcast only
-    below a fixed bound; no file is gathered in one task to number its lines.
-    """
+def landed_stream(spark: SparkSession, path: str, log: str, files_per_trigger: int = 0) -> DataFrame:
+    """The same lines as a stream of files as they land; `log` is a folder that belongs to this stream's checkpoint."""
     spark.dataSource.register(LandedLinesSource)
-    reader = spark.read.format("landed_lines").option("path", path).option("splitBytes", str(split_bytes))
-    if only is not None:
-        reader = reader.option("files", json.dumps(only))
-    raw = reader.load()
-    wanted = None if only is None else set(only)
-    listed = [(file, size) for _, file, _, size in list_landed_files(path) if wanted is None or file in wanted]
-    pieces = [max(1, -(-size // split_bytes)) for _, size in listed]
-    columns = ["file_name", "file_path", "file_modified_at"]
-    if all(p == 1 for p in pieces):
-        return raw.select(*columns, (F.col("split_line") + 1).cast("int").alias("line_no"), "line")
-    stored = materialize(raw, "landed-lines")
-    counts = stored.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("file_path").alias("_path"),
-        F.col("split").alias("_split"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    if sum(pieces) <= OFFSETS_BROADCAST_MAX:
-        offsets = F.broadcast(offsets)
-    numbered = stored.join(offsets, (F.col("file_path") == F.col("_path")) & (F.col("split") == F.col("_split")))
-    return numbered.select(*columns, (F.col("_offset") + F.col("split_line") + 1).cast("int").alias("line_no"), "line")
+    reader = spark.readStream.format("landed_lines").option("path", path).option("log", log)
+    return reader.option("filesPerTrigger", str(files_per_trigger)).load()
 
 
 def landing_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +244,7 @@ def landing_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def _emitted_at(text: Column) -> Column:
     """Envelope emission time: epoch milliseconds, or an ISO-8601 text."""
-    return F.when(text.rlike(r"^[0-9]+$"), F.timestamp_millis(text.cast("long"))).otherwise(F.to_timestamp(text))
+    return F.when(text.rlike(r"^[0-9]+$"), F.timestamp_millis(text.try_cast("long"))).otherwise(F.try_to_timestamp(text))
 
 
 def unwrap_envelopes(lines: DataFrame, id_field: str = "_airbyte_ab_id", time_field: str = "_airbyte_emitted_at", data_field: str = "_airbyte_data") -> DataFrame:
@@ -244,10 +259,14 @@ def unwrap_envelopes(lines: DataFrame, id_field: str = "_airbyte_ab_id", time_fi
     envelope = F.from_json("line", f"`{id_field}` string, `{time_field}` string, `{data_field}` string")
     raw_payload = F.regexp_extract("line", '"' + data_field + r'"\s*:\s*(\{.*\})\s*\}\s*$', 1)
     enveloped = F.coalesce(envelope[id_field], envelope[time_field]).isNotNull()
-    data = F.coalesce(F.nullif(raw_payload, F.lit("")), envelope[data_field], F.when(enveloped, "").otherwise(F.col("line")))
+    # A truncated payload spoils the whole line for a parser, but the fields before it are still legible.
+    legible = lambda pattern: F.nullif(F.regexp_extract("line", pattern, 1), F.lit(""))
+    field = lambda name: F.coalesce(envelope[name], legible(rf'^\s*\{{[^{{}}]*"{name}"\s*:\s*"?([^",{{}}]*)'))
+    broken = legible(rf'^\s*\{{[^{{}}]*"{data_field}"\s*:\s*(\{{.*)\}}\s*$')
+    data = F.coalesce(F.nullif(raw_payload, F.lit("")), envelope[data_field], F.when(enveloped, "").otherwise(F.coalesce(broken, "line")))
     return lines.select(
-        envelope[id_field].alias("ab_id"),
-        _emitted_at(envelope[time_field]).alias("emitted_at"),
+        field(id_field).alias("ab_id"),
+        _emitted_at(field(time_field)).alias("emitted_at"),
         F.col("file_name").alias("feed_file"),
         "file_modified_at",
         "line_no",
