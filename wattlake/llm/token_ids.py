@@ -16,7 +16,9 @@ import pyarrow as pa
 
 from wattlake.llm.words import block_hashes, blocks, words
 
-_KNOWN_WORDS = 1 << 21
+_KNOWN_WORDS = 1 << 20
+_ENCODED_AT_ONCE = 1 << 13
+"""The tokenizer's results take far more memory than the ids in them."""
 
 
 class _Encoder:
@@ -40,10 +42,14 @@ class _Encoder:
         at = np.searchsorted(self.numbers, numbers)
         new = np.flatnonzero(np.append(self.numbers, np.uint64(0))[at] != numbers) if len(self.numbers) else np.arange(len(numbers))
         if len(new):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([spell(i) for i in new.tolist()], add_special_tokens=False)]
-            count = np.array([len(x) for x in found])
+            found, counts = [self.ids], []
+            for part in np.split(new, range(_ENCODED_AT_ONCE, len(new), _ENCODED_AT_ONCE)):
+                ids = [e.ids for e in self.tokenizer.encode_batch_fast([spell(i) for i in part.tolist()], add_special_tokens=False)]
+                counts += map(len, ids)
+                found.append(np.fromiter((i for x in ids for i in x), np.uint32))
+            count = np.array(counts)
             first = len(self.ids) + np.cumsum(count) - count
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, count.sum())])
+            self.ids = np.concatenate(found)
             self.first, self.count = np.insert(self.first, at[new], first), np.insert(self.count, at[new], count)
             self.numbers = np.insert(self.numbers, at[new], numbers[new])
         return np.searchsorted(self.numbers, numbers)
