@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare_with_sql
 
+from wattlake.operators.tracing import merged_lines
 from wattlake.queries import feed
 
 CASES = [
@@ -21,6 +22,8 @@ CASES = [
     (feed.upsert_observations, feed.UPSERT_OBSERVATIONS_SQL),
     (feed.build_silver_observations, feed.BUILD_SILVER_OBSERVATIONS_SQL),
     (feed.assign_observation_ids, feed.ASSIGN_OBSERVATION_IDS_SQL),
+    (feed.merge_feed_files, feed.MERGE_FEED_FILES_SQL),
+    (feed.trace_landed_records, feed.TRACE_LANDED_RECORDS_SQL),
     (feed.silver_country_codes, feed.SILVER_COUNTRY_CODES_SQL),
     (feed.silver_code_lists, feed.SILVER_CODE_LISTS_SQL),
 ]
@@ -42,3 +45,12 @@ def test_days_are_utc_whatever_the_session_time_zone(spark, sf_dir):
 
     assert_same_rows(validated, duckdb_result(feed.VALIDATE_FEEDS_SQL, sf_dir))
     assert_same_rows(lag, duckdb_result(feed.FEED_LAG_REPORT_SQL, sf_dir))
+
+
+def test_merged_table_has_a_column_for_each_key(spark):
+    # Made-up lines: keys that differ in case, a repeated key, a nested value and a malformed line.
+    lines = ['{"a": 1, "A": "x"}', '{"a": 1, "a": 2, " b": {"c": [1]}}', '{"A": null}', '{"a"']
+    feed_lines = spark.createDataFrame([("f", i, text) for i, text in enumerate(lines)], "feed_file string, line_no int, data string")
+    merged = merged_lines(feed_lines, ["A", " b", "a"])
+    assert merged.columns == ["_feed_file", "_line_no", "A", " b", "a_2"]
+    assert sorted(tuple(r)[1:] for r in merged.collect()) == [(0, "x", None, "1"), (1, None, '{"c":[1]}', "1"), (2, None, None, None)]

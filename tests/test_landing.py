@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from wattlake.plans.gold import GOLD_TABLES, refresh_from_landing
@@ -123,8 +124,11 @@ def test_layer_tables_from_contracts(spark, scratch_dir):
     again = tables.create_layer_tables(spark, lake)
     assert again == names
     rows = spark.createDataFrame([("013", "Output"), ("13", "Capacity")], "code string, transaction string")
-    tables.reload_table(rows, "gold.transaction")
-    tables.reload_table(rows.limit(1), "gold.transaction")
+    tables.reload_table(rows, "gold.transaction", lake)
+    tables.reload_table(rows.limit(1), "gold.transaction", lake)
+    # A load that breaks off leaves the table as it was.
+    with pytest.raises(PySparkException):
+        tables.reload_table(rows.withColumn("code", F.raise_error(F.lit("made to fail"))), "gold.transaction", lake)
     assert spark.table("gold.transaction").count() == 1
     tables.append_rows(rows.select("transaction", "code"), "gold.transaction")
     assert spark.table("gold.transaction").count() == 3

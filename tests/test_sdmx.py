@@ -144,37 +144,40 @@ def test_series_positions_in_a_large_split_file(spark, scratch_dir):
     assert all(int(r.series_key[3].value) == r.series_pos for r in rows)
 
 
-def test_extract_from_service_end_to_end(spark, scratch_dir):
+def test_only_unfinished_groups_are_fetched_again(spark, scratch_dir):
     import os
 
     from wattlake.lake import Lake
-    from wattlake.plans.extract import extract_from_service
+    from wattlake.plans.extract import ExtractUnanswered, ingest_extracts
+
+    series = lambda area, *obs: _series("generic", [("FREQ", "A"), ("REF_AREA", area), ("COMMODITY", "ELECT"), ("TRANSACTION", "05")], "GWHR", obs)
+    folder = f"{scratch_dir}/service"
+    os.makedirs(folder, exist_ok=True)
+
+    def answer(group, body):
+        with open(f"{folder}/{group}.xml", "w", encoding="utf-8") as fh:
+            fh.write(_message("generic", body))
 
-    key = [("FREQ", "A"), ("REF_AREA", "004"), ("COMMODITY", "ELECT"), ("TRANSACTION", "05")]
-    other = [("FREQ", "A"), ("REF_AREA", "008"), ("COMMODITY", "COAL"), ("TRANSACTION", "05")]
-    body = _series("generic", key, "GWHR", [("1989", "1", ATTRS), ("1990", "2.50", ATTRS), ("2000", "3", ATTRS[:2])])
-    body += _series("generic", other, "GWHR", [("2000", "9", ATTRS)])
-    path = f"{scratch_dir}/service/consumption.xml"
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(_message("generic", body))
     requests = spark.createDataFrame(
-        [
-            ("consumption", "A", [], ["ELECT"], ["05"], 1990, 2022, f"file://{path}"),
-            ("missing", "A", [], [], [], 1990, 2022, f"file://{scratch_dir}/service/absent.xml"),
-        ],
+        [("consumption", "A", [], ["ELECT"], ["05"], 1990, 2022)],
         "request_name string, freq string, areas array<string>, commodities array<string>, "
-        "transactions array<string>, start_period int, end_period int, url string",
+        "transactions array<string>, start_period int, end_period int",
+    )
+    groups = spark.createDataFrame(
+        [("consumption", n, f"file://{folder}/{n}.xml") for n in (1, 2)], "request_name string, group_no int, url string"
     )
-    lake = Lake(spark, os.path.join(scratch_dir, "lake-service"))
-    rows = sorted(extract_from_service(requests, lake, timeout=2).collect(), key=lambda r: r.obs_pos)
-    assert [(r.request_name, r.time_period, r.value, r.obs_pos) for r in rows] == [
-        ("consumption", "1990", "2.50", 2),
-        ("consumption", "2000", "3", 3),
-    ]
-    assert rows[1].conversion_factor is None and rows[0].unit_mult == "0"
-    statuses = {r.request_name: r.status for r in lake.read("bronze", "extract_responses").collect()}
-    assert statuses["consumption"] == 200 and statuses["missing"] is None
+    lake = Lake(spark, f"{scratch_dir}/lake-service")
+    answer(1, series("004", ("1989", "1", ATTRS), ("1990", "2.50", ATTRS), ("2000", "3", ATTRS[:2])))
+    with pytest.raises(ExtractUnanswered):
+        ingest_extracts(requests, groups, lake, "june", attempts=1)
+    assert not lake.exists("bronze", "extracts")
+    # The first group's answer has changed meanwhile, but it is not asked for again.
+    answer(1, series("004", ("2001", "7", ATTRS)))
+    answer(2, series("008", ("2000", "", ATTRS)))
+    for _ in range(2):
+        rows = ingest_extracts(requests, groups, lake, "june", attempts=1).collect()
+        found = sorted((r.ref_area, r.time_period, r.value, r.conversion_factor is None) for r in rows)
+        assert found == [("004", "1990", "2.50", False), ("004", "2000", "3", True), ("008", "2000", "", False)]
 
 
 def test_extract_without_rows_replaces_the_stored_one(spark, scratch_dir):

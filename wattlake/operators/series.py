@@ -119,6 +119,30 @@ def forecast_next_year(current: DataFrame, min_obs: int = 5) -> DataFrame:
     )
 
 
+def backtest(current: DataFrame, min_obs: int = 5, most_ahead: int = 5) -> DataFrame:
+    """Errors of the trend forecast on past years, beside those of repeating the last value.
+
+    `current` carries `unit_measure`.  From each year with an observation and at least `min_obs` up to it, the observations up to
+    `most_ahead` years later are forecast by the line fitted to those up to that year.  One row per commodity, unit and years ahead.
+    """
+    # Years count from 2000, which keeps the sums of squares small and exact.
+    x, so_far = F.col("time_period") - 2000, _series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"n": F.count("*"), "x": F.sum(x), "y": F.sum("value"), "xx": F.sum(x * x), "xy": F.sum(x * F.col("value"))}
+    fitted = current.select("*", *[total.over(so_far).alias(f"_{name}") for name, total in sums.items()])
+    slope = (F.col("_n") * F.col("_xy") - F.col("_x") * F.col("_y")) / F.nullif(F.col("_n") * F.col("_xx") - F.col("_x") * F.col("_x"), F.lit(0))
+    fitted = fitted.withColumn("_slope", slope).withColumn("_start", (F.col("_y") - F.col("_slope") * F.col("_x")) / F.col("_n"))
+    origin = F.when(F.col("_n") >= min_obs, F.struct("time_period", "value", "_slope", "_start"))
+    before = _series_window().rangeBetween(-most_ahead, -1)
+    targets = fitted.withColumn("_origins", F.collect_list(origin).over(before)).withColumn("_from", F.explode("_origins"))
+    error = lambda forecast: F.avg(F.abs(forecast - F.col("value")))
+    ahead = (F.col("time_period") - F.col("_from.time_period")).cast("int")
+    return targets.groupBy("commodity", "unit_measure", ahead.alias("years_ahead")).agg(
+        F.count("*").alias("forecasts"),
+        error(F.col("_from._start") + F.col("_from._slope") * x).alias("trend_error"),
+        error(F.col("_from.value")).alias("plain_error"),
+    )
+
+
 def top_producers(current: DataFrame, k: int = 5) -> DataFrame:
     """The `k` countries with the largest production per commodity and year.
 

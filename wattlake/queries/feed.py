@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattlake.contracts import OBSERVATION_COLUMNS
 from wattlake.lake import Lake, read_table, scratch_path
 from wattlake.operators import feed as feed_ops
-from wattlake.operators import revisions, star
+from wattlake.operators import revisions, star, tracing
 from wattlake.plans import bronze, silver
 from wattlake.queries.gold import GOLD_COUNTRY_CODES_SQL, WHOLE_NUMBER_SQL
 
@@ -22,7 +22,9 @@ QUARANTINE = "quarantine"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "energy_feed")
+    """The landed lines, in enough partitions to parse them on all cores; a large table has them already."""
+    feed, cores = read_table(spark, data_dir, "energy_feed"), spark.sparkContext.defaultParallelism
+    return feed if feed.rdd.getNumPartitions() >= cores else feed.repartition(cores)
 
 
 def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +123,22 @@ def silver_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines merged into one table whatever columns their file had; returns what each file added or lost."""
+    feed, lake = _feed(spark, data_dir), Lake(spark)
+    changes = lake.replace(tracing.column_changes(feed), "reports", "electricity_columns")
+    keys = sorted(row.column_name for row in changes.select("column_name").distinct().collect())
+    lake.replace(tracing.merged_lines(feed, keys), "bronze", "electricity_merged")
+    return changes
+
+
+def trace_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, how many lines were dropped at which step and how many arrived in silver and gold."""
+    return tracing.line_outcomes(
+        _feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over views named after the input tables.
 
@@ -338,3 +356,27 @@ SILVER_CODE_LISTS_SQL = """
 SELECT 'commodity' AS list_name, code, commodity AS label FROM commodity_list
 UNION ALL SELECT 'transaction', code, "transaction" FROM flow_list
 """
+
+MERGE_FEED_FILES_SQL = f"""
+WITH k AS (SELECT feed_file, column_name, COUNT(*) AS lines FROM (
+             SELECT feed_file, unnest(list_distinct(json_keys(data))) AS column_name FROM ({PARSED_FEED_SQL}) WHERE ok) GROUP BY ALL),
+f AS (SELECT feed_file, lead(feed_file) OVER (ORDER BY MIN(file_modified_at), feed_file) AS next FROM energy_feed GROUP BY feed_file),
+p AS (SELECT f.next AS feed_file, k.column_name FROM k JOIN f USING (feed_file) WHERE f.next IS NOT NULL)
+SELECT COALESCE(k.feed_file, p.feed_file) AS feed_file, COALESCE(k.column_name, p.column_name) AS column_name,
+       COALESCE(k.lines, 0) AS lines, CASE WHEN p.feed_file IS NULL THEN 'added' WHEN k.feed_file IS NULL THEN 'lost' END AS change
+FROM k FULL JOIN p ON k.feed_file = p.feed_file AND k.column_name = p.column_name
+"""
+
+TRACE_LANDED_RECORDS_SQL = f"""
+WITH t AS (SELECT *, feed_file IN ({_LISTED_FILES_SQL}) AS listed, row_number() OVER (PARTITION BY ab_id) AS copy
+           FROM ({TYPED_FEED_SQL})),
+s AS (SELECT t.*, h.found FROM t LEFT JOIN (SELECT DISTINCT {_COLS}, true AS found FROM obs_history) h ON
+        {" AND ".join(f"h.{c} IS NOT DISTINCT FROM t.{c}" for c in _COLS.split(", "))}),
+r AS (SELECT *, CASE WHEN NOT listed THEN 'skipped' WHEN copy > 1 THEN 'copies' WHEN reason = 'malformed' THEN 'malformed'
+        WHEN reason IS NOT NULL THEN 'rejected' WHEN found THEN 'stored' END AS step FROM s),
+n AS (SELECT *, row_number() OVER (PARTITION BY step IS NULL, {_COLS} ORDER BY file_modified_at, feed_file, line_no, ab_id) AS k FROM r)
+SELECT feed_file, COUNT(*) AS lines, {", ".join(f"COUNT(*) FILTER (step = '{x}') AS {x}" for x in ("skipped", "copies", "malformed", "rejected", "stored"))},
+       COUNT(*) FILTER (step IS NULL AND k > 1) AS repeated, COUNT(*) FILTER (step IS NULL AND k = 1) AS added,
+       COUNT(*) FILTER (step IS NULL AND k = 1 AND {" + ".join(f"({c} IS NULL)::INT" for c in _COLS.split(", "))} <= 1) AS to_gold
+FROM n GROUP BY feed_file
+"""

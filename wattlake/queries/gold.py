@@ -9,11 +9,15 @@ the input tables; the tests compare both.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.lake import Lake, read_table, scratch_path
 from wattlake.operators import star, summaries
-from wattlake.plans.gold import GoldBuild, mart_totals, refresh_from_feeds
+from wattlake.plans import silver
+from wattlake.plans.gold import GOLD_TABLES, GoldBuild, mart_totals, refresh_from_feeds
+from wattlake.sinks import tables
 
 
 def gold_build(spark: SparkSession, data_dir: str, publish: bool = True) -> GoldBuild:
@@ -57,6 +61,23 @@ def refresh_gold_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_from_feeds(*tables, Lake(spark, scratch_path(spark, "gold-refresh")))
 
 
+def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the silver and gold tables in the catalog where missing and reload them; returns their columns."""
+    lake, build = Lake(spark), gold_build(spark, data_dir)
+    silver_tables = {
+        "silver.countrycodes": silver.silver_countries(build.area_list),
+        "silver.commodity": build.commodity_list.select("code", "commodity"),
+        "silver.transaction": build.flow_list.select("code", "transaction"),
+        "silver.electricity": build.observations,
+    }
+    names = tables.create_layer_tables(spark, lake)
+    build.tables()
+    frames = silver_tables | {f"gold.{name}": lake.read("gold", name) for name in GOLD_TABLES}
+    for name in names:
+        tables.reload_table(frames[name], name, lake)
+    return reduce(DataFrame.unionByName, [tables.table_columns(spark, name) for name in names])
+
+
 def electricity_complete_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold wide table built by one Spark SQL statement over temporary views (not stored)."""
     build = gold_build(spark, data_dir)

@@ -160,6 +160,12 @@ def renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.renewable_share(read_table(spark, data_dir, "obs_history"), read_table(spark, data_dir, "extract_requests"))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the trend forecast on past years, per commodity and years ahead, beside that of repeating the last value."""
+    history = read_table(spark, data_dir, "obs_history")
+    return series.backtest(series.current_observations(history, carry=("unit_measure",)))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over views named after the input tables.
 
@@ -381,3 +387,17 @@ k AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM e p WHERE p.ref_area = e.r
 SELECT commodity, main_flow, time_period, SUM(tj) AS total_tj, COUNT(DISTINCT ref_area) AS countries
 FROM k JOIN tops USING ("transaction") GROUP BY commodity, main_flow, time_period
 """
+
+BACKTEST_FORECASTS_SQL = """
+WITH c AS (SELECT * FROM obs_history WHERE ref_area IS NOT NULL AND commodity IS NOT NULL AND "transaction" IS NOT NULL
+             AND time_period IS NOT NULL AND value IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY ref_area, commodity, "transaction", time_period ORDER BY id DESC) = 1),
+f AS (SELECT *, COUNT(*) OVER w AS n, regr_slope(value, time_period - 2000) OVER w AS slope,
+        regr_intercept(value, time_period - 2000) OVER w AS start
+      FROM c WINDOW w AS (PARTITION BY ref_area, commodity, "transaction" ORDER BY time_period))
+SELECT t.commodity, t.unit_measure, CAST(t.time_period - o.time_period AS INTEGER) AS years_ahead, COUNT(*) AS forecasts,
+       AVG(ABS(o.start + o.slope * (t.time_period - 2000) - t.value)) AS trend_error, AVG(ABS(o.value - t.value)) AS plain_error
+FROM c t JOIN f o ON t.ref_area = o.ref_area AND t.commodity = o.commodity AND t."transaction" = o."transaction"
+  AND t.time_period - o.time_period BETWEEN 1 AND 5
+WHERE o.n >= 5 GROUP BY ALL
+"""

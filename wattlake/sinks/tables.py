@@ -9,6 +9,7 @@ keep its definition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattlake.contracts import COUNTRY_SCHEMA, SILVER_OBSERVATION_SCHEMA
@@ -19,7 +20,7 @@ _TEXT = T.StringType()
 
 def _mart(key: str, key_type: T.DataType, names: list[str]) -> T.StructType:
     return T.StructType(
-        [T.StructField("id", T.LongType()), T.StructField("position", T.IntegerType()), T.StructField(key, key_type)]
+        [T.StructField("id", T.LongType()), T.StructField(key, key_type)]
         + [T.StructField(n, T.DoubleType()) for n in names]
     )
 
@@ -75,15 +76,35 @@ def create_layer_tables(spark: SparkSession, lake: Lake) -> list[str]:
     for layer, tables in LAYER_TABLES.items():
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
         for table, schema in tables.items():
-            spark.sql(create_table_ddl(layer, table, schema, lake.path(layer, table)))
+            spark.sql(create_table_ddl(layer, table, schema, lake.path(f"catalog/{layer}", f"{table}/empty")))
             names.append(f"{layer}.{table}")
     return names
 
 
-def reload_table(df: DataFrame, name: str) -> None:
-    """Replace a catalog table's rows with `df`, matching columns by name."""
-    target = df.sparkSession.table(name)
-    df.select(*target.columns).write.insertInto(name, overwrite=True)
+def reload_table(df: DataFrame, name: str, lake: Lake) -> None:
+    """Replace a catalog table's rows with `df`, matching columns by name and keeping the table's definition.
+
+    The rows are written beside the earlier ones, and the table moves over to them in one step.  A load that fails
+    before leaves it as it was.
+    """
+    spark = df.sparkSession
+    layer, table = name.split(".")
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(name).schema])
+    path = lake.new_version(f"catalog/{layer}", table)
+    typed.write.parquet(path)
+    spark.sql(f"ALTER TABLE `{layer}`.`{table}` SET LOCATION '{path}'")
+
+
+def table_columns(spark: SparkSession, name: str) -> DataFrame:
+    """The columns of a catalog table as it declares them, and in how many rows each is filled."""
+    layer, table = name.split(".")
+    stored = spark.table(name)
+    shown = lambda kind: {"bigint": "long"}.get(kind.simpleString(), kind.simpleString())
+    filled = stored.agg(*[F.count(f"`{c}`") for c in stored.columns]).first()
+    rows = [(layer, table, f.name.lower(), i + 1, shown(f.dataType), n) for i, (f, n) in enumerate(zip(stored.schema, filled, strict=True))]
+    return spark.createDataFrame(
+        rows, "schema_name string, table_name string, column_name string, position int, data_type string, filled long"
+    )
 
 
 def append_rows(df: DataFrame, name: str) -> None:
