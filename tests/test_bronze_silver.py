@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from wattlake.contracts import FEED_LINE_SCHEMA
-from wattlake.lake import Lake
+from wattlake.lake import Lake, table_for
 from wattlake.operators import feed as feed_ops
 from wattlake.plans import bronze, silver
+from wattlake.queries import feed as feed_queries
+from wattlake.queries import gold as gold_queries
+from wattlake.queries import sdmx as sdmx_queries
 
 T = datetime(2024, 6, 1, 10, 0, 0)
 CLEAN = "_raw_electricity_20240601_0000000.jsonl"
@@ -87,6 +90,20 @@ def test_silver_append_is_idempotent(spark, scratch_dir):
     assert sorted(r.id for r in new) == [8, 9]
     assert {(r.ref_area, r.transaction, r.value) for r in new} == {(4, "013", 1054.25), (12, "01", 3.0)}
     silver.append_observations(feed, manifest, history, lake)
-    assert lake.read("silver", "electricity_appended").count() == 2
+    assert silver.observation_table(lake, "electricity_appended").read().count() == 2
     rejects = {r.ab_id: r.reason for r in lake.read("quarantine", "electricity_rejects").collect()}
     assert rejects == {"r3": "ref_area", "r4": "time_period", "r5": "too_long", "s2": "malformed"}
+
+
+def test_loads_give_the_same_rows_again_and_store_them_once(spark, small_dir):
+    lake = Lake(spark)
+    for job, name in (
+        (feed_queries.build_silver_observations, "electricity_appended"),
+        (sdmx_queries.load_extracts_to_silver, "electricity_extracted"),
+        (gold_queries.refresh_gold_from_landing, "electricity_landed"),
+    ):
+        stored = silver.observation_table(lake, table_for(small_dir, name))
+        first = sorted(map(str, job(spark, small_dir).collect()))
+        loads = stored.loads()
+        assert sorted(map(str, job(spark, small_dir).collect())) == first
+        assert stored.loads() == loads and len(loads) == 1

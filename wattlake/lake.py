@@ -9,6 +9,7 @@ checkpoint folder.  Nothing here uses a machine-local temporary folder.
 from __future__ import annotations
 
 import errno
+import hashlib
 import os
 import time
 import uuid
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_join(data_dir, f"{name}.parquet"))
 
 
+def table_for(data_dir: str, name: str) -> str:
+    """The name of a lake table that belongs to one folder of input tables."""
+    return f"{name}_{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS, object store)."""
     fs, jpath = _hadoop(spark, path)

@@ -219,6 +219,7 @@ def refresh_from_feeds(
     commodity_list: DataFrame,
     flow_list: DataFrame,
     lake: Lake,
+    table: str = "electricity_appended",
 ) -> DataFrame:
     """Take landed feed lines and code lists through bronze and silver to all seven gold tables.
 
@@ -226,9 +227,9 @@ def refresh_from_feeds(
     the same landing changes no table.  Returns `table_name`, `row_count` and `value_total` per gold table.
     """
     bronze.land_electricity(feed, manifest, lake)
-    silver.append_observations(feed, manifest, history, lake)
+    silver.append_observations(feed, manifest, history, lake, table)
     columns = ["id", *OBSERVATION_COLUMNS]
-    appended = lake.read(silver.SILVER, "electricity_appended")
+    appended = silver.observation_table(lake, table).read()
     countries = silver.silver_countries(area_list, lake)
     silver.silver_code_lists(commodity_list, flow_list, lake)
     build = GoldBuild.from_silver(

@@ -7,6 +7,8 @@ over the same landing appends nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from wattlake.functions.payload import is_json_object, parse_payload
 from wattlake.lake import Lake, materialize
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, sdmx, star
-from wattlake.operators.quality import check_max_length, check_primary_key
+from wattlake.operators.ids import with_dense_index
+from wattlake.operators.quality import check_max_length, check_primary_key, null_safe_anti_join
+from wattlake.sinks.observations import ObservationTable
 from wattlake.sources import landing
 
 SILVER = "silver"
@@ -82,6 +86,27 @@ def _require_empty(violations: DataFrame, what: str) -> None:
         raise LoadCheckFailed(what)
 
 
+def observation_table(lake: Lake, table: str) -> ObservationTable:
+    """A silver observation table of the lake."""
+    return ObservationTable(lake.spark, lake.path(SILVER, table))
+
+
+def _append_numbered(new: DataFrame, history: DataFrame, target: ObservationTable) -> DataFrame:
+    """Number new observations after the largest id of history and table, check them, and append them as one load."""
+    largest = max(target.largest_id(), history.agg(F.max("id")).first()[0] or 0)
+    # Stored first, since the checks and the load must see the same rows.
+    new = materialize(with_dense_index(new, OBSERVATION_COLUMNS, name="id", start=largest + 1), "new-observations")
+    if new.isEmpty():
+        return new
+    limits = {c: TEXT_LIMIT for c in OBSERVATION_TEXT_COLUMNS}
+    violations = check_primary_key(new.select("id"), ["id"]).select(F.lit("id").alias("check")).unionByName(
+        check_max_length(new, limits, "electricity").select(F.lit("length").alias("check"))
+    )
+    _require_empty(violations, "observation ids are not unique or text exceeds its limit")
+    target.append(new, uuid.uuid4().hex)
+    return new
+
+
 def append_observations(
     feed: DataFrame,
     manifest: DataFrame,
@@ -96,9 +121,7 @@ def append_observations(
     a rerun adds nothing.  Returns the appended rows; malformed lines and
     rejected payloads go to quarantine with a reason.
     """
-    if lake.exists(SILVER, table):
-        columns = ["id", *OBSERVATION_COLUMNS]
-        history = history.select(*columns).unionByName(lake.read(SILVER, table).select(*columns))
+    target = observation_table(lake, table)
     listed = feed_ops.type_feed(feed_ops.listed_lines(feed, manifest))
     typed = materialize(feed_ops.raw_text_for_rejects(listed), "typed-feed")
     lake.replace(
@@ -106,15 +129,8 @@ def append_observations(
         QUARANTINE,
         "electricity_rejects",
     )
-    new = revisions.number_after(revisions.new_observations(typed.filter("accepted"), history), history)
-    new = materialize(new, "new-observations")  # the target changes below
-    limits = {c: TEXT_LIMIT for c in OBSERVATION_TEXT_COLUMNS}
-    violations = check_primary_key(new.select("id"), ["id"]).select(F.lit("id").alias("check")).unionByName(
-        check_max_length(new, limits, "electricity").select(F.lit("length").alias("check"))
-    )
-    _require_empty(violations, "observation ids are not unique or text exceeds its limit")
-    lake.append(new, SILVER, table)
-    return new
+    new = null_safe_anti_join(target.missing(typed.filter("accepted")), history, OBSERVATION_COLUMNS)
+    return _append_numbered(new, history, target).select("id", *OBSERVATION_COLUMNS)
 
 
 def load_extracts(flat: DataFrame, history: DataFrame, lake: Lake, table: str = "electricity_extracted") -> DataFrame:
@@ -122,18 +138,16 @@ def load_extracts(flat: DataFrame, history: DataFrame, lake: Lake, table: str =
 
     `flat` holds the text rows of the extracts.  Stored are the rows of `history` and of the target table, so a
     rerun appends nothing.  Rows without a usable key or value go to quarantine with a reason.  Returns one row
-    per observation key with its value, the stored value and a status: 'new', 'same' or 'revised'.
+    per observation key with its value, that in `history`, and how they compare: 'new', 'same' or 'revised'.
     """
-    if lake.exists(SILVER, table):
-        columns = ["id", *OBSERVATION_COLUMNS]
-        history = history.select(*columns).unionByName(lake.read(SILVER, table).select(*columns))
+    target, columns = observation_table(lake, table), ["id", *OBSERVATION_COLUMNS]
     typed = materialize(sdmx.type_extracts(flat), "typed-extracts")
     lake.replace(typed.filter("reason IS NOT NULL"), QUARANTINE, "extract_rejects")
-    newest = revisions.newest_extracted(typed.filter("reason IS NULL"))
-    compared = materialize(revisions.compare_with_stored(newest, history), "compared-extracts")
-    changed = compared.filter("status <> 'same'").select(*OBSERVATION_COLUMNS)
-    lake.append(revisions.number_after(changed, history), SILVER, table)
-    return compared.select(*OBSERVATION_KEY, "value", "stored_value", "status")
+    newest = materialize(revisions.newest_extracted(typed.filter("reason IS NULL")), "newest-extracts")
+    stored = history.select(*columns).unionByName(target.read().select(*columns))
+    changed = revisions.compare_with_stored(newest, stored).filter("status <> 'same'").select(*OBSERVATION_COLUMNS)
+    _append_numbered(changed, history, target)
+    return revisions.compare_with_stored(newest, history).select(*OBSERVATION_KEY, "value", "stored_value", "status")
 
 
 # Declared payload keys of the code-list feeds, read as text.
@@ -170,10 +184,7 @@ def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity"
     code_lists = silver_code_lists(commodities, flows, lake)
     countries = silver_countries(areas, lake)
 
-    if lake.exists(SILVER, table):
-        history = lake.read(SILVER, table)
-    else:
-        history = spark.createDataFrame([], SILVER_OBSERVATION_SCHEMA)
+    history = spark.createDataFrame([], SILVER_OBSERVATION_SCHEMA)
     appended = append_observations(electricity, manifest, history, lake, table=table)
     lines.unpersist()
     return {
@@ -183,7 +194,7 @@ def build_silver(spark, landing_dir: str, lake: Lake, table: str = "electricity"
         "transaction": lake.read(SILVER, "transaction"),
         "countrycodes": countries,
         "appended": appended,
-        "electricity": lake.read(SILVER, table),
+        "electricity": observation_table(lake, table).read(),
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS
-from wattlake.lake import Lake, read_table, scratch_path
+from wattlake.lake import Lake, read_table, table_for
 from wattlake.operators import feed as feed_ops
 from wattlake.operators import revisions, star, tracing
 from wattlake.plans import bronze, silver
@@ -94,14 +94,13 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted typed payloads appended to silver when not yet stored, with new ids.
 
-    Each run appends to a table of its own, so running it again gives the same rows.
+    Returns all that were ever appended to `obs_history` in this way, so running it again gives the same rows.
     """
-    return silver.append_observations(
-        _feed(spark, data_dir),
-        read_table(spark, data_dir, "feed_manifest"),
-        read_table(spark, data_dir, "obs_history"),
-        Lake(spark, scratch_path(spark, "silver-append")),
+    lake, table = Lake(spark), table_for(data_dir, "electricity_appended")
+    silver.append_observations(
+        _feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history"), lake, table
     )
+    return silver.observation_table(lake, table).read()
 
 
 def assign_observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:

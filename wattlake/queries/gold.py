@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.lake import Lake, read_table, scratch_path
+from wattlake.lake import Lake, read_table, table_for
 from wattlake.operators import star, summaries
 from wattlake.plans import silver
 from wattlake.plans.gold import GOLD_TABLES, GoldBuild, mart_totals, refresh_from_feeds
@@ -54,11 +54,11 @@ def electricity_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_gold_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed lines and code lists taken through bronze and silver to gold; rows and value total per table.
 
-    Each run fills a lake of its own, so running it again gives the same rows.
+    Observations are appended once, so running it again gives the same rows.
     """
     names = ["energy_feed", "feed_manifest", "obs_history", "area_list", "commodity_list", "flow_list"]
     tables = [read_table(spark, data_dir, name) for name in names]
-    return refresh_from_feeds(*tables, Lake(spark, scratch_path(spark, "gold-refresh")))
+    return refresh_from_feeds(*tables, Lake(spark), table_for(data_dir, "electricity_landed"))
 
 
 def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,11 @@ class ObservationTable:
         keyed = new.withColumn(_ROW_KEY, F.xxhash64(*OBSERVATION_COLUMNS))
         return keyed.join(stored, (F.col(_ROW_KEY) == F.col(f"s_{_ROW_KEY}")) & equal, "left_anti").drop(_ROW_KEY)
 
+    def largest_id(self) -> int:
+        """The largest id so far, 0 for an empty table."""
+        loads = self.loads()
+        return loads[-1].largest_id if loads else 0
+
     def append(self, observations: DataFrame, name: str) -> None:
         """Store observations as the load `name`, unless there is one of that name already.
 
@@ -107,10 +112,12 @@ class ObservationTable:
         own = f"{self.table}_{load.folder}"
         writer = rows.repartition(buckets, _ROW_KEY).write.format("parquet").partitionBy("time_period").bucketBy(buckets, _ROW_KEY)
         writer.option("path", f"{self.path}/load={load.folder}").saveAsTable(own)
-        last = self.spark.table(own).agg(F.max("id")).first()[0]
+        first, last = self.spark.table(own).agg(F.min("id"), F.max("id")).first()
         self.spark.sql(f"DROP TABLE {own}")
         self._stored([load])
         self.spark.catalog.recoverPartitions(self.table)
+        if loads and first is not None and first <= largest:
+            raise LoadConflict(f"the ids of this load were taken by another one in {self.path}")
         note = "~".join(map(str, (name, load.folder, max(largest, last or 0), buckets)))
         if not create_unless_exists(self.spark, f"{self.path}/_loads/{load.number:08d}", note):
             raise LoadConflict(f"another load was appended to {self.path}")
