@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattlake.plans.gold import GOLD_TABLES, refresh_from_landing
 from wattlake.lake import Lake
 from wattlake.plans import silver
+from wattlake.queries.gold import load_catalog_tables
 from wattlake.sinks import tables
 from wattlake.sources import files, jdbc, landing
 
@@ -214,3 +215,11 @@ def test_large_files_are_read_in_ranges_with_exact_line_numbers(spark, scratch_d
         small = sorted((r.line_no, r.line) for r in out if r.file_name == "_raw_electricity_small.jsonl")
         assert small == [(1, "a"), (2, "b")]
         assert not [r for r in out if r.file_name == "_raw_electricity_empty.jsonl"]
+
+
+def test_catalog_tables_can_be_loaded_again(spark, small_dir):
+    first = sorted(map(tuple, load_catalog_tables(spark, small_dir).collect()))
+    assert sorted(map(tuple, load_catalog_tables(spark, small_dir).collect())) == first
+    assert len({r[:2] for r in first}) == 11
+    kinds = {(r[1], r[2]): r[4] for r in first}
+    assert kinds["electricity", "id"] == "long" and kinds["electricity", "transaction"] == "string"

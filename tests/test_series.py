@@ -22,6 +22,7 @@ NAMES = [
     "interpolate_series_gaps",
     "impute_missing_values",
     "forecast_series_values",
+    "backtest_forecasts",
     "value_outlier_flags",
     "series_year_gaps",
     "country_year_coverage",
