@@ -2,8 +2,8 @@
 
 The pieces are a fixed public vocabulary.  Each language has its own probability for
 each piece.  A word can be cut into pieces in many ways, and its probability in a language is the
-sum over all of them, which a forward pass over the word's bytes gives.  A text is
-the product of its words.
+sum over all of them, which a forward pass over the word's bytes gives.  The sums are kept as logarithms, so a
+word may have any length.  A text is the product of its words.
 """
 
 from __future__ import annotations
@@ -19,31 +19,38 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.words import LOWER, Strings, blocks, words
 
-LONGEST_PIECE = 10
-PART_BYTES = 32
-"""Longer words are cut into parts of this many bytes, so that probabilities stay within range."""
-TRAINING_ROWS = 20_000
-"""About so many labelled documents, spread evenly over all of them, are used to fit the probabilities."""
+TRAINING_ROWS = 5_000
+"""About so many labelled documents of each language, spread evenly over all it has, are used to fit the probabilities."""
 UNKNOWN = "und"
 _KNOWN_WORDS = 1 << 19
+_PLACES = 1 << 17
+"""Bytes of new words that are searched for pieces at a time."""
 
 
-class Pieces(NamedTuple):
-    """Sorted piece numbers, the languages, and one row of probabilities for each piece and a last one of zeros."""
+class Vocabulary(NamedTuple):
+    """Sorted numbers of all pieces, and the lengths in bytes that pieces have."""
 
     numbers: np.ndarray
+    sizes: np.ndarray
+
+
+class Pieces(NamedTuple):
+    """The vocabulary, the languages, and one row of log-probabilities for each piece."""
+
+    vocabulary: Vocabulary
     languages: list[str]
     chances: np.ndarray
 
 
-def read_vocabulary(path: str) -> np.ndarray:
-    """Numbers of the pieces in a file of base64 pieces and ranks; case and a leading space don't count."""
+def read_vocabulary(path: str) -> Vocabulary:
+    """The pieces in a file of base64 pieces and ranks, and all single bytes; case and a leading space don't count."""
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in lines if line.strip()}
-    pieces = sorted({p for p in pieces if 0 < len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
-    ends = np.cumsum([len(p) for p in pieces])
+    pieces = sorted(pieces - {b""} | {bytes([b]) for b in range(256)})
+    sizes = np.array([len(p) for p in pieces])
+    ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    return np.unique(Strings(data, LOWER).numbers(np.append(0, ends[:-1]), ends))
+    return Vocabulary(np.unique(Strings(data, LOWER).numbers(ends - sizes, ends)), np.unique(sizes))
 
 
 def _find(numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -52,15 +59,9 @@ def _find(numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(numbers[at] == wanted, at, len(numbers))
 
 
-def _parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and word index of the parts of at most PART_BYTES."""
-    cuts = -(-(ends - starts) // PART_BYTES)
-    owner = np.repeat(np.arange(len(starts)), cuts)
-    begin = starts[owner] + (np.arange(len(owner)) - (np.cumsum(cuts) - cuts)[owner]) * PART_BYTES
-    return begin, np.minimum(begin + PART_BYTES, ends[owner]), owner
+def _piece_counts(vocabulary: Vocabulary, languages: list[str]):
+    numbers = vocabulary.numbers
 
-
-def _piece_counts(numbers: np.ndarray, languages: list[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each piece occurs anywhere in the words of each language."""
         total = np.zeros((len(languages), len(numbers) + 1), dtype=np.int64)
@@ -69,16 +70,16 @@ def _piece_counts(numbers: np.ndarray, languages: list[str]):
             for block in blocks(batch["text"]):
                 found, strings = words(block), Strings(block.data, LOWER)
                 lang = np.repeat(langs[block.first : block.first + len(found.offsets) - 1], np.diff(found.offsets))
-                starts, ends, owner = _parts(found.starts, found.ends)
-                lang = lang[owner]
-                for size in range(1, LONGEST_PIECE + 1):
-                    for step in range(PART_BYTES - size + 1):
-                        inside = starts + step + size <= ends
-                        if not inside.any():
-                            break
-                        at = starts[inside] + step
-                        place = _find(numbers, strings.numbers(at, at + size))
-                        total += np.bincount(lang[inside] * (len(numbers) + 1) + place, minlength=total.size).reshape(total.shape)
+                lengths = found.ends - found.starts
+                lang, ends = np.repeat(lang, lengths), np.repeat(found.ends, lengths)
+                at = ends - np.repeat(np.cumsum(lengths), lengths) + np.arange(len(ends))
+                for size in vocabulary.sizes:
+                    inside = at + size <= ends
+                    at, ends, lang = at[inside], ends[inside], lang[inside]
+                    if not len(at):
+                        break
+                    place = _find(numbers, strings.numbers(at, at + size))
+                    total += np.bincount(lang * (len(numbers) + 1) + place, minlength=total.size).reshape(total.shape)
         lang, piece = np.nonzero(total[:, :-1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(lang.astype(np.int32)), pa.array(piece.astype(np.int32)), pa.array(total[lang, piece])], names=["lang", "piece", "n"]
@@ -93,39 +94,74 @@ def fit(labelled: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS) -> Piec
     Rows without text or language are left out.  The vocabulary bounds what reaches the
     driver: one count for each piece and language.
     """
-    numbers = read_vocabulary(vocabulary)
+    pieces = read_vocabulary(vocabulary)
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().collect()
-    languages = sorted(r["lang"] for r in sizes)
-    share = rows / max(1, *[r["count"] for r in sizes], sum(r["count"] for r in sizes))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = labelled.select("text", "lang").mapInArrow(_piece_counts(numbers, languages), "lang int, piece int, n long")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if any(n > rows for n in sizes.values()):
+        share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(rows / max(n, rows) * (1 << 30)))])
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")])
+    counts = labelled.select("text", "lang").mapInArrow(_piece_counts(pieces, languages), "lang int, piece int, n long")
     counts = counts.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow()
-    chances = np.full((len(numbers) + 1, len(languages)), 0.5)
+    chances = np.full((len(pieces.numbers), len(languages)), 0.5)
     chances[counts["piece"].to_numpy(), counts["lang"].to_numpy()] += counts["n"].to_numpy()
-    chances /= chances.sum(axis=0)
-    chances[-1] = 0
-    return Pieces(numbers, languages, chances)
+    return Pieces(pieces, languages, np.log(chances / chances.sum(axis=0)))
+
+
+def _arcs(strings: Strings, starts: np.ndarray, word: np.ndarray, step: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Every piece that ends `step` bytes into a word: which of the given places it ends at, its size and its index; sorted by place."""
+    found = []
+    places = np.arange(len(step))
+    for size in vocabulary.sizes:
+        places = places[step[places] >= size]
+        if not len(places):
+            break
+        at = starts[word[places]] + step[places] - size
+        piece = _find(vocabulary.numbers, strings.numbers(at, at + size))
+        hit = np.flatnonzero(piece < len(vocabulary.numbers))
+        found.append((places[hit], np.full(len(hit), size), piece[hit]))
+    to, size, piece = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(to, kind="stable")
+    return to[order], size[order], piece[order]
 
 
 def _word_chances(strings: Strings, starts: np.ndarray, ends: np.ndarray, pieces: Pieces) -> np.ndarray:
-    """Log-probability of each word in each language: the forward sum over all its segmentations."""
-    starts, ends, owner = _parts(starts, ends)
+    """Log-probability of each word in each language: the forward sum over all its segmentations.
+
+    All words advance together, a byte at a time.  With the longest first, those that still go on at a step are the
+    first alive[step] ones, and their sums lie side by side from base[step] on.
+    """
+    out = np.zeros((len(starts), len(pieces.languages)))
+    if not len(starts):
+        return out
     order = np.argsort(starts - ends, kind="stable")
     starts, sizes = starts[order], (ends - starts)[order]
-    forward = np.zeros((PART_BYTES + 1, len(starts), len(pieces.languages)))
-    forward[0] = 1
-    total = np.zeros(forward.shape[1:])
-    for i in range(1, PART_BYTES + 1):
-        n = int(np.searchsorted(-sizes, -i, side="right"))
-        for size in range(1, min(i, LONGEST_PIECE) + 1):
-            at = starts[:n] + i - size
-            forward[i, :n] += forward[i - size, :n] * pieces.chances[_find(pieces.numbers, strings.numbers(at, at + size))]
-        ended = sizes[:n] == i
-        total[:n][ended] = np.log(forward[i, :n][ended])
-    out = np.zeros((owner[-1] + 1 if len(owner) else 0, len(pieces.languages)))
-    np.add.at(out, owner[order], total)
+    alive = np.searchsorted(-sizes, -np.arange(sizes[0] + 1), side="right")
+    base = np.append(0, np.cumsum(alive))
+    forward, dropped, step = np.zeros((len(starts), len(pieces.languages))), 0, 1
+    while step <= sizes[0]:
+        # As many steps as fit are searched for pieces at once.
+        last = max(step, int(np.searchsorted(base, base[step] + _PLACES, side="right")) - 2)
+        steps = np.repeat(np.arange(step, last + 1), alive[step : last + 1])
+        word = np.arange(base[step], base[last + 1]) - base[steps]
+        to, size, piece = _arcs(strings, starts, word, steps, pieces.vocabulary)
+        source = base[steps[to] - size] + word[to] - dropped
+        # Every byte is a piece, so each place has an arc.
+        first = np.searchsorted(to, np.arange(len(steps) + 1))
+        forward = np.concatenate([forward, np.zeros((len(steps), forward.shape[1]))])
+        for i in range(step, last + 1):
+            begin, end = base[i] - base[step], base[i + 1] - base[step]
+            arcs = slice(first[begin], first[end])
+            sums = forward[source[arcs]] + pieces.chances[piece[arcs]]
+            groups = first[begin:end] - first[begin]
+            most = np.maximum.reduceat(sums, groups, axis=0)
+            sums = np.exp(sums - np.repeat(most, np.diff(first[begin : end + 1]), axis=0))
+            forward[base[i] - dropped : base[i + 1] - dropped] = most + np.log(np.add.reduceat(sums, groups, axis=0))
+        ended = np.flatnonzero((sizes >= step) & (sizes <= last))
+        out[order[ended]] = forward[base[sizes[ended]] + ended - dropped]
+        step = last + 1
+        needed = base[max(0, step - int(pieces.vocabulary.sizes[-1]))]
+        forward, dropped = forward[needed - dropped :], needed
     return out
 
 
