@@ -33,27 +33,50 @@ def _fingerprints(sequence: np.ndarray, size: int) -> np.ndarray:
     return mix(out[: len(out) - rest] * np.uint64(5) + out[rest:]) if rest else out
 
 
+def _free_runs(sequence: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of `size` unmarked words start, and their numbers."""
+    marked = np.append(0, np.cumsum(~free))
+    starts = np.flatnonzero(marked[size:] == marked[:-size])
+    return starts, _fingerprints(sequence, size)[starts]
+
+
 def tile(text: np.ndarray, item: np.ndarray, least: int = SHINGLE_WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in text, start in item, words) of two sequences of word numbers.
 
-    Runs are sought from the longest possible length downwards, so each tile is the longest match
-    of unmarked words at its time; among equals the first in the text, then in the item, is taken.
+    Each tile is the longest match of unmarked words at its time; among equals the first in the text, then in the item,
+    is taken.  A match contains all shorter ones, so the next length is found by halving a range.  Tiles can't
+    have many different lengths, as these add up to the item's at most.
     """
     free_text, free_item = np.ones(len(text), bool), np.ones(len(item), bool)
-    tiles, size = [], min(len(text), len(item))
-    while size >= least:
-        runs, found = _fingerprints(item, size), defaultdict(list)
-        for j, number in enumerate(runs.tolist()):
+    tiles, longest = [], min(len(text), len(item))
+    while longest >= least:
+        low, high, runs = least - 1, longest, None
+        while low < high:
+            size = (low + high + 1) // 2
+            (starts, numbers), (places, wanted) = _free_runs(text, free_text, size), _free_runs(item, free_item, size)
+            shared = np.isin(numbers, wanted)
+            if shared.any():
+                low, runs = size, (starts[shared], numbers[shared], places, wanted)
+            else:
+                high = size - 1
+        if runs is None:
+            break
+        starts, numbers, places, wanted = runs
+        found = defaultdict(list)
+        for j, number in zip(places[::-1].tolist(), wanted[::-1].tolist(), strict=True):
             found[number].append(j)
-        shared = np.flatnonzero(np.isin(_fingerprints(text, size), runs))
-        numbers = _fingerprints(text, size)[shared].tolist()
-        for i, number in zip(shared.tolist(), numbers, strict=True):
-            for j in found[number]:
-                if free_text[i : i + size].all() and free_item[j : j + size].all():
-                    free_text[i : i + size] = free_item[j : j + size] = False
-                    tiles.append((i, j, size))
+        for i, number in zip(starts.tolist(), numbers.tolist(), strict=True):
+            # New marks are as long as the run, so they cover one of its ends if they touch it.
+            if not (free_text[i] and free_text[i + low - 1]):
+                continue
+            left = found[number]
+            while left:
+                j = left.pop()
+                if free_item[j] and free_item[j + low - 1]:
+                    free_text[i : i + low] = free_item[j : j + low] = False
+                    tiles.append((i, j, low))
                     break
-        size -= 1
+        longest = low - 1
     return tiles
 
 
@@ -102,7 +125,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
 
     Returns `doc_id`, `item_id`, `tiles` (their number) and `coverage`, the share of the item's words under
     tiles, where that is at least `least`.  Case and white space don't matter.  Null or empty
-    texts, rows without an id, and items of fewer than five words match nothing.  Other columns are ignored.
+    texts, rows without an id, and items of fewer than five words match nothing.  Repeated documents give repeated rows,
+repeated items don't.  Other columns are ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
