@@ -30,10 +30,12 @@ def payload_texts(feed: DataFrame, literal_keys: tuple[str, ...] = ()) -> DataFr
     Keys in `literal_keys` keep number literals exactly as written; others
     take Spark's rendering of the number, which types to the same value.
     """
-    parsed = feed.withColumn("_p", parse_payload("data"))
-    parsed = parsed.withColumn("ok", is_json_object("data", F.col("_p")))
+    parses = [parse_payload("data").alias("_p")]
     if literal_keys:
-        parsed = parsed.withColumn("_numbers", number_literals("data"))
+        parses.append(number_literals("data").alias("_numbers"))
+    # Filters on parsed fields are not moved below a generator.  Below a projection, each would parse the line again.
+    parsed = feed.select("*", F.inline(F.array(F.struct(*parses))))
+    parsed = parsed.withColumn("ok", is_json_object("data", F.col("_p")))
     texts = []
     for key in OBSERVATION_COLUMNS:
         text = payload_text(F.col("_p"), F.col("_numbers"), key) if key in literal_keys else F.col("_p")[key]
@@ -198,12 +200,19 @@ def feed_lag(feed: DataFrame) -> DataFrame:
     )
 
 
+def area_texts(feed: DataFrame) -> DataFrame:
+    """Area code as written (`raw_text`) of every parsable record that has one.
+
+    Lines are parsed where they are read, so that only record ids and short texts are shuffled to drop copies.
+    """
+    texts = payload_texts(feed.select("ab_id", "data"), literal_keys=("ref_area",))
+    areas = texts.select("ab_id", F.col("t_ref_area").alias("raw_text")).filter(F.col("raw_text").isNotNull())
+    return one_per_record(areas)
+
+
 def area_spellings(feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Every raw spelling of the area code among parsable records, typed and checked."""
-    texts = payload_texts(one_per_record(feed.select("ab_id", "data")), literal_keys=("ref_area",)).filter(
-        F.col("ok") & F.col("t_ref_area").isNotNull()
-    )
-    spellings = texts.groupBy(F.col("t_ref_area").alias("raw_text")).agg(F.count(F.lit(1)).alias("record_count"))
+    spellings = area_texts(feed).groupBy("raw_text").agg(F.count(F.lit(1)).alias("record_count"))
     known = countries.select(F.col("m49code").alias("_known")).distinct()
     typed = spellings.withColumn("m49code", whole_number_int("raw_text"))
     return typed.join(known, F.col("m49code") == F.col("_known"), "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.codes import whole_number_int
-from wattlake.operators.feed import one_per_record, payload_texts
+from wattlake.operators.feed import area_texts
 
 # 2**14 registers: a relative standard deviation under 1%, and close to exact for small counts.
 DISTINCT_BITS = 14
@@ -68,17 +68,10 @@ def heavy_areas(feed: DataFrame, share: float = 0.01) -> DataFrame:
     error bound; the per-area count uses partial aggregation, so an area
     holding a third of all records costs one partial row per task.
     """
-    texts = payload_texts(one_per_record(feed.select("ab_id", "data")), literal_keys=("ref_area",))
-    areas = texts.filter(F.col("ok") & F.col("t_ref_area").isNotNull()).select(
-        F.coalesce(whole_number_int("t_ref_area").cast("string"), F.col("t_ref_area")).alias("area")
-    )
-    counts = areas.groupBy("area").agg(F.count(F.lit(1)).alias("est_records"))
-    total = F.sum("est_records").over(Window.partitionBy(F.lit(1)))
-    return (
-        counts.withColumn("_n", total)
-        .filter(F.col("est_records") >= F.lit(share) * F.col("_n"))
-        .select("area", F.col("est_records").cast("double").alias("est_records"))
-    )
+    area = F.coalesce(whole_number_int("raw_text").cast("string"), F.col("raw_text"))
+    counts = area_texts(feed).groupBy(area.alias("area")).agg(F.count(F.lit(1)).alias("est_records"))
+    total = counts.agg(F.sum("est_records")).scalar()
+    return counts.filter(F.col("est_records") >= F.lit(share) * total).select("area", F.col("est_records").cast("double").alias("est_records"))
 
 
 def stratified_sample(current: DataFrame, group: str = "commodity", per_group: int = 100, seed: int = 42) -> DataFrame:

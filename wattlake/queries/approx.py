@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.lake import read_table
 from wattlake.operators import series, sketches
+from wattlake.queries.feed import landed_lines
 
 
 def approx_distinct_series_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def approx_value_percentiles_per_year(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas holding at least 1% of landed feed records, with their record counts."""
-    return sketches.heavy_areas(read_table(spark, data_dir, "energy_feed"), 0.01)
+    return sketches.heavy_areas(landed_lines(spark, data_dir), 0.01)
 
 
 def stratified_sample_by_commodity(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

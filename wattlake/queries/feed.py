@@ -21,7 +21,7 @@ from wattlake.queries.gold import GOLD_COUNTRY_CODES_SQL, WHOLE_NUMBER_SQL
 QUARANTINE = "quarantine"
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines, in enough partitions to parse them on all cores; a large table has them already."""
     feed, cores = read_table(spark, data_dir, "energy_feed"), spark.sparkContext.defaultParallelism
     return feed if feed.rdd.getNumPartitions() >= cores else feed.repartition(cores)
@@ -29,7 +29,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed payload typed to the declared types, accepted or rejected with a reason."""
-    typed = feed_ops.raw_text_for_rejects(feed_ops.type_feed(_feed(spark, data_dir)))
+    typed = feed_ops.raw_text_for_rejects(feed_ops.type_feed(landed_lines(spark, data_dir)))
     lake = Lake(spark)
     stored = lake.replace(typed, "silver", "electricity_typed")
     lake.replace(stored.filter(~F.col("accepted")), QUARANTINE, "electricity_contract_rejects")
@@ -38,55 +38,55 @@ def apply_feed_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_bronze_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze text rows with lineage from the well-formed lines of the landed electricity files."""
-    return bronze.land_electricity(_feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), Lake(spark))
+    return bronze.land_electricity(landed_lines(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), Lake(spark))
 
 
 def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and line counts of every landed file; missing code-list feeds per day."""
-    return feed_ops.validate_feeds(read_table(spark, data_dir, "feed_manifest"), _feed(spark, data_dir))
+    return feed_ops.validate_feeds(read_table(spark, data_dir, "feed_manifest"), landed_lines(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records whose line is not one JSON object, once per record."""
-    return Lake(spark).replace(feed_ops.quarantine_lines(_feed(spark, data_dir)), QUARANTINE, "electricity_bad_lines")
+    return Lake(spark).replace(feed_ops.quarantine_lines(landed_lines(spark, data_dir)), QUARANTINE, "electricity_bad_lines")
 
 
 def file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows, records, copies, late records, emission time range."""
-    return feed_ops.file_lineage(_feed(spark, data_dir))
+    return feed_ops.file_lineage(landed_lines(spark, data_dir))
 
 
 def feed_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: records, mean and max lag from emission to landing, late records."""
-    return feed_ops.feed_lag(_feed(spark, data_dir))
+    return feed_ops.feed_lag(landed_lines(spark, data_dir))
 
 
 def area_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spellings of the area code, their number and whether the country list knows it."""
     countries = star.clean_countries(read_table(spark, data_dir, "area_list"))
-    return feed_ops.area_spellings(_feed(spark, data_dir), countries)
+    return feed_ops.area_spellings(landed_lines(spark, data_dir), countries)
 
 
 def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recently emitted accepted version of each observation key."""
-    return revisions.latest_revision(feed_ops.type_feed(_feed(spark, data_dir)))
+    return revisions.latest_revision(feed_ops.type_feed(landed_lines(spark, data_dir)))
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose latest landed value differs from the stored value."""
-    latest = revisions.latest_revision(feed_ops.type_feed(_feed(spark, data_dir)))
+    latest = revisions.latest_revision(feed_ops.type_feed(landed_lines(spark, data_dir)))
     return revisions.revision_diff(latest, read_table(spark, data_dir, "obs_history"))
 
 
 def observation_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value an observation has had, stored or landed, with its period of validity."""
-    typed = feed_ops.type_feed(_feed(spark, data_dir))
+    typed = feed_ops.type_feed(landed_lines(spark, data_dir))
     return revisions.validity_history(typed, read_table(spark, data_dir, "obs_history"))
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """History merged with the latest landed revisions: matched keys updated, new keys inserted."""
-    latest = revisions.latest_revision(feed_ops.type_feed(_feed(spark, data_dir)), carry_all=True)
+    latest = revisions.latest_revision(feed_ops.type_feed(landed_lines(spark, data_dir)), carry_all=True)
     merged = revisions.upsert(latest, read_table(spark, data_dir, "obs_history"))
     return Lake(spark).replace(merged, "silver", "electricity_merged")
 
@@ -98,14 +98,14 @@ def build_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, table = Lake(spark), table_for(data_dir, "electricity_appended")
     silver.append_observations(
-        _feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history"), lake, table
+        landed_lines(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history"), lake, table
     )
     return silver.observation_table(lake, table).read()
 
 
 def assign_observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids after the largest stored id for every accepted record, in column order."""
-    records = revisions.accepted_records(feed_ops.type_feed(_feed(spark, data_dir)))
+    records = revisions.accepted_records(feed_ops.type_feed(landed_lines(spark, data_dir)))
     numbered = revisions.number_after(records, read_table(spark, data_dir, "obs_history"), tie_breakers=["ab_id"])
     return numbered.drop("ab_id")
 
@@ -124,7 +124,7 @@ def silver_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed lines merged into one table whatever columns their file had; returns what each file added or lost."""
-    feed, lake = _feed(spark, data_dir), Lake(spark)
+    feed, lake = landed_lines(spark, data_dir), Lake(spark)
     changes = lake.replace(tracing.column_changes(feed), "reports", "electricity_columns")
     keys = sorted(row.column_name for row in changes.select("column_name").distinct().collect())
     lake.replace(tracing.merged_lines(feed, keys), "bronze", "electricity_merged")
@@ -134,7 +134,7 @@ def merge_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, how many lines were dropped at which step and how many arrived in silver and gold."""
     return tracing.line_outcomes(
-        _feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history")
+        landed_lines(spark, data_dir), read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "obs_history")
     )
 
 

@@ -24,8 +24,9 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flows_in_use(history: DataFrame) -> DataFrame:
+    """Flow codes of stored observations, kept as a small table so that the history is searched for them once."""
     complete = history.dropna(subset=[*SERIES_KEY, "time_period"]).filter(F.col("value").isNotNull())
-    return complete.select(F.col("transaction").alias("code")).distinct()
+    return materialize(complete.select(F.col("transaction").alias("code")).distinct(), "flows-in-use")
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
