@@ -1,5 +1,7 @@
 """Verdicts on made-up addresses."""
 
+import itertools
+
 import pytest
 
 from wattlake.llm.urls import judged
@@ -29,3 +31,14 @@ def test_verdicts(spark, parts):
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judged(pages).collect()}
     assert found == {i: c[1:] for i, c in enumerate(CASES)}
     assert judged(pages.limit(0)).count() == 0
+
+
+def test_own_vocabulary_equals_plain_search(spark):
+    urls = [f"http://{a}.example.com/{b}?ref={c}" for a in ("red", "reds", "blue") for b in ("green-red", "greenred", "blue_x") for c in ("x", "black", "")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    strict, soft = ["black"], ["red", "green", "blue"]
+    for row in judged(pages, {"org/": "allow"}, strict, soft).collect():
+        terms = {"".join(run) for letters, run in itertools.groupby(urls[row["page_id"]], str.isalnum) if letters}
+        assert (row["strict"], row["soft"]) == (sorted(terms & set(strict)), sorted(terms & set(soft)))
+        assert (row["verdict"] == "block") == bool(row["strict"] or len(row["soft"]) > 1)
+    assert {r["verdict"] for r in judged(pages, strict=[], soft=[]).collect()} == {"allow"}

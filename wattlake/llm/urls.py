@@ -18,7 +18,7 @@ STRICT = ["casino", "escort", "escorts", "gambling", "hentai", "malware", "phish
 SOFT = [
     "ad", "ads", "adult", "bet", "bets", "bonus", "cheap", "click", "crack", "dating", "download", "farm", "free", "jackpot",
     "keygen", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "prize", "promo", "sex", "slots", "torrent",
-    "track", "tracker", "win", "x",
+    "track", "tracker", "win",
 ]
 LEAST_SOFT = 2
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -46,6 +46,9 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
 
 def found_terms(url: Column, strict: list[str] = STRICT, soft: list[str] = SOFT) -> Column:
     """The different `strict` and `soft` terms of an address, as a struct of two sorted arrays."""
+    if not strict and not soft:
+        none = F.array().cast("array<string>")
+        return F.struct(none.alias("strict"), none.alias("soft"))
     automaton = ahocorasick.Automaton()
     for kind, terms in enumerate((strict, soft)):
         for term in terms:
@@ -67,15 +70,15 @@ def found_terms(url: Column, strict: list[str] = STRICT, soft: list[str] = SOFT)
     return F.arrow_udf(search, "strict array<string>, soft array<string>")(url)
 
 
-def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """A verdict for every page (`page_id`, `url`).
+def judged(pages: DataFrame, rules: dict[str, str] = RULES, strict: list[str] = STRICT, soft: list[str] = SOFT) -> DataFrame:
+    """A verdict for every page (`page_id`, `url`) by site rules and a vocabulary of lower-case terms.
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict` (`allow` or `block`) and the `strict` and `soft` terms
     found.  A rule decides alone; without one the terms do.  An address that is null or lacks `://` has an
     empty host and path, so no rule holds for it.  Repeated rows are judged each.
     """
     url = F.col("url")
-    found = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), found_terms(url).alias("found"))
+    found = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), found_terms(url, strict, soft).alias("found"))
     found = found.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     decided = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None))
     by_terms = F.when((F.size("found.strict") > 0) | (F.size("found.soft") >= LEAST_SOFT), "block").otherwise("allow")
