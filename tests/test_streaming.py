@@ -145,6 +145,21 @@ def test_late_records_use_the_watermark_of_earlier_files(spark, run_dir):
     assert out["c2"].lag_hours == pytest.approx(((T0 + timedelta(days=8, hours=1) - timedelta(hours=48)) - (T0 + timedelta(days=1))).total_seconds() / 3600)
 
 
+def test_files_that_arrive_together_take_one_trigger(spark, run_dir):
+    args = (f"{run_dir}/landing", f"{run_dir}/late", f"{run_dir}/state", f"{run_dir}/ck")
+    names = list(FILES)
+    for name in names[:2]:
+        land(args[0], name)
+    assert [r.ab_id for r in feeds.late_records(spark, *args).collect()] == ["b2"]
+    high = spark.read.parquet(args[2]).collect()
+    assert [r.high for r in high] == [T0 + timedelta(days=8, hours=1)]
+    # Copies of earlier records come with the third file, and are not late once more.
+    land(args[0], names[2])
+    with open(f"{args[0]}/{names[1]}") as old, open(f"{args[0]}/{names[2]}", "a") as new:
+        new.write(old.read())
+    assert sorted(r.ab_id for r in feeds.late_records(spark, *args).collect()) == ["b2", "c2"]
+
+
 def test_incremental_load_equals_batch_load(spark, run_dir):
     manifest = spark.createDataFrame(
         [(n, "electricity", FILES[n][0], FILES[n][0], 100) for n in FILES],
