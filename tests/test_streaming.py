@@ -160,6 +160,19 @@ def test_files_that_arrive_together_take_one_trigger(spark, run_dir):
     assert sorted(r.ab_id for r in feeds.late_records(spark, *args).collect()) == ["b2", "c2"]
 
 
+def test_small_tables_have_few_files(spark, run_dir):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows = spark.createDataFrame([(*OBSERVATION[:6], float(v), *OBSERVATION[7:]) for v in range(400)], OBSERVATION_SCHEMA)
+        table = ObservationTable(spark, f"{run_dir}/silver")
+        table.append(rows, "first")
+        assert len(table.read().inputFiles()) == 8
+        assert table.missing(rows).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_incremental_load_equals_batch_load(spark, run_dir):
     manifest = spark.createDataFrame(
         [(n, "electricity", FILES[n][0], FILES[n][0], 100) for n in FILES],
