@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattlake.lake import SHUFFLE_CLEANUP_KEY, checkpoint_root, glob
 from wattlake.llm import language_model as lm
 
 
@@ -64,6 +65,15 @@ def test_scores_equal_plain_calculation(spark, monkeypatch, share):
         assert found[k]["score"] == pytest.approx(sum(map(math.log10, plain)))
 
 
+def test_only_the_model_stays_on_scratch_storage(spark):
+    stored = lambda: {path.rsplit("/", 1)[1] for path in glob(spark, f"{checkpoint_root(spark)}/wattlake/*")}
+    before, cleanup = stored(), spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    model = lm.fit(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+    assert [name.rsplit("-", 1)[0] for name in stored() - before] == ["language-model"]
+    assert spark.conf.get(SHUFFLE_CLEANUP_KEY, None) == cleanup
+    assert model.grams.count() > 0
+
+
 def test_without_training_texts(spark):
     model = lm.fit(spark.createDataFrame([], "text string"))
     row = lm.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()

@@ -13,11 +13,14 @@ table meet in buckets by their number; only the most frequent ones, a bounded fe
 
 Most triples of a text occur once.  A bit map of fixed size tells most grams that the table cannot have, so that
 they need not be sent to a bucket.  It never rules out one that the table has; in a larger corpus it only saves less.
+
+Each step is stored, and the files of the steps before it are removed.  So the disk holds one step at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.lake import materialize
+from wattlake.lake import Scratch, materialize
 from wattlake.llm.words import Block, block_hashes, blocks, mix, words
 
 LEAST = 2
@@ -39,6 +42,8 @@ PRIOR = 2.0
 BUCKETS = 2048
 BUCKET_TOKENS = 1 << 16
 """Beyond BUCKETS times so many training tokens, there are more buckets instead of larger ones."""
+TEXT_PARTS = 4
+"""Texts are scored in so many parts, one after the other, so that the grams of only one part are on disk."""
 MAP_BITS = 1 << 27
 """Size of the maps that tell which grams a table cannot have."""
 _BITS = 21
@@ -207,25 +212,31 @@ class Model(NamedTuple):
         return max(BUCKETS, self.train_tokens // BUCKET_TOKENS)
 
 
-def _level(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _level(grams: DataFrame, shorter: DataFrame, kept: Scratch) -> tuple[DataFrame, DataFrame]:
     """Arcs (`key`, `n`, `chance`, `more`) and failure arcs (`key`, `more`) of the states whose failure arcs lead to `shorter`."""
     below = shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("below"))
     # Each text has an end, so a state is continued as often as it occurs.
     total = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
-    arcs = materialize(
-        grams.join(below, "shorter").join(total, "context").withColumn("chance", (F.col("n") + PRIOR * F.col("below")) / (F.col("total") + PRIOR)), "arcs"
-    )
-    states = arcs.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("taken"), F.sum("below").alias("below"))
-    rest = (F.col("total") - F.col("taken")) / F.greatest(1 - F.col("below"), F.lit(1e-9))
-    states = states.select("context", F.log10((rest + PRIOR) / (F.col("total") + PRIOR)).alias("failure"))
-    more = F.log10("chance") - F.log10("below") - F.col("failure")
-    return arcs.join(states, "context").select("key", "n", "chance", more.alias("more")), states.select(F.col("context").alias("key"), F.col("failure").alias("more"))
+    with Scratch(kept.spark) as scratch:
+        arcs = scratch.store(grams.join(below, "shorter").drop("shorter").join(total, "context"), "arcs")
+        states = arcs.groupBy("context").agg(F.max("total").alias("total"), F.sum("n").alias("taken"), F.sum("below").alias("below"))
+        rest = (F.col("total") - F.col("taken")) / F.greatest(1 - F.col("below"), F.lit(1e-9))
+        states = kept.store(states.select("context", F.log10((rest + PRIOR) / (F.col("total") + PRIOR)).alias("failure")), "states")
+        chance = (F.col("n") + PRIOR * F.col("below")) / (F.col("total") + PRIOR)
+        more = F.log10(chance) - F.log10("below") - F.col("failure")
+        arcs = kept.store(arcs.join(states, "context").select("key", "n", chance.alias("chance"), more.alias("more")), "weighted-arcs")
+    return arcs, states.select(F.col("context").alias("key"), F.col("failure").alias("more"))
 
 
 def fit(texts: DataFrame) -> Model:
     """Learn from the column `text` of every row; a null text counts as an empty one."""
     texts = texts.select("text")
-    counts = materialize(texts.mapInArrow(_token_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
+    with Scratch(texts.sparkSession) as kept:
+        return _fit(texts, kept)
+
+
+def _fit(texts: DataFrame, kept: Scratch) -> Model:
+    counts = kept.store(texts.mapInArrow(_token_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     model = Model(counts, total, distinct)
 
@@ -233,22 +244,23 @@ def fit(texts: DataFrame) -> Model:
     single = counts.select(F.col("word").alias("key"), "n", chance.alias("chance"))
     common = single.where(F.col("n") >= max(LEAST, total * 2.0**-_BITS)).select("key").toArrow().sort_by("key")["key"].to_numpy()
 
-    def longer(shorter: DataFrame, triples: bool) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast((_bit_map(shorter.where(F.col("n") >= LEAST)), common))
+    def level(shorter: DataFrame, triples: bool) -> tuple[DataFrame, DataFrame]:
+        shared = kept.spark.sparkContext.broadcast((_bit_map(shorter.where(F.col("n") >= LEAST)), common))
         packed = texts.mapInArrow(_longer(shared, triples, model.buckets), _PACKED).repartition("bucket").sortWithinPartitions("bucket", "kind")
-        return materialize(packed.mapInArrow(_repeated(shared), "key long, context long, shorter long, n long"), "grams")
+        with Scratch(kept.spark) as scratch:
+            grams = scratch.store(packed.mapInArrow(_repeated(shared), "key long, context long, shorter long, n long"), "grams")
+            return _level(grams, shorter, kept)
 
-    repeated = longer(single, False)
-    pairs, words_left = _level(repeated, single)
-    triples, pairs_left = _level(longer(repeated, True), pairs)
+    pairs, words_left = level(single, False)
+    triples, pairs_left = level(pairs, True)
     none = F.lit(0.0)
     parts = single.select("key", "n", (F.log10("chance") - model.unseen).alias("base"), none.alias("more"))
-    for arcs in (pairs, triples):
-        parts = parts.union(arcs.select("key", "n", none, "more"))
+    parts = parts.union(pairs.select("key", "n", none, "more"))
     for left in (words_left, pairs_left):
         parts = parts.union(left.select("key", F.lit(0), none, "more"))
     parts = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("more").alias("more"))
-    return model._replace(grams=materialize(parts, "language-model"))
+    # Triples are no states, so each has its arc alone.
+    return model._replace(grams=materialize(parts.union(triples.select("key", "n", none, "more")), "language-model"))
 
 
 def _sums(docs: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -336,12 +348,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     yield _packed(buckets, _TEXTS, keys[there], keys[there], docs[owner[there]])
                 yield _packed(buckets, _TOTALS, docs, docs, sizes.astype(np.float64), *totals)
 
-    packed = rare.mapInArrow(arcs, _PACKED).union(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(grams, _PACKED))
-    packed = packed.repartition("bucket").sortWithinPartitions("bucket", "kind")
-    sums = packed.mapInArrow(_met, "doc_id long, n_tokens double, n_known double, base double, more double").groupBy("doc_id")
-    sums = sums.agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "more")])
+    sums = []
+    for part in range(TEXT_PARTS):
+        with Scratch(docs.sparkSession):
+            texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_PARTS)) == part).where("doc_id is not null").select("doc_id", "text")
+            packed = rare.mapInArrow(arcs, _PACKED).union(texts.mapInArrow(grams, _PACKED))
+            packed = packed.repartition("bucket").sortWithinPartitions("bucket", "kind")
+            found = packed.mapInArrow(_met, "doc_id long, n_tokens double, n_known double, base double, more double").groupBy("doc_id")
+            sums.append(materialize(found.agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "more")]), "text-scores"))
     base_score = F.col("n_tokens") * model.unseen + F.col("base")
-    return sums.select(
+    return reduce(DataFrame.union, sums).select(
         "doc_id",
         F.col("n_tokens").cast("long").alias("n_tokens"),
         F.col("n_known").cast("long").alias("n_known"),
