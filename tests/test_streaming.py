@@ -98,6 +98,7 @@ def test_dedup_passes_each_record_once_across_restarts(spark, run_dir):
     for name in names[1:]:
         land(f"{run_dir}/landing", name)
     out = feeds.dedup_records(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(f"{run_dir}/out") if name.startswith("part-"))
     again = feeds.dedup_records(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")
     ids = sorted(r.ab_id for r in out.collect())
     assert ids == sorted({ab for _, recs in FILES.values() for ab, _, _ in recs})
@@ -226,12 +227,15 @@ def test_stored_years_are_read_without_shuffling_them(spark, run_dir):
     batch = spark.createDataFrame([rows[0], rows[0], (*OBSERVATION[:5], 2000, 99.0, 0, None, 3.6), rows[-1]], OBSERVATION_SCHEMA)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Plans cut long filters short, and column numbers grow with the session.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
         missing = table.missing(batch)
         assert [r.value for r in missing.collect()] == [99.0]
         plan = missing._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     stored_side = plan[plan.index("Final Plan") : plan.index("Initial Plan")].split("SortMergeJoin")[1]
     scan = stored_side[stored_side.index("FileScan parquet") :]
     assert "time_period" in scan and "2000" in scan and "2001" not in scan
