@@ -1,6 +1,7 @@
 """Packed sequences: every id is found again in its place, and few sequences are used."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -97,3 +98,15 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(none, TOKENIZER).count() == 0
     assert token_matrices.token_matrices(none, TOKENIZER).count() == 0
+
+
+def test_memory_of_encoding_does_not_grow_with_the_batch():
+    texts = pa.array(["some words of a text " * 50] * 8000)
+    list(map(len, token_ids.encoded(texts[:1], TOKENIZER, 1)))
+    tracemalloc.start()
+    try:
+        for _ in token_ids.encoded(texts, TOKENIZER, 1):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
