@@ -224,3 +224,24 @@ def test_split_requests_hold_each_area_once(spark):
         base + "A.025+026+027+028+029.7000.01+02/ALL/?detail=full&startPeriod=1990-01-01&endPeriod=2022-12-31" + end
     )
     assert rows["all", 1].url == base + "A..7000./ALL/?detail=full&startPeriod=2000-01-01&endPeriod=2001-12-31" + end
+
+
+def test_long_messages_are_fetched_in_parts_with_the_same_series(spark, tmp_path):
+    series = lambda i: (
+        f'<generic:Series><generic:SeriesKey><generic:Value id="FREQ" value="é{i}"/></generic:SeriesKey><!-- </generic:Series> -->'
+        f'<generic:Obs><generic:ObsDimension value="{2000 + i % 9}"/></generic:Obs></generic:Series>'
+    )
+    body = '<message:GenericData xmlns:message="m" xmlns:generic="g"><message:DataSet>' + "\n".join(map(series, range(3000)))
+    # All made up for this test; the last message is cut short on purpose.
+    texts = {"long": f"{body}</message:DataSet></message:GenericData>", "none": "<message:GenericData/>", "broken": body}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    requests = spark.createDataFrame([(name, f"file://{tmp_path}/{name}") for name in texts], "request_name string, url string")
+    fetched = sdmx_source.fetch_messages(requests).cache()
+    sizes = [len(r.body) for r in fetched.where("request_name = 'long'").collect()]
+    assert len(sizes) > 1 and max(sizes) < 2 * sdmx_source.PART_BYTES
+    whole = spark.createDataFrame(list(texts.items()), "request_name string, body string")
+    expected = sdmx_source.series_from_bodies(whole).orderBy("series_pos").collect()
+    assert len(expected) == 3000
+    assert sdmx_source.series_from_bodies(fetched).orderBy("series_pos").collect() == expected
+    fetched.unpersist()
