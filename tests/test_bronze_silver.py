@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from wattlake.contracts import FEED_LINE_SCHEMA
+from wattlake.contracts import FEED_LINE_SCHEMA, OBSERVATION_COLUMNS
 from wattlake.lake import Lake, table_for
 from wattlake.operators import feed as feed_ops
 from wattlake.plans import bronze, silver
@@ -95,6 +95,30 @@ def test_silver_append_is_idempotent(spark, scratch_dir):
     assert rejects == {"r3": "ref_area", "r4": "time_period", "r5": "too_long", "s2": "malformed"}
 
 
+def test_texts_and_types_of_one_parse_equal_those_of_two(spark):
+    feed, _ = frames(spark)
+    both = feed_ops.type_feed_with_texts(feed)
+    for apart in (feed_ops.type_feed(feed), feed_ops.payload_texts(feed, literal_keys=tuple(OBSERVATION_COLUMNS))):
+        assert sorted(map(str, both.select(apart.columns).collect())) == sorted(map(str, apart.collect()))
+
+
+def test_new_observations_are_shuffled_once_to_find_them(spark, scratch_dir):
+    columns = "freq string, ref_area int, commodity string, transaction string, unit_measure string, time_period int, value double, unit_mult int, obs_status string, conversion_factor double"
+    row = ("A", 4, "7000", "13", "GWHR", 2001, 12.0, 0, None, None)
+    landed = spark.createDataFrame([row, row, (*row[:5], None, *row[6:]), (*row[:6], 13.0, *row[7:]), (*row[:6], 13.0, *row[7:])], columns)
+    known = spark.createDataFrame([row, (*row[:5], None, *row[6:]), (*row[:6], 14.0, *row[7:])], columns)
+    table = silver.observation_table(Lake(spark, os.path.join(scratch_dir, "lake-missing")), "electricity")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = table.missing(landed, known)
+        plan = missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [r.value for r in missing.collect()] == [13.0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan
+
+
 def test_loads_give_the_same_rows_again_and_store_them_once(spark, small_dir):
     lake = Lake(spark)
     for job, name in (
