@@ -37,7 +37,12 @@ def land_electricity(
     read from there.
     """
     parsed = feed_ops.payload_texts(feed_ops.listed_lines(feed, manifest), literal_keys=tuple(OBSERVATION_COLUMNS))
-    texts = materialize(parsed.withColumn("data", F.when(~F.col("ok"), F.col("data"))), "bronze-texts")
+    raw = {c: F.when(~F.col("ok"), F.col(c)) for c in ("data", "ab_id")}
+    return land_texts(materialize(parsed.withColumns(raw).drop("emitted_at"), "bronze-texts"), manifest, lake, if_absent, table)
+
+
+def land_texts(texts: DataFrame, manifest: DataFrame, lake: Lake, if_absent: bool = False, table: str = "electricity") -> DataFrame:
+    """`land_electricity` for stored lines whose payloads are parsed already."""
     skipped = lake.replace(feed_ops.empty_files(manifest), BRONZE, f"{table}_skipped_files")
     for row in skipped.toLocalIterator():
         log.warning("skipped empty landed file %s", row.file_name)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlake.contracts import OBSERVATION_COLUMNS
 from wattlake.lake import Lake, materialize
+from wattlake.operators import feed as feed_ops
 from wattlake.operators import star, summaries
 from wattlake.operators.quality import check_primary_key
 from wattlake.plans import bronze, silver
@@ -226,8 +227,11 @@ def refresh_from_feeds(
     Observations that silver lacks are appended first, so they reach gold in the same run; a second run over
     the same landing changes no table.  Returns `table_name`, `row_count` and `value_total` per gold table.
     """
-    bronze.land_electricity(feed, manifest, lake)
-    silver.append_observations(feed, manifest, history, lake, table)
+    # Bronze takes the texts and silver the typed values of one parse.
+    parsed = feed_ops.type_feed_with_texts(feed_ops.listed_lines(feed, manifest)).drop("emitted_at")
+    parsed = materialize(feed_ops.raw_text_for_rejects(parsed, ("data", "ab_id")), "parsed-feed")
+    bronze.land_texts(parsed, manifest, lake)
+    silver.append_typed(parsed, history, lake, table)
     columns = ["id", *OBSERVATION_COLUMNS]
     appended = silver.observation_table(lake, table).read()
     countries = silver.silver_countries(area_list, lake)
