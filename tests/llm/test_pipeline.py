@@ -1,5 +1,8 @@
 """The corpus pipeline keeps columns and clean documents, and its result holds every token once."""
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from wattlake.llm.queries import near_copies
 
@@ -54,3 +57,27 @@ def test_each_stage_takes_odd_documents(spark, small_dir):
             ids = {r["doc_id"] for r in found.collect()}
             assert ids >= ({r[0] for r in clean} if docs.count() else set())
         corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).collect()
+
+
+@pytest.mark.parametrize("allowed", [None, "0", "300"])
+def test_python_processes_get_few_documents_at_once(spark, monkeypatch, small_dir, allowed):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], names=["n"])
+
+    key = corpus_pipeline.BATCH_KEY
+    before, most = spark.conf.get(key), int(allowed or 0) or corpus_pipeline.DOCUMENTS_AT_ONCE
+    many = spark.range(2 * most + 1, numPartitions=1)
+    monkeypatch.setattr(corpus_pipeline, "near_copy_groups", lambda docs: many.selectExpr("id AS doc_id", "true AS kept"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [
+        ("near copies", corpus_pipeline.drop_near_copies),
+        ("sizes", lambda spark, docs, sf_dir: many.mapInArrow(sizes, "n long")),
+    ])
+    try:
+        if allowed:
+            spark.conf.set(key, allowed)
+        set_by_caller = spark.conf.get(key)
+        assert sorted(r["n"] for r in corpus_pipeline.run(spark, small_dir).collect()) == [1, most, most]
+        assert spark.conf.get(key) == set_by_caller
+    finally:
+        spark.conf.set(key, before)
