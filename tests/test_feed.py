@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from oracle import compare_with_sql
 
-from wattlake.operators.tracing import merged_lines
+from wattlake.contracts import OBSERVATION_SCHEMA
+from wattlake.operators.tracing import line_outcomes, merged_lines
 from wattlake.queries import feed
 
 CASES = [
@@ -54,3 +57,37 @@ def test_merged_table_has_a_column_for_each_key(spark):
     merged = merged_lines(feed_lines, ["A", " b", "a"])
     assert merged.columns == ["_feed_file", "_line_no", "A", " b", "a_2"]
     assert sorted(tuple(r)[1:] for r in merged.collect()) == [(0, "x", None, "1"), (1, None, '{"c":[1]}', "1"), (2, None, None, None)]
+
+
+def test_odd_lines_are_traced(spark):
+    # Made-up lines: copies, an id with two texts, payloads without values, empty and missing texts, a missing time and file.
+    early, late, one = datetime(2024, 6, 1), datetime(2024, 6, 2), '{"ref_area": "4", "value": 0.0}'
+    lines = [
+        ("a", "f1", late, 1, one),
+        ("a", "f1", late, 1, one),
+        ("a", "f1", late, 1, '{"ref_area": "4", "value": -0.0}'),
+        ("b", "f1", None, 1, "{}"),
+        ("c", "f1", late, 2, "{}"),
+        ("d", "f2", early, 1, one),
+        ("e", "f2", early, 2, "{}"),
+        ("f", "f2", early, 3, ""),
+        ("f", "f2", early, 3, None),
+        ("g", "f2", early, 4, '{"value": "x"}'),
+        ("h", "f2", early, 5, '{"ref_area": "8"}'),
+        ("h", "f2", early, 6, '{"ref_area": "8"}'),
+        ("i", "f3", early, 1, one),
+        ("j", None, early, 1, one),
+    ]
+    feed_lines = spark.createDataFrame(lines, "ab_id string, feed_file string, file_modified_at timestamp, line_no int, data string")
+    listed = [("f1", "electricity", 9), ("f2", "electricity", 9), ("f3", "electricity", 0), (None, "electricity", 9)]
+    manifest = spark.createDataFrame(listed, "file_name string, feed string, size_bytes long")
+    history = spark.createDataFrame([(None, 8, *[None] * 8)], OBSERVATION_SCHEMA)
+    traced = line_outcomes(feed_lines, manifest, history)
+    assert traced.columns[1:] == ["lines", "skipped", "copies", "malformed", "rejected", "stored", "repeated", "added", "to_gold"]
+    assert {r[0]: tuple(r)[1:] for r in traced.collect()} == {
+        "f1": (5, 0, 1, 0, 0, 0, 3, 1, 0),
+        "f2": (7, 0, 0, 2, 1, 2, 1, 1, 0),
+        "f3": (1, 1, 0, 0, 0, 0, 0, 0, 0),
+        None: (1, 1, 0, 0, 0, 0, 0, 0, 0),
+    }
+    assert line_outcomes(feed_lines.limit(0), manifest, history).count() == 0

@@ -48,3 +48,9 @@ def test_feed_typing_reads_only_needed_columns(spark, sf_dir):
     df = feed.latest_revision(spark, sf_dir)
     read = re.findall(r"ReadSchema: struct<([^>]*)>", _formatted(spark, df))
     assert read and all("file_modified_at" not in r for r in read)
+
+
+def test_landed_records_are_traced_without_shuffling_their_texts(spark, sf_dir):
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", _plan(feed.trace_landed_records(spark, sf_dir)))
+    assert any("line_no#" in k for k in keys)
+    assert not any("data#" in k or "ab_id#" in k for k in keys)

trace_landed_records: parse landed lines before shuffling them

Symptom: trace_landed_records wrote 673 MB and read 825 MB of shuffle data for 0.09 GB of input.
Evidence: Copies were dropped on the raw payload text, so every text was shuffled, then parsed twice. Record ids went through two more shuffles only to break ties that the file already decides.
Fix: Lines are parsed where they are read. The shuffles carry typed values and a hash of the id and text, and both counts use the same parsed records.
Effect: at 1 GB of input CPU 1391 -> 927 s, shuffle 6.98 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 6388 -> 4209 s, shuffle 42.39 -> 23.01 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 739 -> 538 MB; with hot keys, at 1 GB of input CPU 1504 -> 1008 s, shuffle 6.99 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 537 -> 671 MB.

@@ -55,9 +55,13 @@ def line_outcomes(feed: DataFrame, manifest: DataFrame, history: DataFrame) -> D
     `malformed`, `rejected`, `stored` already, `repeated` from an earlier record, else `added`.  `to_gold` counts
     the added ones that lack at most one value.
     """
-    usable = listed_lines(feed, manifest)
-    place = ["file_modified_at", "feed_file", "line_no", "ab_id"]
-    records = type_feed(usable.select(*place, "data").distinct())
+    lines = feed.groupBy("feed_file").agg(F.count("*").alias("lines"))
+    listed = listed_lines(lines, manifest).withColumnRenamed("lines", "listed")
+    typed = type_feed(listed_lines(feed, manifest).select("feed_file", "file_modified_at", "line_no", "ab_id", "data"))
+    # Lines are parsed where they are read.  Only a hash of their long texts is shuffled: it tells copies from other
+    # records with the same place.
+    texts = F.xxhash64("ab_id", "data").alias("texts")
+    records = typed.select("feed_file", "file_modified_at", "line_no", texts, "reason", *OBSERVATION_COLUMNS).distinct()
     count = lambda condition: F.count_if(condition).alias
     by_reason = records.groupBy("feed_file").agg(
         F.count("*").alias("records"),
@@ -65,16 +69,14 @@ def line_outcomes(feed: DataFrame, manifest: DataFrame, history: DataFrame) -> D
         count(F.col("reason") != "malformed")("rejected"),
         count(F.col("reason").isNull())("accepted"),
     )
-    # One row for each observation and file, so that an observation sent again and again stays small.
-    accepted = records.where("reason is null").groupBy(*OBSERVATION_COLUMNS, "feed_file")
-    accepted = accepted.agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("first"))
-    new = null_safe_anti_join(accepted, history, OBSERVATION_COLUMNS)
-    earliest = F.min("first").over(Window.partitionBy(*OBSERVATION_COLUMNS)) == F.col("first")
+    # One row for each observation and file, so that an observation sent again and again stays small.  Rejected records
+    # are left out afterwards, or the lines would be parsed and shuffled once more.
+    accepted = records.groupBy(*OBSERVATION_COLUMNS, "file_modified_at", "feed_file").agg(count(F.col("reason").isNull())("n"))
+    new = null_safe_anti_join(accepted.where("n > 0"), history, OBSERVATION_COLUMNS)
+    added = F.row_number().over(Window.partitionBy(*OBSERVATION_COLUMNS).orderBy("file_modified_at", "feed_file")) == 1
     nulls = sum((F.col(c).isNull().cast("int") for c in OBSERVATION_COLUMNS), F.lit(0))
-    by_file = new.select("feed_file", "n", earliest.alias("added"), (earliest & (nulls <= 1)).alias("gold")).groupBy("feed_file")
-    new_records = by_file.agg(F.sum("n").alias("new"), count(F.col("added"))("added"), count(F.col("gold"))("to_gold"))
-    lines = feed.groupBy("feed_file").agg(F.count("*").alias("lines"))
-    listed = usable.groupBy("feed_file").agg(F.count("*").alias("listed"))
+    by_file = new.select("feed_file", "n", added.alias("added"), (nulls <= 1).alias("full")).groupBy("feed_file")
+    new_records = by_file.agg(F.sum("n").alias("new"), count(F.col("added"))("added"), count(F.col("added") & F.col("full"))("to_gold"))
     joined = lines.join(listed, "feed_file", "left").join(by_reason, "feed_file", "left").join(new_records, "feed_file", "left").na.fill(0)
     return joined.select(
         "feed_file",
