@@ -133,6 +133,29 @@ def test_daily_counts_count_late_records_in_their_day(spark, run_dir):
     assert sum(v[0] for v in out.values()) == 9
 
 
+def test_daily_counts_of_odd_lines(spark, run_dir):
+    # Made-up lines: copies, an unreadable time, an empty payload, an empty line and two lines without an envelope.
+    head = '{"_airbyte_ab_id": "%s", "_airbyte_emitted_at": %s, "_airbyte_data": %s}'
+    good = head % ("a", '"2024-06-01T23:59:59.999999Z"', payload("004", "2000", 1))
+    lines = [good, good, head % ("b", '"soon"', "{}"), head % ("c", '"2024-06-02T00:00:00Z"', '{"value": "x"}'), "", "text", "more text"]
+    os.makedirs(f"{run_dir}/landing")
+    with open(f"{run_dir}/landing/_raw_electricity_1.jsonl", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines))
+    out = feeds.daily_counts(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck").collect()
+    counts = {r.day and r.day.isoformat(): (r.records, r.accepted, r.rejected) for r in out}
+    assert counts == {"2024-06-01": (1, 1, 0), "2024-06-02": (1, 0, 1), None: (2, 1, 1)}
+
+
+def test_daily_counts_shuffle_only_what_they_count(spark, run_dir, monkeypatch):
+    land(f"{run_dir}/landing", next(iter(FILES)))
+    monkeypatch.setattr(feeds, "_latest_result", lambda spark, totals, target, checkpoint: totals)
+    plan = feeds.daily_counts(spark, f"{run_dir}/landing", f"{run_dir}/out", f"{run_dir}/ck")._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Deduplicate":
+        plan = plan.children().head()
+    columns = plan.output()
+    assert [columns.apply(i).name() for i in range(columns.size())] == ["ab_id", "day", "accepted"]
+
+
 def test_late_records_use_the_watermark_of_earlier_files(spark, run_dir):
     for name in FILES:
         land(f"{run_dir}/landing", name)
